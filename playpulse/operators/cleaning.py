@@ -86,3 +86,42 @@ def stage_events(raw: DataFrame) -> DataFrame:
         .transform(drop_invalid),
         STAGING_SCHEMA,
     )
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names),
+# written from the definitions; the tests compare the operators with it.
+# RE2's \s is ASCII only, so the Unicode separators are named as \pZ.
+
+_SPACE_SQL = r"'^[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+$'"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, {_SPACE_SQL}, '', 'g')"
+
+
+def _epoch_sql(c: str) -> str:
+    return f"CASE WHEN abs({c}) <= 9223372036854 THEN epoch_ms({c}) END"
+
+
+def stage_events_sql(raw_source: str) -> str:
+    """Reference cleaning of ``raw_source`` (a table name or parenthesised query)."""
+    return f"""
+WITH newest AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY updated_at DESC NULLS LAST) AS rn
+    FROM {raw_source} WHERE event_id IS NOT NULL) WHERE rn = 1),
+c AS (
+  SELECT event_id, user_id, session_id, lower({_strip_sql('event_name')}) AS event_name,
+    {_epoch_sql('event_ts')} AS event_ts, lower({_strip_sql('platform')}) AS platform,
+    upper({_strip_sql('country')}) AS country, {_strip_sql('app_version')} AS app_version,
+    {_strip_sql('device_model')} AS device_model, level, lower({_strip_sql('result')}) AS result, duration_sec,
+    CASE WHEN COALESCE(revenue_usd, 0) >= 0 THEN COALESCE(revenue_usd, 0) END::DECIMAL(18,6) AS revenue_usd,
+    upper({_strip_sql('currency')}) AS currency, {_epoch_sql('updated_at')} AS updated_at
+  FROM newest)
+SELECT event_id, user_id, session_id, event_name, event_ts, platform, country, app_version, device_model, level,
+  result, duration_sec, revenue_usd, currency, event_ts::DATE AS event_date, updated_at
+FROM c WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND updated_at IS NOT NULL
+"""
+
+
+STAGE_EVENTS_SQL = stage_events_sql("raw_game_events")

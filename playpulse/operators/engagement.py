@@ -81,3 +81,23 @@ def approx_daily_active_users(ev: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFra
     return daily_user_sketches(ev, lg_k).select(
         "event_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate")
     )
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names),
+# written from the definitions; the tests compare the operators with it.
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, event_date AS d FROM staged_game_events
+  WHERE event_name = 'session_start' AND event_date IS NOT NULL),
+cal AS (SELECT UNNEST(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY))::DATE AS day FROM active),
+w AS (
+  SELECT c.day,
+    COUNT(DISTINCT a.user_id) FILTER (WHERE a.d = c.day) AS dau,
+    COUNT(DISTINCT a.user_id) FILTER (WHERE a.d >= c.day - 6) AS wau,
+    COUNT(DISTINCT a.user_id) AS mau
+  FROM cal c LEFT JOIN active a ON a.d BETWEEN c.day - 29 AND c.day GROUP BY c.day)
+SELECT day AS event_date, dau::BIGINT AS dau, wau::BIGINT AS wau, mau::BIGINT AS mau,
+  CASE WHEN mau = 0 THEN 0.0 ELSE dau::DOUBLE / mau::DOUBLE END AS stickiness
+FROM w
+"""

@@ -76,3 +76,53 @@ def event_distribution(ev: DataFrame) -> DataFrame:
 def latest_events(ev: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` most recently updated rows, ties by event_id (a top-n report)."""
     return ev.orderBy(F.col("updated_at").desc_nulls_last(), F.col("event_id").asc_nulls_last()).limit(n)
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names),
+# written from the definitions; the tests compare the operators with it.
+
+STAGING_CHECKS_SQL = """
+SELECT 'event_id' AS column_name, 'not_null' AS check_name, COUNT(*) FILTER (WHERE event_id IS NULL)::BIGINT AS failures
+FROM staged_game_events
+UNION ALL SELECT 'event_id', 'unique', (COUNT(event_id) - COUNT(DISTINCT event_id))::BIGINT FROM staged_game_events
+UNION ALL SELECT 'user_id', 'not_null', COUNT(*) FILTER (WHERE user_id IS NULL)::BIGINT FROM staged_game_events
+"""
+STAGING_CHECKS_SQL = "SELECT *, failures = 0 AS passed FROM (" + STAGING_CHECKS_SQL + ")"
+
+WATERMARK_LAG_SQL = """
+WITH s AS (SELECT asset_key, last_updated_at, (MAX(last_updated_at) OVER () - last_updated_at)::DOUBLE / 1000 AS lag_sec
+           FROM load_state)
+SELECT asset_key, last_updated_at, CASE WHEN last_updated_at > 0 THEN epoch_ms(last_updated_at) END AS watermark_ts,
+  lag_sec,
+  CASE WHEN last_updated_at <= 0 THEN 'Not started yet' WHEN lag_sec < 60 THEN 'in sync'
+       ELSE floor(lag_sec / 60)::BIGINT::VARCHAR || 'm behind' END AS status
+FROM s
+"""
+
+EVENT_DISTRIBUTION_SQL = "SELECT event_name, COUNT(*)::BIGINT AS cnt FROM staged_game_events GROUP BY event_name"
+
+LATEST_EVENTS_SQL = (
+    "SELECT * FROM staged_game_events ORDER BY updated_at DESC NULLS LAST, event_id ASC LIMIT 1000"
+)
+
+PENDING_RAW_ROWS_SQL = """
+WITH c AS (
+  SELECT GREATEST(0, COALESCE(MAX(last_updated_at) FILTER (WHERE asset_key = 'staging.game_events'), 0) - 300000) AS b
+  FROM load_state)
+SELECT r.* FROM raw_game_events r CROSS JOIN c WHERE r.updated_at > c.b
+"""
+
+
+def table_row_counts_sql() -> str:
+    from playpulse.operators.marts import CHURN_DAILY_SQL, DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL
+
+    return (
+        "SELECT 'raw.game_events' AS tbl, COUNT(*)::BIGINT AS rows FROM raw_game_events "
+        "UNION ALL SELECT 'staging.game_events', COUNT(*)::BIGINT FROM staged_game_events "
+        "UNION ALL SELECT 'marts.daily_kpis', COUNT(*)::BIGINT FROM (" + DAILY_KPIS_SQL + ") "
+        "UNION ALL SELECT 'marts.level_funnel_daily', COUNT(*)::BIGINT FROM (" + LEVEL_FUNNEL_DAILY_SQL + ") "
+        "UNION ALL SELECT 'marts.churn_daily', COUNT(*)::BIGINT FROM (" + CHURN_DAILY_SQL + ")"
+    )
+
+
+TABLE_ROW_COUNTS_SQL = table_row_counts_sql()

@@ -171,3 +171,84 @@ def duplicate_event_versions(landing: DataFrame) -> DataFrame:
         .where(F.col("messages") >= 2)
         .withColumn("kind", F.when(F.col("distinct_payloads") == 1, F.lit("replay")).otherwise(F.lit("update")))
     )
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names),
+# written from the definitions; the tests compare the operators with it.
+
+_WHOLE = r"regexp_full_match(trim({t}), '[+-]?[0-9]+')"
+
+
+def _int_sql(t: str, sql_type: str) -> str:
+    return f"CASE WHEN {_WHOLE.format(t=t)} THEN TRY_CAST(trim({t}) AS {sql_type}) END"
+
+
+PARSED_MESSAGES_SQL = (
+    """
+WITH m AS (
+  SELECT arrival_seq, topic_partition, payload, published_at,
+    CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' THEN payload::JSON END AS j
+  FROM event_messages),
+t AS (
+  SELECT *, j->>'event_id' AS event_id_t, j->>'user_id' AS user_id_t, j->>'session_id' AS session_id_t,
+    j->>'event_name' AS event_name_t, j->>'event_ts' AS event_ts_t, j->>'platform' AS platform_t,
+    j->>'country' AS country_t, j->>'app_version' AS app_version_t, j->>'device_model' AS device_model_t,
+    NULLIF(j->>'level', '') AS level_t, j->>'result' AS result_t, NULLIF(j->>'duration_sec', '') AS duration_t,
+    NULLIF(j->>'revenue_usd', '') AS revenue_t, j->>'currency' AS currency_t, j->>'updated_at' AS updated_t
+  FROM m),
+v AS (
+  SELECT *, """
+    + _int_sql("event_ts_t", "BIGINT") + " AS event_ts_v, "
+    + _int_sql("level_t", "INTEGER") + " AS level_v, "
+    + _int_sql("duration_t", "INTEGER") + " AS duration_v, "
+    + """TRY_CAST(revenue_t AS DECIMAL(18,6)) AS revenue_v, """
+    + _int_sql("updated_t", "BIGINT") + """ AS updated_v
+  FROM t),
+r AS (
+  SELECT *, CASE WHEN payload IS NULL THEN 'null_payload' WHEN j IS NULL THEN 'not_json'
+    WHEN (event_ts_t IS NOT NULL AND event_ts_v IS NULL) OR (level_t IS NOT NULL AND level_v IS NULL)
+      OR (duration_t IS NOT NULL AND duration_v IS NULL) OR (revenue_t IS NOT NULL AND revenue_v IS NULL)
+      OR (updated_t IS NOT NULL AND updated_v IS NULL) THEN 'bad_number' END AS reason
+  FROM v)
+SELECT arrival_seq, topic_partition, payload, published_at, reason,
+  CASE WHEN reason IS NULL THEN event_id_t END AS event_id, CASE WHEN reason IS NULL THEN user_id_t END AS user_id,
+  CASE WHEN reason IS NULL THEN session_id_t END AS session_id, CASE WHEN reason IS NULL THEN event_name_t END AS event_name,
+  CASE WHEN reason IS NULL THEN event_ts_v END AS event_ts, CASE WHEN reason IS NULL THEN platform_t END AS platform,
+  CASE WHEN reason IS NULL THEN country_t END AS country, CASE WHEN reason IS NULL THEN app_version_t END AS app_version,
+  CASE WHEN reason IS NULL THEN device_model_t END AS device_model, CASE WHEN reason IS NULL THEN level_v END AS level,
+  CASE WHEN reason IS NULL THEN result_t END AS result, CASE WHEN reason IS NULL THEN duration_v END AS duration_sec,
+  CASE WHEN reason IS NULL THEN revenue_v END AS revenue_usd, CASE WHEN reason IS NULL THEN currency_t END AS currency,
+  CASE WHEN reason IS NULL THEN updated_v END AS updated_at
+FROM r
+"""
+)
+
+_RAW_COLUMNS = ", ".join(EVENT_FIELDS)
+
+PARSE_MESSAGES_SQL = (
+    "SELECT arrival_seq, " + _RAW_COLUMNS + ", reason IS NULL AS valid FROM (" + PARSED_MESSAGES_SQL + ")"
+)
+
+MALFORMED_MESSAGES_SQL = (
+    "SELECT arrival_seq, topic_partition, payload, reason FROM (" + PARSED_MESSAGES_SQL + ") WHERE reason IS NOT NULL"
+)
+
+LATE_MESSAGES_SQL = (
+    "SELECT * FROM (SELECT arrival_seq, event_id, user_id, updated_at, published_at, "
+    "(epoch_us(published_at) // 1000 - updated_at)::BIGINT AS lateness_ms FROM (" + PARSED_MESSAGES_SQL + ") "
+    "WHERE reason IS NULL AND updated_at IS NOT NULL) WHERE lateness_ms > 300000"
+)
+
+DUPLICATE_EVENT_VERSIONS_SQL = (
+    "SELECT event_id, COUNT(*)::BIGINT AS messages, COUNT(DISTINCT payload)::BIGINT AS distinct_payloads, "
+    "COUNT(DISTINCT updated_at)::BIGINT AS versions, MIN(updated_at) AS min_updated_at, "
+    "MAX(updated_at) AS max_updated_at, CASE WHEN COUNT(DISTINCT payload) = 1 THEN 'replay' ELSE 'update' END AS kind "
+    "FROM (" + PARSED_MESSAGES_SQL + ") WHERE reason IS NULL AND event_id IS NOT NULL "
+    "GROUP BY event_id HAVING COUNT(*) >= 2"
+)
+
+BACKFILL_RAW_EVENTS_SQL = (
+    "SELECT " + _RAW_COLUMNS + " FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id "
+    "ORDER BY updated_at DESC NULLS LAST, arrival_seq DESC) AS rn FROM (" + PARSED_MESSAGES_SQL + ") "
+    "WHERE reason IS NULL AND event_id IS NOT NULL) WHERE rn = 1"
+)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playpulse.operators.marts import DAILY_KPIS_SQL
 from playpulse.operators.users import AD, PURCHASE
 from playpulse.sources.schemas import REVENUE_SUM_TYPE
 
@@ -77,3 +78,46 @@ def cumulative_revenue(kpis: DataFrame) -> DataFrame:
         total.cast("double").alias("total_revenue_usd"),
         F.when(total.isNotNull(), F.sum(total).over(running).cast("double")).alias("cum_revenue"),
     )
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names),
+# written from the definitions; the tests compare the operators with it.
+
+REVENUE_BY_SEGMENT_SQL = """
+SELECT event_date, platform, country, event_name, SUM(revenue_usd)::DECIMAL(28,6) AS revenue,
+  COUNT(DISTINCT user_id)::BIGINT AS users
+FROM staged_game_events WHERE event_name IN ('iap_purchase', 'ad_impression')
+GROUP BY event_date, platform, country, event_name
+"""
+
+REVENUE_BY_PLATFORM_SQL = (
+    "SELECT event_date, platform, COALESCE(SUM(revenue), 0)::DOUBLE AS revenue FROM (" + REVENUE_BY_SEGMENT_SQL + ") "
+    "WHERE event_date IS NOT NULL AND platform IS NOT NULL GROUP BY event_date, platform"
+)
+
+REVENUE_BY_COUNTRY_SQL = (
+    "SELECT country, COALESCE(SUM(revenue), 0)::DOUBLE AS revenue FROM (" + REVENUE_BY_SEGMENT_SQL + ") "
+    "WHERE country IS NOT NULL GROUP BY country"
+)
+
+REVENUE_BY_COUNTRY_SOURCE_SQL = (
+    "SELECT country, event_name, COALESCE(SUM(revenue), 0)::DOUBLE AS revenue FROM (" + REVENUE_BY_SEGMENT_SQL + ") "
+    "WHERE country IS NOT NULL AND event_name IS NOT NULL GROUP BY country, event_name"
+)
+
+PAYERS_BY_PLATFORM_SQL = (
+    "SELECT event_date, platform, SUM(users)::BIGINT AS payers FROM (" + REVENUE_BY_SEGMENT_SQL + ") "
+    "WHERE event_name = 'iap_purchase' AND event_date IS NOT NULL AND platform IS NOT NULL GROUP BY event_date, platform"
+)
+
+REVENUE_SPLIT_SQL = (
+    "SELECT 'IAP' AS source, COALESCE(SUM(iap_revenue_usd), 0)::DOUBLE AS revenue_usd FROM (" + DAILY_KPIS_SQL + ") "
+    "UNION ALL SELECT 'Ad', COALESCE(SUM(ad_revenue_usd), 0)::DOUBLE FROM (" + DAILY_KPIS_SQL + ")"
+)
+
+CUMULATIVE_REVENUE_SQL = (
+    "SELECT event_date, total_revenue_usd::DOUBLE AS total_revenue_usd, "
+    "CASE WHEN total_revenue_usd IS NOT NULL THEN (SUM(total_revenue_usd) OVER "
+    "(ORDER BY event_date ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE END AS cum_revenue "
+    "FROM (" + DAILY_KPIS_SQL + ")"
+)

@@ -159,3 +159,52 @@ def user_lifecycle(ev: DataFrame) -> DataFrame:
         (F.col("purchases") > 0).alias("is_payer"),
         is_churned().alias("is_churned"),
     )
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names),
+# written from the definitions; the tests compare the operators with it.
+
+USER_INSTALLS_SQL = """
+SELECT user_id, MIN(event_date) AS install_date FROM staged_game_events
+WHERE event_name = 'user_register' GROUP BY user_id
+"""
+
+FIRST_REGISTRATION_SQL = """
+SELECT user_id, platform, country FROM (
+  SELECT user_id, platform, country,
+    ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_ts ASC NULLS LAST, event_id ASC) AS rn
+  FROM staged_game_events WHERE event_name = 'user_register') WHERE rn = 1
+"""
+
+USER_ACTIVE_DAYS_SQL = """
+SELECT DISTINCT user_id, event_date AS active_date FROM staged_game_events WHERE event_name = 'session_start'
+"""
+
+USER_LAST_SEEN_SQL = """
+SELECT user_id, MAX(event_date) AS last_active_date FROM staged_game_events
+WHERE event_name = 'session_start' GROUP BY user_id
+"""
+
+LATEST_EVENT_DATE_SQL = "SELECT MAX(event_date) AS latest FROM staged_game_events"
+
+USER_LIFECYCLE_SQL = """
+WITH latest AS (SELECT MAX(event_date) AS latest FROM staged_game_events),
+first_reg AS (""" + FIRST_REGISTRATION_SQL + """),
+u AS (
+  SELECT user_id,
+    MIN(event_date) FILTER (WHERE event_name = 'user_register') AS install_date,
+    MIN(event_date) AS first_seen_date, MAX(event_date) AS last_seen_date,
+    MAX(event_date) FILTER (WHERE event_name = 'session_start') AS last_active_date,
+    COUNT(DISTINCT event_date) FILTER (WHERE event_name = 'session_start') AS active_days,
+    COUNT(*) FILTER (WHERE event_name = 'session_start') AS sessions,
+    COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS purchases,
+    COALESCE(SUM(revenue_usd) FILTER (WHERE event_name = 'iap_purchase'), 0) AS iap,
+    COALESCE(SUM(revenue_usd) FILTER (WHERE event_name = 'ad_impression'), 0) AS ad
+  FROM staged_game_events GROUP BY user_id)
+SELECT u.user_id, install_date, f.platform, f.country, first_seen_date, last_seen_date, last_active_date,
+  active_days::BIGINT AS active_days, sessions::BIGINT AS sessions, purchases::BIGINT AS purchases,
+  iap::DECIMAL(28,6) AS iap_revenue_usd, ad::DECIMAL(28,6) AS ad_revenue_usd,
+  purchases > 0 AS is_payer,
+  (last_active_date IS NULL OR last_active_date <= latest - 7) AS is_churned
+FROM u LEFT JOIN first_reg f ON f.user_id = u.user_id CROSS JOIN latest
+"""

@@ -1,0 +1,68 @@
+"""Every report job against reference SQL run by DuckDB on the same tables."""
+
+import pytest
+
+from playpulse.operators import cleaning, engagement, health, kpis, marts, messages, retention, revenue, users
+from playpulse.plans import reports
+from tests.compare import assert_same
+from tests.conftest import duck_for, table_folder
+
+CASES = {
+    "daily_kpis": (reports.daily_kpis, marts.DAILY_KPIS_SQL),
+    "level_funnel_daily": (reports.level_funnel_daily, marts.LEVEL_FUNNEL_DAILY_SQL),
+    "churn_daily": (reports.churn_daily, marts.CHURN_DAILY_SQL),
+    "segment_daily_kpis": (reports.segment_daily_kpis, marts.SEGMENT_DAILY_KPIS_SQL),
+    "kpi_trend": (reports.kpi_trend, kpis.KPI_TREND_SQL),
+    "kpi_headline": (reports.kpi_headline, kpis.KPI_HEADLINE_SQL),
+    "payer_conversion": (reports.payer_conversion, kpis.PAYER_CONVERSION_SQL),
+    "level_rollup": (reports.level_rollup, kpis.LEVEL_ROLLUP_SQL),
+    "level_funnel_for_date": (reports.level_funnel_for_date, kpis.LEVEL_FUNNEL_FOR_DATE_SQL),
+    "level_funnel_dates": (reports.level_funnel_dates, kpis.LEVEL_FUNNEL_DATES_SQL),
+    "churn_headline": (reports.churn_headline, kpis.CHURN_HEADLINE_SQL),
+    "cohort_retention": (reports.cohort_retention, retention.COHORT_RETENTION_SQL),
+    "cohort_sizes": (reports.cohort_sizes, retention.COHORT_SIZES_SQL),
+    "retention_matrix": (reports.retention_matrix, retention.RETENTION_MATRIX_SQL),
+    "recent_cohort_curves": (reports.recent_cohort_curves, retention.RECENT_COHORT_CURVES_SQL),
+    "churn_by_segment": (reports.churn_by_segment, retention.CHURN_BY_SEGMENT_SQL),
+    "churn_segment_ranking": (reports.churn_segment_ranking, retention.CHURN_SEGMENT_RANKING_SQL),
+    "churn_by_last_level": (reports.churn_by_last_level, retention.CHURN_BY_LAST_LEVEL_SQL),
+    "time_to_churn": (reports.time_to_churn, retention.TIME_TO_CHURN_SQL),
+    "rolling_churn": (reports.rolling_churn, retention.ROLLING_CHURN_SQL),
+    "cohort_revenue_ltv": (reports.cohort_revenue_ltv, retention.COHORT_REVENUE_LTV_SQL),
+    "days_to_first_purchase": (reports.days_to_first_purchase, retention.DAYS_TO_FIRST_PURCHASE_SQL),
+    "latest_event_date": (reports.latest_event_date, users.LATEST_EVENT_DATE_SQL),
+    "user_installs": (reports.user_installs, users.USER_INSTALLS_SQL),
+    "first_registration": (reports.first_registration, users.FIRST_REGISTRATION_SQL),
+    "user_active_days": (reports.user_active_days, users.USER_ACTIVE_DAYS_SQL),
+    "user_last_seen": (reports.user_last_seen, users.USER_LAST_SEEN_SQL),
+    "user_lifecycle": (reports.user_lifecycle, users.USER_LIFECYCLE_SQL),
+    "rolling_active_users": (reports.rolling_active_users, engagement.ROLLING_ACTIVE_USERS_SQL),
+    "revenue_by_segment": (reports.revenue_by_segment, revenue.REVENUE_BY_SEGMENT_SQL),
+    "revenue_split": (reports.revenue_split, revenue.REVENUE_SPLIT_SQL),
+    "cumulative_revenue": (reports.cumulative_revenue, revenue.CUMULATIVE_REVENUE_SQL),
+    "revenue_by_platform": (reports.revenue_by_platform, revenue.REVENUE_BY_PLATFORM_SQL),
+    "revenue_by_country": (reports.revenue_by_country, revenue.REVENUE_BY_COUNTRY_SQL),
+    "revenue_by_country_source": (reports.revenue_by_country_source, revenue.REVENUE_BY_COUNTRY_SOURCE_SQL),
+    "payers_by_platform": (reports.payers_by_platform, revenue.PAYERS_BY_PLATFORM_SQL),
+    "staging_checks": (reports.staging_checks, health.STAGING_CHECKS_SQL),
+    "table_row_counts": (reports.table_row_counts, health.TABLE_ROW_COUNTS_SQL),
+    "watermark_lag": (reports.watermark_lag, health.WATERMARK_LAG_SQL),
+    "event_distribution": (reports.event_distribution, health.EVENT_DISTRIBUTION_SQL),
+    "latest_events": (reports.latest_events, health.LATEST_EVENTS_SQL),
+    "pending_raw_rows": (reports.pending_raw_rows, health.PENDING_RAW_ROWS_SQL),
+    "parse_messages": (reports.parse_messages, messages.PARSE_MESSAGES_SQL),
+    "malformed_messages": (reports.malformed_messages, messages.MALFORMED_MESSAGES_SQL),
+    "late_messages": (reports.late_messages, messages.LATE_MESSAGES_SQL),
+    "duplicate_event_versions": (reports.duplicate_event_versions, messages.DUPLICATE_EVENT_VERSIONS_SQL),
+    "stage_events": (reports.stage_events, cleaning.STAGE_EVENTS_SQL),
+}
+
+FOLDERS = ("sf0.001", "sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    job, sql = CASES[name]
+    path = table_folder(folder)
+    assert_same(job(spark, path), duck_for(path), sql)
