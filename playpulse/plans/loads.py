@@ -16,7 +16,7 @@ result.  Cursors never move backwards.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ class Layout:
     quarantine: str
     marts: str
     scratch: str
-    extra: dict = field(default_factory=dict)
+    root: str = ""
 
     @classmethod
     def under(cls, root: str) -> "Layout":
@@ -63,6 +63,7 @@ class Layout:
             quarantine=f"{root}/quarantine",
             marts=f"{root}/marts",
             scratch=f"{root}/_scratch",
+            root=root,
         )
 
 
@@ -117,11 +118,18 @@ def upsert_raw(spark: SparkSession, batch: DataFrame, path: str, scratch: str) -
     )
 
 
-def upsert_staging(spark: SparkSession, cleaned: DataFrame, path: str, scratch: str) -> list:
-    """Merge cleaned events into staging by event_id; greater updated_at wins, batch wins ties."""
+def upsert_staging(
+    spark: SparkSession, cleaned: DataFrame, path: str, scratch: str, deletes: DataFrame | None = None
+) -> list:
+    """Merge cleaned events into staging by event_id; greater updated_at wins, batch wins ties.
+
+    ``deletes`` lists event_ids to remove, for events whose newest version no
+    longer passes validation.
+    """
     order = [F.col("updated_at").desc_nulls_last(), F.col("_from_batch").desc()]
     return sinks.upsert_partitions(
-        spark, conform(cleaned, STAGING_SCHEMA), path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, scratch
+        spark, conform(cleaned, STAGING_SCHEMA), path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, scratch,
+        deletes,
     )
 
 

@@ -42,7 +42,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def _partition_filter(col: str, values: list) -> Column:
+def partition_filter(col: str, values: list) -> Column:
     present = [v for v in values if v is not None]
     cond = F.col(col).isin(present) if present else F.lit(False)
     if any(v is None for v in values):
@@ -59,19 +59,24 @@ def upsert_partitions(
     order: Sequence[Column],
     partition_col: str,
     scratch_dir: str,
+    deletes: DataFrame | None = None,
 ) -> list:
     """Merge ``batch`` into the table at ``path``: one row per ``key``, best by ``order``.
 
     ``batch`` and the table have the columns of ``schema`` plus
     ``partition_col``; ``order`` ranks candidate rows (first is kept) and may
     use the column ``_from_batch`` (1 for batch rows, 0 for stored rows) to
-    let the batch win ties.  Returns the partition values rewritten.
+    let the batch win ties.  Keys listed in ``deletes`` (a one-column frame)
+    are removed from the table.  Returns the partition values rewritten.
     """
     names = [f.name for f in schema.fields]
     cols = names if partition_col in names else names + [partition_col]
     batch = batch.select(*cols)
     table_exists = path_exists(spark, path)
-    batch_keys = batch.select(key).distinct()
+    batch_keys = batch.select(key)
+    if deletes is not None:
+        batch_keys = batch_keys.unionByName(deletes.select(key))
+    batch_keys = batch_keys.distinct()
 
     new_parts = batch.select(partition_col).distinct()
     if table_exists:
@@ -88,12 +93,14 @@ def upsert_partitions(
 
     candidates = batch.withColumn("_from_batch", F.lit(1))
     if stored is not None:
-        current = stored.where(_partition_filter(partition_col, touched)).withColumn("_from_batch", F.lit(0))
+        current = stored.where(partition_filter(partition_col, touched)).withColumn("_from_batch", F.lit(0))
         candidates = current.unionByName(candidates)
     w = Window.partitionBy(key).orderBy(*order)
     merged = (
         candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_from_batch")
     )
+    if deletes is not None:
+        merged = merged.join(deletes.select(key).distinct(), key, "left_anti")
 
     staged_path = f"{scratch_dir.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staged_path)

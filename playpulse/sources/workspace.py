@@ -7,21 +7,28 @@ fresh sub-folder of it, so runs never overwrite each other or their inputs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset on a local-mode session (a laptop or a test), a fresh
+    temporary folder is set as the checkpoint folder; on a cluster an unset
+    folder is an error, since a machine-local folder is not shared.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared folder "
-            "reachable from every executor"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that write tables need a shared folder "
+                "reachable from every executor"
+            )
+        configured = tempfile.mkdtemp(prefix="playpulse-")
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
