@@ -49,7 +49,12 @@ def parse_with_reason(landing: DataFrame) -> DataFrame:
     raw columns (all NULL for an invalid message) and reason.
     """
     j = F.from_json(F.col("payload"), _TEXT_SCHEMA, _JSON_OPTIONS)
-    parsed = landing.select("arrival_seq", "topic_partition", "payload", "published_at", j.alias("j"))
+    # The parse sits in a one-element explode: filters on the derived columns
+    # cannot be pushed below a generator, so each payload is parsed once
+    # instead of once per field a later filter mentions.
+    parsed = landing.select(
+        "arrival_seq", "topic_partition", "payload", "published_at", F.explode(F.array(j)).alias("j")
+    )
 
     body = F.trim(F.col("payload"))
     is_object = body.startswith("{") & body.endswith("}") & F.col(f"j.{_CORRUPT}").isNull()

@@ -155,10 +155,15 @@ def load_raw(
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), RAW_ASSET, lookback_ms)
     landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
-    write_quarantine(landing, layout.quarantine)
-    batch = cursors.incremental_slice(messages.valid_events(landing), bound)
-    # Materialise the batch once: it feeds both the merge and the cursor.
-    batch = batch.checkpoint(eager=True)
+    # One parse of the landing table keeps what this run needs - the bad
+    # messages and the valid ones above the bound - materialised once for
+    # the quarantine, the merge and the cursor.
+    parsed = messages.parse_with_reason(landing)
+    bad = F.col("reason").isNotNull()
+    wanted = bad | (F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound)))
+    kept = parsed.where(wanted).withColumn("payload", F.when(bad, F.col("payload"))).checkpoint(eager=True)
+    sinks.replace_table(conform(kept.where(bad), QUARANTINE_SCHEMA), layout.quarantine)
+    batch = kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)
     touched = upsert_raw(spark, batch, layout.raw, layout.scratch)
     new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, _batch_max_ms(batch, F.col("updated_at")))
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor}

@@ -21,9 +21,19 @@ from pyspark.sql import types as T
 from playpulse.sources.tables import path_exists
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their table partition before a write, at a sensible size.
+
+    The rebalance hint lets adaptive execution merge small partitions into
+    one file and split a very large day across several tasks, so neither
+    tiny files nor one huge writer task result.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Rebuild a table in full.  ``df`` must not read from ``path`` itself."""
-    writer = df.write.mode("overwrite")
+    writer = balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,8 +81,17 @@ def upsert_partitions(
     """
     names = [f.name for f in schema.fields]
     cols = names if partition_col in names else names + [partition_col]
-    batch = batch.select(*cols)
     table_exists = path_exists(spark, path)
+    if not table_exists:
+        # Nothing stored yet, so nothing to replace or delete: the batch is the table.
+        first = batch.select(*cols)
+        touched = [r[0] for r in first.select(partition_col).distinct().collect()]
+        if touched:
+            balanced(first, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return touched
+    # The batch feeds both the partition lookup and the merge; callers pass
+    # a materialised (checkpointed or persisted) batch.
+    batch = batch.select(*cols)
     batch_keys = batch.select(key)
     if deletes is not None:
         batch_keys = batch_keys.unionByName(deletes.select(key))
@@ -103,10 +122,10 @@ def upsert_partitions(
         merged = merged.join(deletes.select(key).distinct(), key, "left_anti")
 
     staged_path = f"{scratch_dir.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staged_path)
+    balanced(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staged_path)
     staged = spark.read.parquet(staged_path).select(*cols)
     (
-        staged.repartition(partition_col)
+        balanced(staged, [partition_col])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -97,25 +97,23 @@ def _refresh_daily_marts(spark: SparkSession, layout: loads.Layout, dates: list)
     picked = staging.where(sinks.partition_filter("event_date", dates))
     for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily)):
         path = f"{layout.marts}/{name}"
-        fresh = build(picked)
-        scratch = f"{layout.scratch}/{name}-fresh"
-        fresh.write.mode("overwrite").partitionBy("event_date").parquet(scratch)
-        staged = spark.read.parquet(scratch)
+        # Rows for a handful of dates; kept in memory for the write and the
+        # list of dates that still have rows.
+        fresh = build(picked).persist()
         (
-            staged.select(*fresh.columns)
-            .repartition("event_date")
+            sinks.balanced(fresh, ["event_date"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(path)
         )
-        left = {r[0] for r in staged.select("event_date").distinct().collect()}
+        left = {r[0] for r in fresh.select("event_date").distinct().collect()}
         empty_schema = fresh.drop("event_date").schema
         for d in dates:
             if d not in left and path_exists(spark, path):
                 part = "__HIVE_DEFAULT_PARTITION__" if d is None else str(d)
                 spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/event_date={part}")
-        sinks.remove_own_folder(spark, scratch)
+        fresh.unpersist()
 
 
 def read_daily_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
