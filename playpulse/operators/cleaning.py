@@ -88,7 +88,7 @@ def stage_events(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names),
+# Expected-result SQL for DuckDB, over the tables registered as views under their names,
 # written from the definitions; the tests compare the operators with it.
 # RE2's \s is ASCII only, so the Unicode separators are named as \pZ.
 
@@ -104,7 +104,7 @@ def _epoch_sql(c: str) -> str:
 
 
 def stage_events_sql(raw_source: str) -> str:
-    """Reference cleaning of ``raw_source`` (a table name or parenthesised query)."""
+    """Expected-result cleaning of ``raw_source`` (a table name or parenthesised query)."""
     return f"""
 WITH newest AS (
   SELECT * FROM (

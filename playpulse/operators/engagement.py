@@ -83,7 +83,7 @@ def approx_daily_active_users(ev: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFra
     )
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names),
+# Expected-result SQL for DuckDB, over the tables registered as views under their names,
 # written from the definitions; the tests compare the operators with it.
 
 ROLLING_ACTIVE_USERS_SQL = """

@@ -78,7 +78,7 @@ def latest_events(ev: DataFrame, n: int = 1000) -> DataFrame:
     return ev.orderBy(F.col("updated_at").desc_nulls_last(), F.col("event_id").asc_nulls_last()).limit(n)
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names),
+# Expected-result SQL for DuckDB, over the tables registered as views under their names,
 # written from the definitions; the tests compare the operators with it.
 
 STAGING_CHECKS_SQL = """

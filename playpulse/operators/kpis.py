@@ -150,7 +150,7 @@ def churn_headline(churn: DataFrame, rolling: DataFrame) -> DataFrame:
     return deltas.unionByName(installs).unionByName(rolling_tile)
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names),
+# Expected-result SQL for DuckDB, over the tables registered as views under their names,
 # written from the definitions; the tests compare the operators with it.
 
 KPI_TREND_SQL = (

@@ -238,7 +238,7 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     return {"cursor": state[RAW_ASSET]}
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names),
+# Expected-result SQL for DuckDB, over the tables registered as views under their names,
 # written from the definitions; the tests compare the jobs with it.
 
 _RAW_COLS = ", ".join(EVENT_FIELDS)

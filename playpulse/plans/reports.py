@@ -42,6 +42,16 @@ def segment_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return marts.segment_daily_kpis(staged(spark, folder))
 
 
+def app_version_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily users, sessions, payers and revenue per app version."""
+    return marts.app_version_daily_kpis(staged(spark, folder))
+
+
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished sessions per platform and whole-minute length bucket."""
+    return marts.session_length_histogram(staged(spark, folder))
+
+
 # KPI and level analysis
 
 

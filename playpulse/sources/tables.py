@@ -97,3 +97,30 @@ def list_local_files(path: str, suffix: str) -> list[str]:
     return sorted(
         os.path.join(root, n) for n in os.listdir(root) if n.endswith(suffix) and not n.startswith((".", "_"))
     )
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Scan a database table in parallel ranges of a numeric column.
+
+    Each of ``num_partitions`` tasks reads one stride of ``partition_column``
+    (for example ``updated_at``), so the scan is spread over the executors
+    instead of one connection.  Needs the database's JDBC driver.
+    """
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )

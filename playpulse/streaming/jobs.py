@@ -62,7 +62,7 @@ def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/counts")
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names),
+# Expected-result SQL for DuckDB, over the tables registered as views under their names,
 # written from the definitions; the tests compare the jobs with it.
 
 LAND_TOPIC_MESSAGES_SQL = "SELECT arrival_seq, topic_partition, msg_key, payload, published_at FROM event_messages"

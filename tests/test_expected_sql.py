@@ -1,4 +1,4 @@
-"""Every report job against reference SQL run by DuckDB on the same tables."""
+"""Every report job against expected-result SQL run by DuckDB on the same tables."""
 
 import pytest
 
@@ -12,6 +12,8 @@ CASES = {
     "level_funnel_daily": (reports.level_funnel_daily, marts.LEVEL_FUNNEL_DAILY_SQL),
     "churn_daily": (reports.churn_daily, marts.CHURN_DAILY_SQL),
     "segment_daily_kpis": (reports.segment_daily_kpis, marts.SEGMENT_DAILY_KPIS_SQL),
+    "app_version_daily_kpis": (reports.app_version_daily_kpis, marts.APP_VERSION_DAILY_KPIS_SQL),
+    "session_length_histogram": (reports.session_length_histogram, marts.SESSION_LENGTH_HISTOGRAM_SQL),
     "kpi_trend": (reports.kpi_trend, kpis.KPI_TREND_SQL),
     "kpi_headline": (reports.kpi_headline, kpis.KPI_HEADLINE_SQL),
     "payer_conversion": (reports.payer_conversion, kpis.PAYER_CONVERSION_SQL),
@@ -62,7 +64,7 @@ FOLDERS = ("sf0.001", "sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     path = table_folder(folder)
     assert_same(job(spark, path), duck_for(path), sql)

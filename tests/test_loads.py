@@ -21,7 +21,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ("sf0.001", "odd"))
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_load_matches_reference_sql(spark, name, folder):
+def test_load_matches_expected_sql(spark, name, folder):
     job, sql = JOBS[name]
     path = table_folder(folder)
     assert_same(job(spark, path), duck_for(path), sql)
