@@ -1,11 +1,12 @@
 """Incremental loads: results, replays, cursors and the partition upsert."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from playpulse.plans import cursors, loads, runs
+from playpulse.plans import cursors, loads, reports, runs
 from playpulse.sources import tables
 from playpulse.sources.schemas import LANDING_SCHEMA, RAW_ASSET, STAGING_ASSET
 from tests.compare import assert_same, rows_of_spark
@@ -134,13 +135,11 @@ def test_upsert_moves_event_between_dates(spark, scratch):
 def test_export_csv_round_trip(spark):
     folder = table_folder("odd")
     text = runs.export_mart_csv(spark, folder)
-    from playpulse.plans import reports
-
     kpis = {r["event_date"]: r for r in reports.daily_kpis(spark, folder).collect()}
     back = text.collect()
     assert len(back) == len(kpis)
     for r in back:
-        k = kpis[None if r["event_date"] is None else __import__("datetime").date.fromisoformat(r["event_date"])]
+        k = kpis[None if r["event_date"] is None else dt.date.fromisoformat(r["event_date"])]
         assert int(r["dau"]) == k["dau"]
         for c in ("arpdau", "avg_session_duration_sec"):
             assert float(r[c]) == pytest.approx(k[c], rel=1e-12, abs=1e-12)
