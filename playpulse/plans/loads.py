@@ -103,7 +103,7 @@ def write_quarantine(landing: DataFrame, path: str) -> None:
 # Upserts
 
 
-def upsert_raw(spark: SparkSession, batch: DataFrame, path: str, scratch: str) -> list:
+def upsert_raw(spark: SparkSession, batch: DataFrame, path: str) -> list:
     """Merge parsed events into the raw table by event_id.
 
     Greatest updated_at wins; on equal updated_at a batch row beats a stored
@@ -114,13 +114,11 @@ def upsert_raw(spark: SparkSession, batch: DataFrame, path: str, scratch: str) -
     newest = messages.newest_versions(batch.where(F.col("event_id").isNotNull()))
     order = [F.col("updated_at").desc_nulls_last(), F.col("_from_batch").desc()]
     return sinks.upsert_partitions(
-        spark, with_raw_partition(newest.select(*EVENT_FIELDS)), path, RAW_SCHEMA, "event_id", order, RAW_PARTITION, scratch
+        spark, with_raw_partition(newest.select(*EVENT_FIELDS)), path, RAW_SCHEMA, "event_id", order, RAW_PARTITION
     )
 
 
-def upsert_staging(
-    spark: SparkSession, cleaned: DataFrame, path: str, scratch: str, deletes: DataFrame | None = None
-) -> list:
+def upsert_staging(spark: SparkSession, cleaned: DataFrame, path: str, deletes: DataFrame | None = None) -> list:
     """Merge cleaned events into staging by event_id; greater updated_at wins, batch wins ties.
 
     ``deletes`` lists event_ids to remove, for events whose newest version no
@@ -128,8 +126,7 @@ def upsert_staging(
     """
     order = [F.col("updated_at").desc_nulls_last(), F.col("_from_batch").desc()]
     return sinks.upsert_partitions(
-        spark, conform(cleaned, STAGING_SCHEMA), path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, scratch,
-        deletes,
+        spark, conform(cleaned, STAGING_SCHEMA), path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, deletes
     )
 
 
@@ -164,7 +161,7 @@ def load_raw(
     kept = parsed.where(wanted).withColumn("payload", F.when(bad, F.col("payload"))).checkpoint(eager=True)
     sinks.replace_table(conform(kept.where(bad), QUARANTINE_SCHEMA), layout.quarantine)
     batch = kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)
-    touched = upsert_raw(spark, batch, layout.raw, layout.scratch)
+    touched = upsert_raw(spark, batch, layout.raw)
     new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, _batch_max_ms(batch, F.col("updated_at")))
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor}
 
@@ -187,7 +184,7 @@ def load_staging(
         raw = spark.read.parquet(layout.raw).where(F.col(RAW_PARTITION) >= epoch_ms_to_date(F.lit(bound)))
         raw = conform(raw, RAW_SCHEMA)
     cleaned = cleaning.stage_events(cursors.incremental_slice(raw, bound)).checkpoint(eager=True)
-    touched = upsert_staging(spark, cleaned, layout.staging, layout.scratch)
+    touched = upsert_staging(spark, cleaned, layout.staging)
     new_cursor = cursors.advance_watermark(
         spark, layout.state, STAGING_ASSET, _batch_max_ms(cleaned, ts_to_epoch_ms("updated_at"))
     )
@@ -222,19 +219,23 @@ def scheduled_cycle(spark: SparkSession, landing_path: str, layout: Layout, look
 
 
 def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict:
-    """Rebuild raw in full from every landing message and reset the raw cursor."""
+    """Rebuild raw in full from every landing message and reset the raw cursor.
+
+    The landing table is parsed once; the parsed rows (payload kept only for
+    bad messages) are materialised for the quarantine and the rebuild.
+    """
     landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
-    write_quarantine(landing, layout.quarantine)
-    rebuilt = messages.backfill_raw(landing)
-    scratch = f"{layout.scratch}/backfill"
-    sinks.replace_table(with_raw_partition(rebuilt), scratch, [RAW_PARTITION])
-    staged = spark.read.parquet(scratch)
-    sinks.replace_table(staged, layout.raw, [RAW_PARTITION])
-    top = _batch_max_ms(staged, F.col("updated_at"))
+    parsed = messages.parse_with_reason(landing)
+    bad = F.col("reason").isNotNull()
+    kept = parsed.where(bad | F.col("event_id").isNotNull()).withColumn("payload", F.when(bad, F.col("payload")))
+    kept = kept.checkpoint(eager=True)
+    sinks.replace_table(conform(kept.where(bad), QUARANTINE_SCHEMA), layout.quarantine)
+    rebuilt = messages.newest_versions(kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)).select(*EVENT_FIELDS)
+    sinks.replace_table(with_raw_partition(rebuilt), layout.raw, [RAW_PARTITION])
+    top = _batch_max_ms(read_raw(spark, layout.raw), F.col("updated_at"))
     state = cursors.state_as_dict(cursors.read_state(spark, layout.state))
     state[RAW_ASSET] = top if top is not None else 0
     cursors.write_state(spark, layout.state, state)
-    sinks.remove_own_folder(spark, scratch)
     return {"cursor": state[RAW_ASSET]}
 
 

@@ -3,10 +3,10 @@
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions a batch
 touches: the partitions its rows go to, plus the partitions where older
 versions of its keys live (a correction can move an event to another date).
-The new content of those partitions is first written to a scratch folder,
-which cuts the lineage to the table being replaced, and then swapped in with
-Spark's dynamic partition overwrite.  Untouched partitions are never read or
-written, so the cost follows the batch, not the table.
+The new content of those partitions is swapped in with Spark's dynamic
+partition overwrite, which stages the output and replaces partitions only at
+job commit.  Untouched partitions are never read or written, so the cost
+follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -68,7 +68,6 @@ def upsert_partitions(
     key: str,
     order: Sequence[Column],
     partition_col: str,
-    scratch_dir: str,
     deletes: DataFrame | None = None,
 ) -> list:
     """Merge ``batch`` into the table at ``path``: one row per ``key``, best by ``order``.
@@ -97,23 +96,20 @@ def upsert_partitions(
         batch_keys = batch_keys.unionByName(deletes.select(key))
     batch_keys = batch_keys.distinct()
 
-    new_parts = batch.select(partition_col).distinct()
-    if table_exists:
-        stored = spark.read.parquet(path).select(*cols)
-        old_parts = stored.select(key, partition_col).join(batch_keys, key, "left_semi").select(partition_col)
-        touched_df = new_parts.unionByName(old_parts).distinct()
-    else:
-        stored = None
-        touched_df = new_parts
-    # One value per calendar day at most: small enough for the driver.
-    touched = [r[0] for r in touched_df.collect()]
+    new_parts = batch.select(partition_col, F.lit(True).alias("gets_rows"))
+    stored = spark.read.parquet(path).select(*cols)
+    old_parts = (
+        stored.select(key, partition_col).join(batch_keys, key, "left_semi").select(partition_col, F.lit(False).alias("gets_rows"))
+    )
+    touched_df = new_parts.unionByName(old_parts).groupBy(partition_col).agg(F.max("gets_rows").alias("gets_rows"))
+    # One row per touched partition (a calendar day): small enough for the driver.
+    parts = touched_df.collect()
+    touched = [r[0] for r in parts]
     if not touched:
         return []
 
-    candidates = batch.withColumn("_from_batch", F.lit(1))
-    if stored is not None:
-        current = stored.where(partition_filter(partition_col, touched)).withColumn("_from_batch", F.lit(0))
-        candidates = current.unionByName(candidates)
+    current = stored.where(partition_filter(partition_col, touched)).withColumn("_from_batch", F.lit(0))
+    candidates = current.unionByName(batch.withColumn("_from_batch", F.lit(1)))
     w = Window.partitionBy(key).orderBy(*order)
     merged = (
         candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_from_batch")
@@ -121,26 +117,30 @@ def upsert_partitions(
     if deletes is not None:
         merged = merged.join(deletes.select(key).distinct(), key, "left_anti")
 
-    staged_path = f"{scratch_dir.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    balanced(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staged_path)
-    staged = spark.read.parquet(staged_path).select(*cols)
+    # Only a partition that receives no batch row can end up empty (all its
+    # rows moved away or deleted); dynamic overwrite would leave such a
+    # partition untouched, so find them now, before anything is replaced.
+    maybe_empty = [r[0] for r in parts if not r[1]]
+    emptied = []
+    if maybe_empty:
+        kept = {r[0] for r in merged.where(partition_filter(partition_col, maybe_empty)).select(partition_col).distinct().collect()}
+        emptied = [v for v in maybe_empty if v not in kept]
+
+    # Dynamic overwrite writes into a staging folder and swaps the touched
+    # partitions in at job commit, after every task (and any retry) has read
+    # its input, so the merge may read the partitions it replaces.
     (
-        balanced(staged, [partition_col])
+        balanced(merged, [partition_col])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    # A touched partition whose rows all moved elsewhere gets no rows above;
-    # overwrite it with nothing so stale versions cannot survive.
-    still_there = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [v for v in touched if v not in still_there]
     if emptied:
         empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
         for v in emptied:
             part = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
-    remove_own_folder(spark, staged_path)
     return touched
 
 

@@ -68,7 +68,7 @@ def _upsert_batch_into_raw(spark: SparkSession, parsed: DataFrame, layout: loads
     valid = parsed.where(F.col("reason").isNull() & F.col("event_id").isNotNull()).select(
         "arrival_seq", *EVENT_FIELDS
     )
-    return loads.upsert_raw(spark, valid, layout.raw, layout.scratch)
+    return loads.upsert_raw(spark, valid, layout.raw)
 
 
 def upsert_raw_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout) -> list:
@@ -136,7 +136,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: lo
         current = raw_now.join(keys, "event_id", "left_semi")
         cleaned = cleaning.stage_events(conform(current, RAW_SCHEMA)).persist()
         gone = keys.join(cleaned.select("event_id"), "event_id", "left_anti")
-        dates = loads.upsert_staging(spark, cleaned, layout.staging, layout.scratch, deletes=gone)
+        dates = loads.upsert_staging(spark, cleaned, layout.staging, deletes=gone)
         cleaned.unpersist()
         if with_marts and dates:
             _refresh_daily_marts(spark, layout, dates)

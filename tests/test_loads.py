@@ -124,7 +124,7 @@ def test_upsert_moves_event_between_dates(spark, scratch):
             "updated_at": F.col("updated_at") + F.expr("INTERVAL 1 SECOND"),
         }
     ).checkpoint()
-    loads.upsert_staging(spark, moved, layout.staging, layout.scratch)
+    loads.upsert_staging(spark, moved, layout.staging)
     after = loads.read_staging(spark, layout.staging)
     eid = moved.first()["event_id"]
     rows = after.where(F.col("event_id") == eid).collect()
