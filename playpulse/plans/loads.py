@@ -8,6 +8,7 @@ Stored layout (all Parquet, all paths given by the caller):
 * staging table  - partitioned by ``event_date``.
 * cursor table   - one row per asset (see :mod:`playpulse.plans.cursors`).
 * quarantine     - messages that could not be parsed, with the reason.
+* checks         - staging check results written by the streaming job.
 
 Every load writes its table first and moves the cursor afterwards, so a
 crash between the two only repeats work: a repeated batch merges to the same
@@ -50,7 +51,7 @@ class Layout:
     state: str
     quarantine: str
     marts: str
-    scratch: str
+    checks: str
     root: str = ""
 
     @classmethod
@@ -62,7 +63,7 @@ class Layout:
             state=f"{root}/load_state",
             quarantine=f"{root}/quarantine",
             marts=f"{root}/marts",
-            scratch=f"{root}/_scratch",
+            checks=f"{root}/staging_checks",
             root=root,
         )
 
@@ -82,7 +83,7 @@ def with_raw_partition(raw: DataFrame) -> DataFrame:
     return raw.withColumn(RAW_PARTITION, epoch_ms_to_date("updated_at"))
 
 
-# Seeding and quarantine
+# Seeding
 
 
 def seed_raw(spark: SparkSession, raw: DataFrame, path: str) -> None:
@@ -95,11 +96,6 @@ def seed_staging(spark: SparkSession, staging: DataFrame, path: str) -> None:
     sinks.replace_table(conform(staging, STAGING_SCHEMA), path, [STAGING_PARTITION])
 
 
-def write_quarantine(landing: DataFrame, path: str) -> None:
-    """Replace the quarantine with every landing message that cannot be parsed."""
-    sinks.replace_table(conform(messages.malformed_messages(landing), QUARANTINE_SCHEMA), path)
-
-
 # Upserts
 
 

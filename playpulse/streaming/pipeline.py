@@ -146,7 +146,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: lo
             touched = loads.read_staging(spark, layout.staging).where(sinks.partition_filter("event_date", dates))
             health.staging_checks(touched).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(f"{layout.root}/staging_checks")
+            ).partitionBy("batch_id").parquet(layout.checks)
         return {"dates": dates}
     finally:
         parsed.unpersist()
