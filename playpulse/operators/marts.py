@@ -119,6 +119,50 @@ def session_length_histogram(ev: DataFrame, bucket_sec: int = 60) -> DataFrame:
     )
 
 
+def level_attempts(ev: DataFrame) -> DataFrame:
+    """Per level over all days: attempts, players, wins and the mean attempt length.
+
+    An attempt is a level_complete row, won or failed; a high attempt count
+    per player and a low win share point at a level that is too hard.
+    """
+    done = ev.where((F.col("event_name") == LEVEL_COMPLETE) & F.col("level").isNotNull())
+    dur = F.col("duration_sec")
+    per_user = done.groupBy("level", "user_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("result") == "win").alias("wins"),
+        F.sum(F.when(dur > 0, dur.cast("long"))).alias("dur_sum"),
+        F.count_if(dur > 0).alias("dur_n"),
+    )
+    per_level = per_user.groupBy("level").agg(
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.count(F.lit(1)).cast("long").alias("players"),
+        F.sum("wins").cast("long").alias("wins"),
+        F.sum("dur_sum").alias("dur_sum"),
+        F.sum("dur_n").alias("dur_n"),
+    )
+    return per_level.select(
+        "level",
+        "attempts",
+        "players",
+        "wins",
+        ratio_or_zero("wins", "attempts").alias("win_share"),
+        ratio_or_zero("attempts", "players").alias("attempts_per_player"),
+        F.coalesce(ratio_or_zero("dur_sum", "dur_n"), F.lit(0.0)).alias("avg_attempt_sec"),
+    )
+
+
+def hourly_activity(ev: DataFrame) -> DataFrame:
+    """Session starts and distinct players per UTC weekday (1 = Sunday) and hour of day."""
+    starts = ev.where((F.col("event_name") == SESSION_START) & F.col("event_ts").isNotNull())
+    keyed = starts.select(
+        F.dayofweek("event_ts").alias("weekday"), F.hour("event_ts").alias("hour"), "user_id"
+    )
+    per_user = keyed.groupBy("weekday", "hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("weekday", "hour").agg(
+        F.sum("n").cast("long").alias("sessions"), F.count(F.lit(1)).cast("long").alias("players")
+    )
+
+
 def level_funnel_daily(ev: DataFrame) -> DataFrame:
     """Per (date, level): distinct users who started, completed, won and failed."""
     name = F.col("event_name")
@@ -273,3 +317,22 @@ SELECT platform, (duration_sec // 60)::INT AS length_bucket, ((duration_sec // 6
 FROM staged_game_events WHERE event_name = 'session_end' AND duration_sec > 0
 GROUP BY platform, duration_sec // 60
 """
+
+LEVEL_ATTEMPTS_SQL = """
+WITH a AS (
+  SELECT level, COUNT(*) AS attempts, COUNT(DISTINCT user_id) AS players,
+    COUNT(*) FILTER (WHERE result = 'win') AS wins,
+    AVG(duration_sec) FILTER (WHERE duration_sec > 0) AS avg_dur
+  FROM staged_game_events WHERE event_name = 'level_complete' AND level IS NOT NULL GROUP BY level)
+SELECT level, attempts::BIGINT AS attempts, players::BIGINT AS players, wins::BIGINT AS wins,
+  CASE WHEN attempts = 0 THEN 0.0 ELSE wins::DOUBLE / attempts::DOUBLE END AS win_share,
+  CASE WHEN players = 0 THEN 0.0 ELSE attempts::DOUBLE / players::DOUBLE END AS attempts_per_player,
+  COALESCE(avg_dur, 0)::DOUBLE AS avg_attempt_sec
+FROM a
+"""
+
+HOURLY_ACTIVITY_SQL = """
+SELECT (dayofweek(event_ts) + 1)::INT AS weekday, hour(event_ts)::INT AS hour, COUNT(*)::BIGINT AS sessions,
+  COUNT(DISTINCT user_id)::BIGINT AS players
+FROM staged_game_events WHERE event_name = 'session_start' AND event_ts IS NOT NULL GROUP BY 1, 2
+"""

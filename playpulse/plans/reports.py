@@ -52,6 +52,16 @@ def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return marts.session_length_histogram(staged(spark, folder))
 
 
+def level_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level: attempts, players, wins, win share and mean attempt length."""
+    return marts.level_attempts(staged(spark, folder))
+
+
+def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Session starts and players per UTC weekday and hour."""
+    return marts.hourly_activity(staged(spark, folder))
+
+
 # KPI and level analysis
 
 

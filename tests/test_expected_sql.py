@@ -14,6 +14,8 @@ CASES = {
     "segment_daily_kpis": (reports.segment_daily_kpis, marts.SEGMENT_DAILY_KPIS_SQL),
     "app_version_daily_kpis": (reports.app_version_daily_kpis, marts.APP_VERSION_DAILY_KPIS_SQL),
     "session_length_histogram": (reports.session_length_histogram, marts.SESSION_LENGTH_HISTOGRAM_SQL),
+    "level_attempts": (reports.level_attempts, marts.LEVEL_ATTEMPTS_SQL),
+    "hourly_activity": (reports.hourly_activity, marts.HOURLY_ACTIVITY_SQL),
     "kpi_trend": (reports.kpi_trend, kpis.KPI_TREND_SQL),
     "kpi_headline": (reports.kpi_headline, kpis.KPI_HEADLINE_SQL),
     "payer_conversion": (reports.payer_conversion, kpis.PAYER_CONVERSION_SQL),
