@@ -36,7 +36,7 @@ from playpulse.sources.schemas import (
     STAGING_ASSET,
     STAGING_SCHEMA,
 )
-from playpulse.sources.tables import conform, path_exists, read_or_empty
+from playpulse.sources.tables import conform, path_exists, read_or_empty, spread
 
 RAW_PARTITION = "updated_day"
 STAGING_PARTITION = "event_date"
@@ -147,7 +147,7 @@ def load_raw(
     advances the raw cursor.  A missing landing table is an empty batch.
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), RAW_ASSET, lookback_ms)
-    landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
+    landing = spread(read_or_empty(spark, landing_path, LANDING_SCHEMA))
     # One parse of the landing table keeps what this run needs - the bad
     # messages and the valid ones above the bound - materialised once for
     # the quarantine, the merge and the cursor.
@@ -220,7 +220,7 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     The landing table is parsed once; the parsed rows (payload kept only for
     bad messages) are materialised for the quarantine and the rebuild.
     """
-    landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
+    landing = spread(read_or_empty(spark, landing_path, LANDING_SCHEMA))
     parsed = messages.parse_with_reason(landing)
     bad = F.col("reason").isNotNull()
     kept = parsed.where(bad | F.col("event_id").isNotNull()).withColumn("payload", F.when(bad, F.col("payload")))

@@ -67,8 +67,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return read_table(spark, path, schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing) at least one partition per core.
+
+    A few large input files yield fewer splits than the cluster has cores;
+    only then are the rows redistributed.  Inputs that already have enough
+    partitions pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, table_path(folder, LANDING), schemas.LANDING_SCHEMA)
+    """The landing messages, spread for parsing."""
+    return spread(read_table(spark, table_path(folder, LANDING), schemas.LANDING_SCHEMA))
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:

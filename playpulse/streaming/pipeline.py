@@ -22,7 +22,7 @@ from playpulse.operators import cleaning, health, marts, messages
 from playpulse.plans import loads
 from playpulse.sources import sinks
 from playpulse.sources.schemas import EVENT_FIELDS, LANDING_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
-from playpulse.sources.tables import conform, path_exists
+from playpulse.sources.tables import conform, path_exists, spread
 
 
 def message_stream(
@@ -73,7 +73,7 @@ def _upsert_batch_into_raw(spark: SparkSession, parsed: DataFrame, layout: loads
 
 def upsert_raw_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout) -> list:
     """foreachBatch body: quarantine bad messages, merge the rest into raw."""
-    parsed = messages.parse_with_reason(batch).persist()
+    parsed = messages.parse_with_reason(spread(batch)).persist()
     try:
         _write_quarantine(parsed, layout.quarantine, batch_id)
         return _upsert_batch_into_raw(spark, parsed, layout)
@@ -123,7 +123,7 @@ def read_daily_mart(spark: SparkSession, path: str, columns: list[str]) -> DataF
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout, with_marts: bool = True) -> dict:
     """foreachBatch body: raw merge, staging merge of the batch's keys, marts and checks."""
-    parsed = messages.parse_with_reason(batch).persist()
+    parsed = messages.parse_with_reason(spread(batch)).persist()
     try:
         _write_quarantine(parsed, layout.quarantine, batch_id)
         raw_parts = _upsert_batch_into_raw(spark, parsed, layout)
