@@ -94,7 +94,8 @@ def stream_raw(stream: DataFrame, layout: loads.Layout, checkpoint: str, trigger
 def _refresh_daily_marts(spark: SparkSession, layout: loads.Layout, dates: list) -> None:
     """Recompute daily_kpis and level_funnel_daily for the touched dates only."""
     staging = loads.read_staging(spark, layout.staging)
-    picked = staging.where(sinks.partition_filter("event_date", dates))
+    # Both marts read the same few date partitions: scan them once.
+    picked = staging.where(sinks.partition_filter("event_date", dates)).persist()
     for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily)):
         path = f"{layout.marts}/{name}"
         # Rows for a handful of dates; kept in memory for the write and the
@@ -114,6 +115,7 @@ def _refresh_daily_marts(spark: SparkSession, layout: loads.Layout, dates: list)
                 part = "__HIVE_DEFAULT_PARTITION__" if d is None else str(d)
                 spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/event_date={part}")
         fresh.unpersist()
+    picked.unpersist()
 
 
 def read_daily_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -121,8 +123,20 @@ def read_daily_mart(spark: SparkSession, path: str, columns: list[str]) -> DataF
     return spark.read.parquet(path).select(*columns)
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout, with_marts: bool = True) -> dict:
-    """foreachBatch body: raw merge, staging merge of the batch's keys, marts and checks."""
+def stage_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    layout: loads.Layout,
+    with_marts: bool = True,
+    churn_every: int = 1,
+) -> dict:
+    """foreachBatch body: raw merge, staging merge of the batch's keys, marts and checks.
+
+    ``churn_every`` rebuilds churn_daily on every n-th batch only: unlike the
+    daily marts it cannot be refreshed date by date (the latest date and late
+    registrations change old cohorts), so each rebuild reads all of staging.
+    """
     parsed = messages.parse_with_reason(spread(batch)).persist()
     try:
         _write_quarantine(parsed, layout.quarantine, batch_id)
@@ -140,7 +154,9 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: lo
         cleaned.unpersist()
         if with_marts and dates:
             _refresh_daily_marts(spark, layout, dates)
-            sinks.replace_table(marts.churn_daily(loads.read_staging(spark, layout.staging)), f"{layout.marts}/churn_daily")
+            if batch_id % max(1, churn_every) == 0:
+                churn = marts.churn_daily(loads.read_staging(spark, layout.staging))
+                sinks.replace_table(churn, f"{layout.marts}/churn_daily")
         if dates:
             # Checks over the partitions this batch rewrote.
             touched = loads.read_staging(spark, layout.staging).where(sinks.partition_filter("event_date", dates))
@@ -153,13 +169,18 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: lo
 
 
 def stream_staging(
-    stream: DataFrame, layout: loads.Layout, checkpoint: str, trigger: dict | None = None, with_marts: bool = True
+    stream: DataFrame,
+    layout: loads.Layout,
+    checkpoint: str,
+    trigger: dict | None = None,
+    with_marts: bool = True,
+    churn_every: int = 1,
 ) -> StreamingQuery:
     """Keep raw, staging and the marts current as messages arrive."""
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(spark, batch, batch_id, layout, with_marts)
+        stage_batch(spark, batch, batch_id, layout, with_marts, churn_every)
 
     return _start(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
 

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from playpulse.operators import marts
 from playpulse.plans import loads
 from playpulse.sources.schemas import LANDING_SCHEMA
 from playpulse.sources.tables import read_or_empty
@@ -77,6 +78,12 @@ def test_staging_stream_equals_batch_after_restarts(spark, scratch):
     assert_same(loads.read_raw(spark, layout.raw), con, jobs.STREAM_RAW_UPSERT_SQL)
     kpis = pipeline.read_daily_mart(spark, f"{layout.marts}/daily_kpis", jobs.DAILY_KPI_COLUMNS)
     assert_same(kpis, con, jobs.STREAM_DAILY_KPIS_SQL)
+    staging = loads.read_staging(spark, layout.staging)
+    funnel = marts.level_funnel_daily(staging)
+    stored_funnel = pipeline.read_daily_mart(spark, f"{layout.marts}/level_funnel_daily", funnel.columns)
+    assert sorted(rows_of_spark(stored_funnel), key=str) == sorted(rows_of_spark(funnel), key=str)
+    churn = spark.read.parquet(f"{layout.marts}/churn_daily")
+    assert sorted(rows_of_spark(churn), key=str) == sorted(rows_of_spark(marts.churn_daily(staging)), key=str)
 
 
 def test_event_counts_survive_restarts(spark, scratch):
