@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playpulse.sources.schemas import LOAD_STATE_SCHEMA
 from playpulse.sources.tables import read_or_empty
@@ -67,3 +68,52 @@ def advance_watermark(spark: SparkSession, path: str, asset_key: str, batch_max:
     current[asset_key] = int(batch_max)
     write_state(spark, path, current)
     return int(batch_max)
+
+
+# Arrival cursors: how far into the append-only landing table a loader has
+# read, per topic partition.  Arrival order increases within a partition, so
+# later runs scan only newer messages; the Parquet min/max statistics of
+# arrival_seq let the scan skip older row groups.
+
+ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("topic_partition", T.IntegerType()), T.StructField("last_arrival_seq", T.LongType())]
+)
+
+
+def read_arrivals(spark: SparkSession, path: str) -> dict:
+    """{topic_partition: last arrival_seq read}; empty when nothing was read yet."""
+    rows = read_or_empty(spark, path, ARRIVALS_SCHEMA).collect()
+    return {r["topic_partition"]: int(r["last_arrival_seq"]) for r in rows}
+
+
+def write_arrivals(spark: SparkSession, path: str, arrivals: dict) -> None:
+    rows = [(p, int(v)) for p, v in sorted(arrivals.items(), key=lambda kv: (kv[0] is None, kv[0] or 0))]
+    spark.createDataFrame(rows, ARRIVALS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def after_arrivals(landing: DataFrame, arrivals: dict) -> DataFrame:
+    """Landing rows that arrived after the saved arrival cursors.
+
+    Partitions without a cursor are read in full.
+    """
+    if not arrivals:
+        return landing
+    part, seq = F.col("topic_partition"), F.col("arrival_seq")
+    known = [p for p in arrivals if p is not None]
+    newer = part.isNotNull() & ~part.isin(known) if known else part.isNotNull()
+    for p in known:
+        newer = newer | ((part == F.lit(p)) & (seq > F.lit(arrivals[p])))
+    if None in arrivals:
+        newer = newer | (part.isNull() & (seq > F.lit(arrivals[None])))
+    else:
+        newer = newer | part.isNull()
+    return landing.where(newer)
+
+
+def merged_arrivals(old: dict, scanned: DataFrame) -> dict:
+    """Old cursors moved forward to the greatest arrival_seq seen per partition."""
+    out = dict(old)
+    for r in scanned.groupBy("topic_partition").agg(F.max("arrival_seq").alias("m")).collect():
+        if r["m"] is not None:
+            out[r["topic_partition"]] = max(int(r["m"]), out.get(r["topic_partition"], int(r["m"])))
+    return out

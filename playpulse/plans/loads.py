@@ -9,6 +9,8 @@ Stored layout (all Parquet, all paths given by the caller):
 * cursor table   - one row per asset (see :mod:`playpulse.plans.cursors`).
 * quarantine     - messages that could not be parsed, with the reason.
 * checks         - staging check results written by the streaming job.
+* arrivals       - how far the raw loader has read the landing table, per
+  topic partition, so each run parses only newer messages.
 
 Every load writes its table first and moves the cursor afterwards, so a
 crash between the two only repeats work: a repeated batch merges to the same
@@ -52,6 +54,7 @@ class Layout:
     quarantine: str
     marts: str
     checks: str
+    arrivals: str
     root: str = ""
 
     @classmethod
@@ -64,6 +67,7 @@ class Layout:
             quarantine=f"{root}/quarantine",
             marts=f"{root}/marts",
             checks=f"{root}/staging_checks",
+            arrivals=f"{root}/landing_arrivals",
             root=root,
         )
 
@@ -142,26 +146,56 @@ def load_raw(
 ) -> dict:
     """One incremental landing -> raw run.
 
-    Parses messages, quarantines the unparseable ones, upserts the valid ones
-    with ``updated_at`` above max(0, cursor - lookback) into raw and then
-    advances the raw cursor.  A missing landing table is an empty batch.
+    Parses the messages that arrived since the last run, quarantines the
+    unparseable ones, upserts the valid ones with ``updated_at`` above
+    max(0, cursor - lookback) into raw and then advances the raw cursor and
+    the arrival cursors.  A missing landing table is an empty batch.
+
+    Skipping messages read by earlier runs changes nothing: such a message
+    either had ``updated_at`` above that run's bound and was merged then, or
+    it lies at or below every later bound too, since bounds never decrease.
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), RAW_ASSET, lookback_ms)
-    landing = spread(read_or_empty(spark, landing_path, LANDING_SCHEMA))
-    # One parse of the landing table keeps what this run needs - the bad
-    # messages and the valid ones above the bound - materialised once for
-    # the quarantine, the merge and the cursor.
-    parsed = messages.parse_with_reason(landing)
+    arrivals = cursors.read_arrivals(spark, layout.arrivals)
+    landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
+    scanned = spread(cursors.after_arrivals(landing, arrivals))
+    # One parse of the new messages, materialised once for the quarantine,
+    # the merge and both cursors (payload text kept only for bad messages).
     bad = F.col("reason").isNotNull()
-    wanted = bad | (F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound)))
-    kept = parsed.where(wanted).withColumn("payload", F.when(bad, F.col("payload"))).checkpoint(eager=True)
-    sinks.replace_table(conform(kept.where(bad), QUARANTINE_SCHEMA), layout.quarantine)
-    batch = kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)
+    kept = (
+        messages.parse_with_reason(scanned)
+        .withColumn("payload", F.when(bad, F.col("payload")))
+        .checkpoint(eager=True)
+    )
+    _store_quarantine(kept.where(bad), layout.quarantine, arrivals)
+    batch = kept.where(~bad & F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound)))
+    batch = batch.select("arrival_seq", *EVENT_FIELDS)
     touched = upsert_raw(spark, batch, layout.raw)
     new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, _batch_max_ms(batch, F.col("updated_at")))
+    cursors.write_arrivals(spark, layout.arrivals, cursors.merged_arrivals(arrivals, kept))
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor}
 
 
+def _store_quarantine(bad: DataFrame, path: str, arrivals: dict) -> None:
+    """Record a run's unparseable messages.
+
+    A run that starts from no arrival cursor read everything and replaces the
+    quarantine; later runs add their messages under a part named by where the
+    run started, so repeating a run rewrites its own part only.
+    """
+    start = max(arrivals.values()) if arrivals else -1
+    rows = conform(bad, QUARANTINE_SCHEMA).withColumn("scan_from", F.lit(start).cast("long"))
+    writer = sinks.balanced(rows, ["scan_from"]).write.mode("overwrite").partitionBy("scan_from")
+    if arrivals:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Every quarantined message, whichever run recorded it."""
+    return read_or_empty(spark, path, QUARANTINE_SCHEMA)
+
+
 def load_staging(
     spark: SparkSession,
     layout: Layout,
@@ -218,20 +252,22 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     """Rebuild raw in full from every landing message and reset the raw cursor.
 
     The landing table is parsed once; the parsed rows (payload kept only for
-    bad messages) are materialised for the quarantine and the rebuild.
+    bad messages) are materialised for the quarantine, the rebuild and the
+    arrival cursors, which move to the end of the landing table.
     """
     landing = spread(read_or_empty(spark, landing_path, LANDING_SCHEMA))
-    parsed = messages.parse_with_reason(landing)
     bad = F.col("reason").isNotNull()
-    kept = parsed.where(bad | F.col("event_id").isNotNull()).withColumn("payload", F.when(bad, F.col("payload")))
+    kept = messages.parse_with_reason(landing).withColumn("payload", F.when(bad, F.col("payload")))
     kept = kept.checkpoint(eager=True)
-    sinks.replace_table(conform(kept.where(bad), QUARANTINE_SCHEMA), layout.quarantine)
-    rebuilt = messages.newest_versions(kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)).select(*EVENT_FIELDS)
+    _store_quarantine(kept.where(bad), layout.quarantine, {})
+    valid = kept.where(~bad & F.col("event_id").isNotNull()).select("arrival_seq", *EVENT_FIELDS)
+    rebuilt = messages.newest_versions(valid).select(*EVENT_FIELDS)
     sinks.replace_table(with_raw_partition(rebuilt), layout.raw, [RAW_PARTITION])
     top = _batch_max_ms(read_raw(spark, layout.raw), F.col("updated_at"))
     state = cursors.state_as_dict(cursors.read_state(spark, layout.state))
     state[RAW_ASSET] = top if top is not None else 0
     cursors.write_state(spark, layout.state, state)
+    cursors.write_arrivals(spark, layout.arrivals, cursors.merged_arrivals({}, kept))
     return {"cursor": state[RAW_ASSET]}
 
 

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from playpulse.sources import schemas
 
@@ -61,10 +62,15 @@ def read_table(
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Like :func:`read_table`, but an absent table reads as an empty frame."""
+    """Like :func:`read_table`, but an absent or file-less table reads as an empty frame."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return read_table(spark, path, schema)
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -147,3 +147,29 @@ def test_export_csv_round_trip(spark):
             assert r["total_revenue_usd"] is None
         else:
             assert float(r["total_revenue_usd"]) == pytest.approx(float(k["total_revenue_usd"]))
+
+
+def test_arrival_cursor_reads_only_new_messages(spark, scratch):
+    """Later runs parse only newer messages and still equal a single full run."""
+    base = 1767225600000
+    landing = os.path.join(scratch, "landing")
+    inc = loads.Layout.under(os.path.join(scratch, "inc"))
+
+    def write(msgs):
+        spark.createDataFrame(msgs, LANDING_SCHEMA).write.mode("append").parquet(landing)
+
+    # Made-up messages, including one that cannot be parsed.
+    write([_message(spark, 1, "a", base + 1_000_000), (2, 0, "u1", "not-json", None)])
+    loads.load_raw(spark, landing, inc, 300_000)
+    assert cursors.read_arrivals(spark, inc.arrivals) == {0: 2}
+    write([_message(spark, 3, "b", base + 1_100_000), _message(spark, 4, "a", base + 1_200_000), (5, 1, "u2", None, None)])
+    loads.load_raw(spark, landing, inc, 300_000)
+    loads.load_raw(spark, landing, inc, 300_000)  # nothing new: a no-op
+    assert cursors.read_arrivals(spark, inc.arrivals) == {0: 4, 1: 5}
+
+    full = loads.Layout.under(os.path.join(scratch, "full"))
+    cursors.write_state(spark, full.state, {RAW_ASSET: base + 1_000_000})
+    loads.load_raw(spark, landing, full, 300_000)
+    assert sorted(rows_of_spark(loads.read_raw(spark, inc.raw))) == sorted(rows_of_spark(loads.read_raw(spark, full.raw)))
+    bad = sorted(r.arrival_seq for r in loads.read_quarantine(spark, inc.quarantine).collect())
+    assert bad == [2, 5]
