@@ -6,9 +6,7 @@ window or sort without a partition key only ever sees a few hundred rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import ratio_or_zero, to_double
@@ -19,52 +17,54 @@ TREND_ZERO_FILLED = ("iap_revenue_usd", "ad_revenue_usd", "total_revenue_usd", "
 HEADLINE_METRICS = ("dau", "sessions", "total_revenue_usd", "arpdau", "new_users")
 
 
-def _last_first(order_col: str) -> Column:
-    """Sort key that puts the last row of an ascending, NULL-last order first."""
-    return F.col(order_col).desc_nulls_first()
-
-
 def _order_key(order_col: str) -> Column:
-    """Struct that orders rows ascending with NULL last, for max_by/min_by."""
+    """Struct that orders rows ascending with NULL last."""
     return F.struct(F.col(order_col).isNull(), F.col(order_col))
 
 
-def period_delta(df: DataFrame, order_col: str, metrics: tuple[str, ...] | list[str]) -> DataFrame:
+def period_delta(
+    df: DataFrame, order_col: str, metrics: tuple[str, ...] | list[str], last_only: tuple[str, ...] = ()
+) -> DataFrame:
     """(metric, latest, delta_pct) per metric: last value and % change on the previous row.
 
     Rows with a NULL metric value are skipped.  With no value, latest is 0;
-    with one value, or a previous value of 0, delta_pct is NULL.
+    with one value, or a previous value of 0, delta_pct is NULL.  Metrics in
+    ``last_only`` report their last value with a NULL delta.  The series is
+    unpivoted once and each metric keeps its two last rows through a window
+    partitioned by metric, so the input is computed a single time.
     """
-    parts = []
-    for m in metrics:
-        top2 = df.select(order_col, m).where(F.col(m).isNotNull()).orderBy(_last_first(order_col)).limit(2)
-        key = _order_key(order_col)
-        agg = top2.agg(
-            F.max_by(to_double(m), key).alias("latest"),
-            F.min_by(to_double(m), key).alias("previous"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        prev = F.col("previous")
-        parts.append(
-            agg.select(
-                F.lit(m).alias("metric"),
-                F.coalesce(F.col("latest"), F.lit(0.0)).alias("latest"),
-                F.when((F.col("n") >= 2) & (prev != 0), (F.col("latest") - prev) / F.abs(prev) * 100).alias(
-                    "delta_pct"
-                ),
-            )
+    names = list(metrics) + [m for m in last_only if m not in metrics]
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), to_double(m).alias("v")) for m in names])
+    long = (
+        df.select(_order_key(order_col).alias("_k"), F.explode(cells).alias("x"))
+        .select("_k", "x.metric", "x.v")
+        .where(F.col("v").isNotNull())
+    )
+    ranked = long.withColumn("_rn", F.row_number().over(Window.partitionBy("metric").orderBy(F.col("_k").desc())))
+    top = (
+        ranked.where(F.col("_rn") <= 2)
+        .groupBy("metric")
+        .agg(
+            F.max(F.when(F.col("_rn") == 1, F.col("v"))).alias("latest"),
+            F.max(F.when(F.col("_rn") == 2, F.col("v"))).alias("previous"),
         )
-    return reduce(DataFrame.unionByName, parts)
+    )
+    # Every metric gets a row, even over an empty series.
+    labels = df.sparkSession.createDataFrame([(m,) for m in names], "metric string")
+    prev = F.col("previous")
+    delta = F.when(prev.isNotNull() & (prev != 0), (F.col("latest") - prev) / F.abs(prev) * 100)
+    if last_only:
+        delta = F.when(~F.col("metric").isin(*last_only), delta)
+    return labels.join(F.broadcast(top), "metric", "left").select(
+        "metric",
+        F.coalesce(F.col("latest"), F.lit(0.0)).alias("latest"),
+        delta.cast("double").alias("delta_pct"),
+    )
 
 
 def last_row_value(df: DataFrame, order_col: str, value: Column, metric: str) -> DataFrame:
     """(metric, latest, NULL) from the last row in ascending, NULL-last order; 0 if empty."""
-    top = df.select(order_col, value.alias("v")).orderBy(_last_first(order_col)).limit(1)
-    return top.agg(F.max_by(to_double("v"), _order_key(order_col)).alias("latest")).select(
-        F.lit(metric).alias("metric"),
-        F.coalesce(F.col("latest"), F.lit(0.0)).alias("latest"),
-        F.lit(None).cast("double").alias("delta_pct"),
-    )
+    return period_delta(df.select(order_col, value.alias(metric)), order_col, [], last_only=(metric,))
 
 
 def kpi_trend(kpis: DataFrame) -> DataFrame:
@@ -86,10 +86,8 @@ def payer_conversion(kpis: DataFrame) -> DataFrame:
 
 def kpi_headline(kpis: DataFrame) -> DataFrame:
     """Six tiles: five KPIs with their change on the previous day-row, plus payer %."""
-    trend = kpi_trend(kpis)
-    tiles = period_delta(trend, "event_date", HEADLINE_METRICS)
-    payers = last_row_value(trend, "event_date", payer_pct("payers", "dau"), "payer_pct")
-    return tiles.unionByName(payers)
+    trend = kpi_trend(kpis).withColumn("payer_pct", payer_pct("payers", "dau"))
+    return period_delta(trend, "event_date", HEADLINE_METRICS, last_only=("payer_pct",))
 
 
 def level_rollup(funnel: DataFrame) -> DataFrame:
@@ -140,14 +138,14 @@ def completion_matrix(funnel: DataFrame, dates: list | None = None) -> DataFrame
 def churn_headline(churn: DataFrame, rolling: DataFrame) -> DataFrame:
     """Four churn tiles: D1 and D7 churn with change on the previous mature cohort,
     the newest cohort's installs, and the seven-day rolling churn rate (NULL as 0)."""
-    deltas = period_delta(churn, "event_date", ["d1_churn_pct", "d7_churn_pct"])
-    installs = last_row_value(churn, "event_date", F.col("installs"), "latest_installs")
+    series = churn.withColumn("latest_installs", F.col("installs"))
+    deltas = period_delta(series, "event_date", ["d1_churn_pct", "d7_churn_pct"], last_only=("latest_installs",))
     rolling_tile = rolling.select(
         F.lit("rolling_churn_7d").alias("metric"),
         F.coalesce(F.col("churn_rate_7d"), F.lit(0.0)).cast("double").alias("latest"),
         F.lit(None).cast("double").alias("delta_pct"),
     )
-    return deltas.unionByName(installs).unionByName(rolling_tile)
+    return deltas.unionByName(rolling_tile)
 
 
 # Expected-result SQL for DuckDB, over the tables registered as views under their names,
