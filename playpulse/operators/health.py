@@ -12,18 +12,22 @@ from playpulse.functions.time import epoch_ms_to_ts
 LAG_IN_SYNC_SEC = 60
 
 
-def staging_checks(df: DataFrame, not_null: tuple[str, ...] = ("event_id", "user_id"), unique: tuple[str, ...] = ("event_id",)) -> DataFrame:
-    """(column_name, check_name, failures, passed), one row per check.
+def check_not_null(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """(column_name, check_name, failures, passed): NULL count per column, one pass."""
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
+    rows = [nulls.select(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"), F.col(c).alias("failures")) for c in cols]
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0)
 
-    Uniqueness failures are non-NULL values minus distinct non-NULL values,
-    computed as the surplus of repeated keys after a group-by, which combines
-    partially before its shuffle.
+
+def check_unique(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """(column_name, check_name, failures, passed): repeated non-NULL values per column.
+
+    Failures are non-NULL values minus distinct non-NULL values, computed as
+    the surplus of repeated keys after a group-by, which combines partially
+    before its shuffle.
     """
     rows = []
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in not_null])
-    for c in not_null:
-        rows.append(nulls.select(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"), F.col(c).alias("failures")))
-    for c in unique:
+    for c in cols:
         surplus = (
             df.where(F.col(c).isNotNull())
             .groupBy(c)
@@ -32,8 +36,14 @@ def staging_checks(df: DataFrame, not_null: tuple[str, ...] = ("event_id", "user
             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("failures"))
         )
         rows.append(surplus.select(F.lit(c).alias("column_name"), F.lit("unique").alias("check_name"), "failures"))
-    out = reduce(DataFrame.unionByName, rows)
-    return out.withColumn("passed", F.col("failures") == 0)
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0)
+
+
+def staging_checks(
+    df: DataFrame, not_null: tuple[str, ...] = ("event_id", "user_id"), unique: tuple[str, ...] = ("event_id",)
+) -> DataFrame:
+    """The staging table's data checks, one row per check."""
+    return check_not_null(df, not_null).unionByName(check_unique(df, unique))
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

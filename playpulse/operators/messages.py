@@ -88,11 +88,20 @@ def parse_with_reason(landing: DataFrame) -> DataFrame:
     )
 
 
-def parse_messages(landing: DataFrame) -> DataFrame:
-    """One typed raw row per landing message, with ``valid`` instead of failing."""
-    return parse_with_reason(landing).select(
-        "arrival_seq", *EVENT_FIELDS, F.col("reason").isNull().alias("valid")
-    )
+def parse_messages(landing: DataFrame, on_error: str = "flag") -> DataFrame:
+    """One typed raw row per landing message.
+
+    ``on_error="flag"`` marks unparseable messages with ``valid`` false (all
+    fields NULL); ``on_error="fail"`` makes the job fail on the first such
+    message, naming its arrival_seq and reason.
+    """
+    parsed = parse_with_reason(landing)
+    if on_error == "fail":
+        problem = F.concat(F.lit("unparseable message at arrival_seq "), F.col("arrival_seq").cast("string"), F.lit(": "), F.col("reason"))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(problem)))
+    elif on_error != "flag":
+        raise ValueError(f"on_error must be 'flag' or 'fail', not {on_error!r}")
+    return parsed.select("arrival_seq", *EVENT_FIELDS, F.col("reason").isNull().alias("valid"))
 
 
 def malformed_messages(landing: DataFrame) -> DataFrame:

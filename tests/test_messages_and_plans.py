@@ -162,3 +162,10 @@ def test_cursor_filter_reaches_the_scan(spark):
 def test_report_scans_are_pruned(spark):
     plan = _plan(reports.daily_kpis(spark, table_folder("sf0.001")))
     assert "device_model" not in plan and "app_version" not in plan
+
+
+def test_fail_mode_stops_on_a_bad_message(spark):
+    good = messages.parse_messages(_landing(spark, [_payload()]), on_error="fail").collect()
+    assert good[0].valid
+    with pytest.raises(Exception, match="unparseable message at arrival_seq 1: not_json"):
+        messages.parse_messages(_landing(spark, [_payload(), "not-json"]), on_error="fail").collect()
