@@ -39,9 +39,19 @@ def epoch_to_timestamp(df: DataFrame, cols: tuple[str, ...] = ("event_ts", "upda
 
 
 def text_to_timestamp(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """ISO-8601 text columns -> UTC timestamps; unparseable text gives NULL."""
-    utc = {c: F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.try_to_timestamp(F.col(c))) for c in cols}
-    return df.withColumns({c: v.cast("timestamp_ntz") for c, v in utc.items()})
+    """ISO-8601 text columns -> zoneless UTC timestamps; unparseable text gives NULL.
+
+    Text with an offset is converted to UTC; text without one is taken as UTC,
+    whatever the session time zone.
+    """
+
+    def to_utc(c: str):
+        text = F.trim(F.col(c))
+        zoned = text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$")
+        instant = F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant).cast("timestamp_ntz")
+
+    return df.withColumns({c: to_utc(c) for c in cols})
 
 
 def normalize_strings(df: DataFrame) -> DataFrame:
