@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playpulse.plans import cursors, loads, reports, runs
 from playpulse.sources import tables
-from playpulse.sources.schemas import LANDING_SCHEMA, RAW_ASSET, STAGING_ASSET
+from playpulse.sources.schemas import LANDING_SCHEMA, RAW_ASSET, RAW_SCHEMA, STAGING_ASSET
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import duck_for, table_folder
 
@@ -173,3 +173,42 @@ def test_arrival_cursor_reads_only_new_messages(spark, scratch):
     assert sorted(rows_of_spark(loads.read_raw(spark, inc.raw))) == sorted(rows_of_spark(loads.read_raw(spark, full.raw)))
     bad = sorted(r.arrival_seq for r in loads.read_quarantine(spark, inc.quarantine).collect())
     assert bad == [2, 5]
+
+
+def test_crash_before_cursor_loses_nothing(spark, scratch, monkeypatch):
+    """If the job dies after writing raw but before saving the cursor, a rerun completes it."""
+    folder = table_folder("sf0.001")
+    layout = _layout(spark, scratch, folder)
+    landing = tables.table_path(folder, tables.LANDING)
+    before = cursors.get_watermark(cursors.read_state(spark, layout.state), RAW_ASSET)
+
+    def dies(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(cursors, "advance_watermark", dies)
+        with pytest.raises(RuntimeError):
+            loads.load_raw(spark, landing, layout)
+    assert cursors.get_watermark(cursors.read_state(spark, layout.state), RAW_ASSET) == before
+    loads.load_raw(spark, landing, layout)
+    rerun = sorted(rows_of_spark(loads.read_raw(spark, layout.raw)))
+
+    clean = _layout(spark, os.path.join(scratch, "clean"), folder)
+    loads.load_raw(spark, landing, clean)
+    assert rerun == sorted(rows_of_spark(loads.read_raw(spark, clean.raw)))
+
+
+def test_staging_batch_of_invalid_rows_is_a_no_op(spark, scratch):
+    layout = loads.Layout.under(scratch)
+    # Made-up raw rows that all fail validation (no user, or no version).
+    raw = spark.createDataFrame(
+        [("x1", None, None, "session_start", 1767225600000, None, None, None, None, 1, None, None, None, None, 1767225600000),
+         ("x2", "u", None, "session_start", 1767225600000, None, None, None, None, 1, None, None, None, None, None)],
+        RAW_SCHEMA,
+    )
+    loads.seed_raw(spark, raw, layout.raw)
+    cursors.write_state(spark, layout.state, {STAGING_ASSET: 5})
+    out = loads.load_staging(spark, layout)
+    assert out["cursor"] == 5 and out["partitions"] == 0
+    assert loads.read_staging(spark, layout.staging).count() == 0
+    assert all(c["passed"] for c in out["checks"])

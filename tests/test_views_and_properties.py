@@ -90,3 +90,24 @@ def test_daily_kpis_against_brute_force(spark, events):
         assert got[d].total_revenue_usd == (sum(amounts) if amounts else None)
         durations = [r[11] for r in day_rows if r[3] == "session_end" and r[11] is not None and r[11] > 0]
         assert got[d].avg_session_duration_sec == pytest.approx(sum(durations) / len(durations) if durations else 0.0)
+
+
+def test_churn_actives_agree_with_retention(spark):
+    """Mature D1 and D7 actives equal retained players at day 1 and 7 (0 where none)."""
+    ev = reports.staged(spark, table_folder("sf0.01"))
+    ret = {(r.cohort_date, r.day_n): r.retained for r in retention.cohort_retention(ev).collect()}
+    for row in marts.churn_daily(ev).where(F.col("event_date").isNotNull()).collect():
+        for n in (1, 7):
+            active = row[f"d{n}_active"]
+            if active is not None:
+                assert active == ret.get((row.event_date, n), 0)
+
+
+def test_segment_revenue_adds_up_to_daily_totals(spark):
+    from playpulse.operators import revenue
+
+    ev = reports.staged(spark, table_folder("odd"))
+    seg = revenue.revenue_by_segment(ev).groupBy("event_date").agg(F.sum("revenue").alias("r"))
+    by_day = {r.event_date: r.r for r in seg.collect()}
+    for row in marts.daily_kpis(ev).collect():
+        assert by_day.get(row.event_date) == row.total_revenue_usd
