@@ -145,6 +145,11 @@ def days_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return retention.days_to_first_purchase(staged(spark, folder))
 
 
+def cohort_payer_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each install cohort that has paid by each day since install."""
+    return retention.cohort_payer_conversion(staged(spark, folder))
+
+
 # Players
 
 

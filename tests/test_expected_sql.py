@@ -33,6 +33,7 @@ CASES = {
     "time_to_churn": (reports.time_to_churn, retention.TIME_TO_CHURN_SQL),
     "rolling_churn": (reports.rolling_churn, retention.ROLLING_CHURN_SQL),
     "cohort_revenue_ltv": (reports.cohort_revenue_ltv, retention.COHORT_REVENUE_LTV_SQL),
+    "cohort_payer_conversion": (reports.cohort_payer_conversion, retention.COHORT_PAYER_CONVERSION_SQL),
     "days_to_first_purchase": (reports.days_to_first_purchase, retention.DAYS_TO_FIRST_PURCHASE_SQL),
     "latest_event_date": (reports.latest_event_date, users.LATEST_EVENT_DATE_SQL),
     "user_installs": (reports.user_installs, users.USER_INSTALLS_SQL),
