@@ -9,14 +9,23 @@ from a fresh run folder under the cluster's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from playpulse.operators import cleaning, marts, messages
 from playpulse.plans import loads
-from playpulse.sources.schemas import LANDING_SCHEMA
+from playpulse.sources.schemas import LANDING_SCHEMA, STAGING_SCHEMA
 from playpulse.sources.tables import LANDING, read_or_empty
 from playpulse.sources.workspace import new_run_dir
 from playpulse.streaming import pipeline
 
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("event_name", T.StringType()),
+        T.StructField("messages", T.LongType()),
+    ]
+)
+
 DAILY_KPI_COLUMNS = [
     "event_date", "dau", "sessions", "new_users", "payers", "iap_revenue_usd", "ad_revenue_usd",
     "total_revenue_usd", "arpdau", "arppu", "sessions_per_user", "avg_session_duration_sec",
@@ -52,14 +61,15 @@ def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs kept current date by date from the stream; returns the mart once drained."""
     layout = loads.Layout.under(new_run_dir(spark, "stream_daily_kpis"))
     pipeline.stream_staging(_topic(spark, folder), layout, f"{layout.root}/_checkpoint").awaitTermination()
-    return pipeline.read_daily_mart(spark, f"{layout.marts}/daily_kpis", DAILY_KPI_COLUMNS)
+    schema = marts.daily_kpis(spark.createDataFrame([], STAGING_SCHEMA)).schema
+    return read_or_empty(spark, f"{layout.marts}/daily_kpis", schema)
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running message counts per day and event name; returns them once drained."""
     run = new_run_dir(spark, "stream_event_counts")
     pipeline.stream_event_counts(_topic(spark, folder), f"{run}/counts", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/counts")
+    return read_or_empty(spark, f"{run}/counts", COUNTS_SCHEMA)
 
 
 # Expected-result SQL for DuckDB, over the tables registered as views under their names,

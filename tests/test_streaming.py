@@ -104,3 +104,20 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     pipeline.stage_batch(spark, batch, 0, layout)
     twice = sorted(rows_of_spark(loads.read_staging(spark, layout.staging)))
     assert once == twice
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_stream_over_an_empty_topic(spark, scratch, name):
+    """No messages at all: every job returns an empty table with its columns."""
+    import pyarrow as pa
+
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    schema = pa.schema(
+        [("arrival_seq", pa.int64()), ("topic_partition", pa.int32()), ("msg_key", pa.string()),
+         ("payload", pa.string()), ("published_at", pa.timestamp("us", tz="UTC"))]
+    )
+    pq.write_table(schema.empty_table(), os.path.join(folder, "event_messages.parquet"))
+    job, _ = JOBS[name]
+    out = job(spark, folder)
+    assert out.count() == 0 and len(out.columns) >= 3
