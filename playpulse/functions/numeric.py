@@ -27,12 +27,11 @@ def ratio_or_zero(num: Column | str, den: Column | str) -> Column:
 def half_up_pct(num: Column | str, den: Column | str, decimals: int) -> Column:
     """num / den * 100 rounded half up to ``decimals`` places; NULL when den is 0.
 
-    Computed as ((200 * p * num + den) div (2 * den)) / p with p = 10^decimals,
-    which is exact for non-negative integer counts.
+    Computed as ((200 * p * num + den) div (2 * den)) / p with p = 10^decimals in
+    whole numbers, which is exact for counts up to 10^15 / p.
     """
     p = 10**decimals
     n, d = _col(num).cast("long"), _col(den).cast("long")
-    scaled = F.floor(
-        (F.lit(200 * p) * n + d).cast("decimal(38,0)") / (F.lit(2) * d).cast("decimal(38,0)")
-    )
-    return F.when(d != 0, scaled.cast("double") / F.lit(float(p)))
+    whole, part = F.lit(200 * p) * n + d, F.lit(2) * d
+    scaled = (whole - whole % part).cast("double") / part.cast("double")
+    return F.when(d != 0, scaled / F.lit(float(p)))

@@ -18,7 +18,7 @@ def epoch_ms_to_ts(ms: Column | str) -> Column:
     # timestamp_millis gives a session-zone timestamp; converting it to the
     # UTC wall clock keeps the result independent of the session time zone.
     utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.timestamp_millis(m))
-    return F.when(F.abs(m) <= F.lit(MAX_EPOCH_MS), utc.cast("timestamp_ntz"))
+    return F.when(m.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), utc.cast("timestamp_ntz"))
 
 
 def epoch_ms_to_date(ms: Column | str) -> Column:

@@ -77,9 +77,13 @@ def merge_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(ev: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Approximate DAU per event_date (NULL date included) from the HLL sketches."""
+    """Approximate DAU per event_date (NULL date included) from the HLL sketches.
+
+    A sketch that was built row by row estimates by its history, which depends on
+    row order; its union with itself estimates by its registers alone.
+    """
     return daily_user_sketches(ev, lg_k).select(
-        "event_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate")
+        "event_date", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).cast("double").alias("dau_estimate")
     )
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 
 from playpulse.sources.schemas import EVENT_FIELDS, RAW_SCHEMA
 
-_CORRUPT = "_corrupt_payload"
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in EVENT_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+# A payload is parsed as the only element of an array: text after the object
+# then makes the array malformed or longer, where a lone object would hide it.
+_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in EVENT_FIELDS]))
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_JSON_SPACE = " \t\n\r"
 
 # Numeric fields, their types, and whether an empty string stands for NULL.
 _NUMERIC = {
@@ -48,16 +48,16 @@ def parse_with_reason(landing: DataFrame) -> DataFrame:
     Columns: arrival_seq, topic_partition, payload, published_at, the fifteen
     raw columns (all NULL for an invalid message) and reason.
     """
-    j = F.from_json(F.col("payload"), _TEXT_SCHEMA, _JSON_OPTIONS)
+    body = F.btrim(F.col("payload"), F.lit(_JSON_SPACE))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _TEXT_SCHEMA, _JSON_OPTIONS)
+    single = F.when(body.startswith("{") & body.endswith("}") & (F.size(listed) == 1), listed)
     # The parse sits in a one-element explode: filters on the derived columns
     # cannot be pushed below a generator, so each payload is parsed once
     # instead of once per field a later filter mentions.
     parsed = landing.select(
-        "arrival_seq", "topic_partition", "payload", "published_at", F.explode(F.array(j)).alias("j")
+        "arrival_seq", "topic_partition", "payload", "published_at", F.explode_outer(single).alias("j")
     )
-
-    body = F.trim(F.col("payload"))
-    is_object = body.startswith("{") & body.endswith("}") & F.col(f"j.{_CORRUPT}").isNull()
+    is_object = F.col("j").isNotNull()
 
     typed: dict[str, Column] = {}
     bad_number = F.lit(False)
@@ -66,6 +66,10 @@ def parse_with_reason(landing: DataFrame) -> DataFrame:
         if name in _NUMERIC:
             dtype, empty_is_null = _NUMERIC[name]
             value, bad = _typed(text, dtype, empty_is_null)
+            if isinstance(dtype, T.DecimalType):
+                # Reading a fraction as text passes through a double; a variant keeps every digit.
+                exact = F.try_variant_get(F.try_parse_json("payload"), f"$.{name}", dtype.simpleString())
+                value = F.when(value.isNotNull(), F.coalesce(exact, value))
             typed[name] = value
             bad_number = bad_number | bad
         else:
