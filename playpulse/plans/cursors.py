@@ -8,6 +8,8 @@ driver, and that value becomes a literal the Parquet scan can push down.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,18 +78,36 @@ def advance_watermark(spark: SparkSession, path: str, asset_key: str, batch_max:
 # arrival_seq let the scan skip older row groups.
 
 ARRIVALS_SCHEMA = T.StructType(
-    [T.StructField("topic_partition", T.IntegerType()), T.StructField("last_arrival_seq", T.LongType())]
+    [
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("last_arrival_seq", T.LongType()),
+        T.StructField("run", T.LongType()),
+        T.StructField("lowest_bound", T.LongType()),
+    ]
 )
 
 
-def read_arrivals(spark: SparkSession, path: str) -> dict:
-    """{topic_partition: last arrival_seq read}; empty when nothing was read yet."""
+@dataclass(frozen=True)
+class Arrivals:
+    """What earlier runs read: the last arrival_seq of each topic partition, how
+    many runs there were, and the lowest version bound that all of them applied."""
+
+    last: dict
+    runs: int = 0
+    lowest_bound: int = 0
+
+
+def read_arrivals(spark: SparkSession, path: str) -> Arrivals:
+    """The saved arrival cursors; none when nothing was read yet."""
     rows = read_or_empty(spark, path, ARRIVALS_SCHEMA).collect()
-    return {r["topic_partition"]: int(r["last_arrival_seq"]) for r in rows}
+    if not rows:
+        return Arrivals({})
+    return Arrivals({r["topic_partition"]: int(r["last_arrival_seq"]) for r in rows}, rows[0]["run"], rows[0]["lowest_bound"])
 
 
-def write_arrivals(spark: SparkSession, path: str, arrivals: dict) -> None:
-    rows = [(p, int(v)) for p, v in sorted(arrivals.items(), key=lambda kv: (kv[0] is None, kv[0] or 0))]
+def write_arrivals(spark: SparkSession, path: str, arrivals: Arrivals) -> None:
+    ordered = sorted(arrivals.last.items(), key=lambda kv: (kv[0] is None, kv[0] or 0))
+    rows = [(p, int(v), arrivals.runs, arrivals.lowest_bound) for p, v in ordered]
     spark.createDataFrame(rows, ARRIVALS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 

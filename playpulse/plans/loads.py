@@ -41,6 +41,9 @@ from playpulse.sources.schemas import (
 from playpulse.sources.tables import conform, path_exists, read_or_empty, spread
 
 RAW_PARTITION = "updated_day"
+# Marts that a stream refreshes date by date; batch runs keep them in the same layout.
+DAILY_MARTS = ("daily_kpis", "level_funnel_daily")
+DAILY_MART_PARTITION = ["event_date"]
 STAGING_PARTITION = "event_date"
 
 
@@ -151,14 +154,15 @@ def load_raw(
     max(0, cursor - lookback) into raw and then advances the raw cursor and
     the arrival cursors.  A missing landing table is an empty batch.
 
-    Skipping messages read by earlier runs changes nothing: such a message
-    either had ``updated_at`` above that run's bound and was merged then, or
-    it lies at or below every later bound too, since bounds never decrease.
+    Messages read by earlier runs are skipped: they were merged then, or lie at or
+    below the lowest bound applied so far.  A run with a lower bound than that (a
+    longer lookback, or a cursor that was reset) reads the whole landing table.
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), RAW_ASSET, lookback_ms)
     arrivals = cursors.read_arrivals(spark, layout.arrivals)
     landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
-    scanned = spread(cursors.after_arrivals(landing, arrivals))
+    reread = bound < arrivals.lowest_bound
+    scanned = spread(landing if reread else cursors.after_arrivals(landing, arrivals.last))
     # One parse of the new messages, materialised once for the quarantine,
     # the merge and both cursors (payload text kept only for bad messages).
     bad = F.col("reason").isNotNull()
@@ -167,28 +171,26 @@ def load_raw(
         .withColumn("payload", F.when(bad, F.col("payload")))
         .checkpoint(eager=True)
     )
-    _store_quarantine(kept.where(bad), layout.quarantine, arrivals)
+    store_quarantine(cursors.after_arrivals(kept.where(bad), arrivals.last), layout.quarantine, f"load-{arrivals.runs}")
     batch = kept.where(~bad & F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound)))
     batch = batch.select("arrival_seq", *EVENT_FIELDS)
     touched = upsert_raw(spark, batch, layout.raw)
     new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, _batch_max_ms(batch, F.col("updated_at")))
-    cursors.write_arrivals(spark, layout.arrivals, cursors.merged_arrivals(arrivals, kept))
+    lowest = min(bound, arrivals.lowest_bound) if arrivals.last else bound
+    last = cursors.merged_arrivals(arrivals.last, kept)
+    cursors.write_arrivals(spark, layout.arrivals, cursors.Arrivals(last, arrivals.runs + 1, lowest))
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor}
 
 
-def _store_quarantine(bad: DataFrame, path: str, arrivals: dict) -> None:
-    """Record a run's unparseable messages.
+def store_quarantine(bad: DataFrame, path: str, part: str) -> None:
+    """Record newly arrived messages that cannot be parsed.
 
-    A run that starts from no arrival cursor read everything and replaces the
-    quarantine; later runs add their messages under a part named by where the
-    run started, so repeating a run rewrites its own part only.
+    Every run, and every batch of a stream, has a part of its own, so repeating
+    one rewrites its own rows only.
     """
-    start = max(arrivals.values()) if arrivals else -1
-    rows = conform(bad, QUARANTINE_SCHEMA).withColumn("scan_from", F.lit(start).cast("long"))
-    writer = sinks.balanced(rows, ["scan_from"]).write.mode("overwrite").partitionBy("scan_from")
-    if arrivals:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    rows = conform(bad, QUARANTINE_SCHEMA).withColumn("part", F.lit(part))
+    writer = sinks.balanced(rows, ["part"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("part").parquet(path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -231,7 +233,7 @@ def refresh_marts(spark: SparkSession, staging: DataFrame, marts_root: str) -> d
         ("churn_daily", marts.churn_daily),
     ):
         path = f"{marts_root.rstrip('/')}/{name}"
-        sinks.replace_table(build(staging), path)
+        sinks.replace_table(build(staging), path, DAILY_MART_PARTITION if name in DAILY_MARTS else ())
         out[name] = path
     return out
 
@@ -259,7 +261,8 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     bad = F.col("reason").isNotNull()
     kept = messages.parse_with_reason(landing).withColumn("payload", F.when(bad, F.col("payload")))
     kept = kept.checkpoint(eager=True)
-    _store_quarantine(kept.where(bad), layout.quarantine, {})
+    arrivals = cursors.read_arrivals(spark, layout.arrivals)
+    store_quarantine(cursors.after_arrivals(kept.where(bad), arrivals.last), layout.quarantine, f"load-{arrivals.runs}")
     valid = kept.where(~bad & F.col("event_id").isNotNull()).select("arrival_seq", *EVENT_FIELDS)
     rebuilt = messages.newest_versions(valid).select(*EVENT_FIELDS)
     sinks.replace_table(with_raw_partition(rebuilt), layout.raw, [RAW_PARTITION])
@@ -267,7 +270,8 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     state = cursors.state_as_dict(cursors.read_state(spark, layout.state))
     state[RAW_ASSET] = top if top is not None else 0
     cursors.write_state(spark, layout.state, state)
-    cursors.write_arrivals(spark, layout.arrivals, cursors.merged_arrivals({}, kept))
+    last = cursors.merged_arrivals({}, kept)
+    cursors.write_arrivals(spark, layout.arrivals, cursors.Arrivals(last, arrivals.runs + 1, 0))
     return {"cursor": state[RAW_ASSET]}
 
 

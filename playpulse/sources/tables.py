@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder of part files, not a single file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select exactly the declared columns, cast to their declared types.
 
@@ -65,10 +72,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
     try:
         return read_table(spark, path, schema)
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+    except AnalysisException:
+        # No data file to take a schema from; a table that is really unreadable fails again.
+        return conform(spark.read.schema(schema).parquet(path), schema)
 
 
 def spread(df: DataFrame) -> DataFrame:

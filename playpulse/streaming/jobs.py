@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from playpulse.operators import cleaning, marts, messages
 from playpulse.plans import loads
 from playpulse.sources.schemas import LANDING_SCHEMA, STAGING_SCHEMA
-from playpulse.sources.tables import LANDING, read_or_empty
+from playpulse.sources.tables import LANDING, is_folder, read_or_empty, table_path
 from playpulse.sources.workspace import new_run_dir
 from playpulse.streaming import pipeline
 
@@ -33,6 +33,10 @@ DAILY_KPI_COLUMNS = [
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table as a stream, whether it is a folder of part files or one file."""
+    path = table_path(folder, LANDING)
+    if is_folder(spark, path):
+        return pipeline.message_stream(spark, path)
     return pipeline.message_stream(spark, folder, file_glob=f"{LANDING}.parquet")
 
 

@@ -12,6 +12,8 @@ messages are loaded whatever their version time.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ from playpulse.functions.text import strip_space
 from playpulse.operators import cleaning, health, marts, messages
 from playpulse.plans import loads
 from playpulse.sources import sinks
-from playpulse.sources.schemas import EVENT_FIELDS, LANDING_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
+from playpulse.sources.schemas import EVENT_FIELDS, LANDING_SCHEMA, RAW_SCHEMA
 from playpulse.sources.tables import conform, path_exists, spread
 
 
@@ -58,10 +60,14 @@ def land_messages(stream: DataFrame, landing_path: str, checkpoint: str, trigger
     return _start(writer, trigger)
 
 
-def _write_quarantine(parsed: DataFrame, path: str, batch_id: int) -> None:
+def _write_quarantine(parsed: DataFrame, path: str, batch_id: int, stream_name: str) -> None:
     """Store the batch's unparseable messages; a replayed batch overwrites its own part."""
-    bad = conform(parsed.where(F.col("reason").isNotNull()), QUARANTINE_SCHEMA).withColumn("batch_id", F.lit(batch_id))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    loads.store_quarantine(parsed.where(F.col("reason").isNotNull()), path, f"{stream_name}-{batch_id}")
+
+
+def _stream_name(checkpoint: str) -> str:
+    """A name for the stream that a checkpoint belongs to; batch numbers start anew with a new checkpoint."""
+    return f"stream-{zlib.crc32(checkpoint.encode()):08x}"
 
 
 def _upsert_batch_into_raw(spark: SparkSession, parsed: DataFrame, layout: loads.Layout) -> list:
@@ -71,11 +77,11 @@ def _upsert_batch_into_raw(spark: SparkSession, parsed: DataFrame, layout: loads
     return loads.upsert_raw(spark, valid, layout.raw)
 
 
-def upsert_raw_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout) -> list:
+def upsert_raw_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout, stream_name: str = "stream") -> list:
     """foreachBatch body: quarantine bad messages, merge the rest into raw."""
     parsed = messages.parse_with_reason(spread(batch)).persist()
     try:
-        _write_quarantine(parsed, layout.quarantine, batch_id)
+        _write_quarantine(parsed, layout.quarantine, batch_id, stream_name)
         return _upsert_batch_into_raw(spark, parsed, layout)
     finally:
         parsed.unpersist()
@@ -86,7 +92,7 @@ def stream_raw(stream: DataFrame, layout: loads.Layout, checkpoint: str, trigger
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_raw_batch(spark, batch, batch_id, layout)
+        upsert_raw_batch(spark, batch, batch_id, layout, _stream_name(checkpoint))
 
     return _start(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
 
@@ -130,6 +136,7 @@ def stage_batch(
     layout: loads.Layout,
     with_marts: bool = True,
     churn_every: int = 1,
+    stream_name: str = "stream",
 ) -> dict:
     """foreachBatch body: raw merge, staging merge of the batch's keys, marts and checks.
 
@@ -139,7 +146,7 @@ def stage_batch(
     """
     parsed = messages.parse_with_reason(spread(batch)).persist()
     try:
-        _write_quarantine(parsed, layout.quarantine, batch_id)
+        _write_quarantine(parsed, layout.quarantine, batch_id, stream_name)
         raw_parts = _upsert_batch_into_raw(spark, parsed, layout)
         keys = parsed.where(F.col("reason").isNull() & F.col("event_id").isNotNull()).select("event_id").distinct()
         if not raw_parts:
@@ -158,9 +165,9 @@ def stage_batch(
                 churn = marts.churn_daily(loads.read_staging(spark, layout.staging))
                 sinks.replace_table(churn, f"{layout.marts}/churn_daily")
         if dates:
-            # Checks over the partitions this batch rewrote.
-            touched = loads.read_staging(spark, layout.staging).where(sinks.partition_filter("event_date", dates))
-            health.staging_checks(touched).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            # Over all of staging: a repeated event_id can lie in a date that no batch touches.
+            staged = loads.read_staging(spark, layout.staging)
+            health.staging_checks(staged).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(layout.checks)
         return {"dates": dates}
@@ -180,7 +187,7 @@ def stream_staging(
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(spark, batch, batch_id, layout, with_marts, churn_every)
+        stage_batch(spark, batch, batch_id, layout, with_marts, churn_every, _stream_name(checkpoint))
 
     return _start(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
 

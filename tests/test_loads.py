@@ -161,11 +161,11 @@ def test_arrival_cursor_reads_only_new_messages(spark, scratch):
     # Made-up messages, including one that cannot be parsed.
     write([_message(spark, 1, "a", base + 1_000_000), (2, 0, "u1", "not-json", None)])
     loads.load_raw(spark, landing, inc, 300_000)
-    assert cursors.read_arrivals(spark, inc.arrivals) == {0: 2}
+    assert cursors.read_arrivals(spark, inc.arrivals).last == {0: 2}
     write([_message(spark, 3, "b", base + 1_100_000), _message(spark, 4, "a", base + 1_200_000), (5, 1, "u2", None, None)])
     loads.load_raw(spark, landing, inc, 300_000)
     loads.load_raw(spark, landing, inc, 300_000)  # nothing new: a no-op
-    assert cursors.read_arrivals(spark, inc.arrivals) == {0: 4, 1: 5}
+    assert cursors.read_arrivals(spark, inc.arrivals).last == {0: 4, 1: 5}
 
     full = loads.Layout.under(os.path.join(scratch, "full"))
     cursors.write_state(spark, full.state, {RAW_ASSET: base + 1_000_000})
