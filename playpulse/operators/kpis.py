@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import ratio_or_zero, to_double
-from playpulse.operators.marts import CHURN_DAILY_SQL, DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL
-from playpulse.operators.retention import ROLLING_CHURN_SQL
+from playpulse.operators.marts import DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL
 
 TREND_ZERO_FILLED = ("iap_revenue_usd", "ad_revenue_usd", "total_revenue_usd", "arpdau", "arppu")
 HEADLINE_METRICS = ("dau", "sessions", "total_revenue_usd", "arpdau", "new_users")
@@ -187,15 +186,6 @@ KPI_HEADLINE_SQL = " UNION ALL ".join(
     + [_last_sql(KPI_TREND_SQL, "payer_pct", "CASE WHEN dau > 0 THEN payers::DOUBLE / dau::DOUBLE * 100 ELSE 0 END")]
 )
 
-CHURN_HEADLINE_SQL = " UNION ALL ".join(
-    [
-        _delta_sql(CHURN_DAILY_SQL, "d1_churn_pct", True),
-        _delta_sql(CHURN_DAILY_SQL, "d7_churn_pct", True),
-        _last_sql(CHURN_DAILY_SQL, "latest_installs", "installs"),
-        "SELECT 'rolling_churn_7d' AS metric, COALESCE(churn_rate_7d, 0)::DOUBLE AS latest, NULL::DOUBLE AS delta_pct "
-        "FROM (" + ROLLING_CHURN_SQL + ")",
-    ]
-)
 
 LEVEL_ROLLUP_SQL = (
     "SELECT level, SUM(level_start_users)::BIGINT AS level_start_users, "

@@ -263,30 +263,6 @@ SELECT event_date, level, s::BIGINT AS level_start_users, c::BIGINT AS level_com
 FROM f
 """
 
-CHURN_DAILY_SQL = """
-WITH installs AS (
-  SELECT user_id, MIN(event_date) AS install_date FROM staged_game_events
-  WHERE event_name = 'user_register' GROUP BY user_id),
-active AS (
-  SELECT DISTINCT user_id, event_date AS d FROM staged_game_events
-  WHERE event_name = 'session_start' AND event_date IS NOT NULL),
-latest AS (SELECT MAX(event_date) AS latest FROM staged_game_events),
-per AS (
-  SELECT i.install_date, COUNT(*) AS n, COUNT(a1.user_id) AS d1, COUNT(a7.user_id) AS d7, COUNT(a30.user_id) AS d30
-  FROM installs i
-  LEFT JOIN active a1 ON a1.user_id = i.user_id AND a1.d = i.install_date + 1
-  LEFT JOIN active a7 ON a7.user_id = i.user_id AND a7.d = i.install_date + 7
-  LEFT JOIN active a30 ON a30.user_id = i.user_id AND a30.d = i.install_date + 30
-  GROUP BY i.install_date)
-SELECT install_date AS event_date, n::BIGINT AS installs,
-  CASE WHEN install_date + 1 <= latest THEN d1::BIGINT END AS d1_active,
-  CASE WHEN install_date + 1 <= latest THEN ((20000 * (n - d1) + n) // (2 * n)) / 100.0 END AS d1_churn_pct,
-  CASE WHEN install_date + 7 <= latest THEN d7::BIGINT END AS d7_active,
-  CASE WHEN install_date + 7 <= latest THEN ((20000 * (n - d7) + n) // (2 * n)) / 100.0 END AS d7_churn_pct,
-  CASE WHEN install_date + 30 <= latest THEN d30::BIGINT END AS d30_active,
-  CASE WHEN install_date + 30 <= latest THEN ((20000 * (n - d30) + n) // (2 * n)) / 100.0 END AS d30_churn_pct
-FROM per CROSS JOIN latest
-"""
 
 SEGMENT_DAILY_KPIS_SQL = """
 SELECT event_date, platform, country,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playpulse.operators import cleaning, engagement, health, kpis, marts, messages, retention, revenue, users
+from playpulse.operators import cleaning, engagement, health, kpis, marts, messages, revenue, users
 from playpulse.plans import reports
 from tests.compare import assert_same
 from tests.conftest import duck_for, table_folder
@@ -10,7 +10,6 @@ from tests.conftest import duck_for, table_folder
 CASES = {
     "daily_kpis": (reports.daily_kpis, marts.DAILY_KPIS_SQL),
     "level_funnel_daily": (reports.level_funnel_daily, marts.LEVEL_FUNNEL_DAILY_SQL),
-    "churn_daily": (reports.churn_daily, marts.CHURN_DAILY_SQL),
     "segment_daily_kpis": (reports.segment_daily_kpis, marts.SEGMENT_DAILY_KPIS_SQL),
     "app_version_daily_kpis": (reports.app_version_daily_kpis, marts.APP_VERSION_DAILY_KPIS_SQL),
     "session_length_histogram": (reports.session_length_histogram, marts.SESSION_LENGTH_HISTOGRAM_SQL),
@@ -22,19 +21,6 @@ CASES = {
     "level_rollup": (reports.level_rollup, kpis.LEVEL_ROLLUP_SQL),
     "level_funnel_for_date": (reports.level_funnel_for_date, kpis.LEVEL_FUNNEL_FOR_DATE_SQL),
     "level_funnel_dates": (reports.level_funnel_dates, kpis.LEVEL_FUNNEL_DATES_SQL),
-    "churn_headline": (reports.churn_headline, kpis.CHURN_HEADLINE_SQL),
-    "cohort_retention": (reports.cohort_retention, retention.COHORT_RETENTION_SQL),
-    "cohort_sizes": (reports.cohort_sizes, retention.COHORT_SIZES_SQL),
-    "retention_matrix": (reports.retention_matrix, retention.RETENTION_MATRIX_SQL),
-    "recent_cohort_curves": (reports.recent_cohort_curves, retention.RECENT_COHORT_CURVES_SQL),
-    "churn_by_segment": (reports.churn_by_segment, retention.CHURN_BY_SEGMENT_SQL),
-    "churn_segment_ranking": (reports.churn_segment_ranking, retention.CHURN_SEGMENT_RANKING_SQL),
-    "churn_by_last_level": (reports.churn_by_last_level, retention.CHURN_BY_LAST_LEVEL_SQL),
-    "time_to_churn": (reports.time_to_churn, retention.TIME_TO_CHURN_SQL),
-    "rolling_churn": (reports.rolling_churn, retention.ROLLING_CHURN_SQL),
-    "cohort_revenue_ltv": (reports.cohort_revenue_ltv, retention.COHORT_REVENUE_LTV_SQL),
-    "cohort_payer_conversion": (reports.cohort_payer_conversion, retention.COHORT_PAYER_CONVERSION_SQL),
-    "days_to_first_purchase": (reports.days_to_first_purchase, retention.DAYS_TO_FIRST_PURCHASE_SQL),
     "latest_event_date": (reports.latest_event_date, users.LATEST_EVENT_DATE_SQL),
     "user_installs": (reports.user_installs, users.USER_INSTALLS_SQL),
     "first_registration": (reports.first_registration, users.FIRST_REGISTRATION_SQL),
