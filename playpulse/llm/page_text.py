@@ -246,6 +246,9 @@ def example_pages(count: int = 200) -> list[str]:
         story = [f"<{t}>{words(3, 10)}</{t}>" if t == "h2" else f"<p>{words(1, 120)}</p>" for t in rng.choice(["p", "p", "p", "h2"], rng.integers(1, 15))]
         extra = [links("aside"), box("comments", 5, 60), box("advert", 3, 20), f"<form><p>{words(2, 12)}</p></form>", box("share", 1, 6)]
         inner = "".join(story) + "".join(e for e in extra if rng.random() < 0.2)
+        if rng.random() < 0.15:  # a page without any main text
+            pages.append(f"<body><article></article>{rng.choice([*extra, links('nav')])}</body>")
+            continue
         outer = "".join(e for e in extra if rng.random() < 0.5)
         top = (links("nav") if rng.random() < 0.8 else "") + (f"<header><p>{words(1, 10)}</p></header>" if rng.random() < 0.5 else "")
         notice = box("cookie notice", 8, 40) if rng.random() < 0.4 else ""
