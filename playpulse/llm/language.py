@@ -103,7 +103,8 @@ def learn_profiles(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     no language is known.
     """
     rows = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    totals = rows.groupBy("lang").agg(F.count("*").alias("total"))
+    # One row for each language, as in the profiles themselves; a shuffle by language would gather most texts in one task.
+    totals = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("total")))
     chosen = rows.join(totals, "lang").where(F.expr(f"pmod(xxhash64(id), 1000000) * total < {per_language} * 1000000D"))
 
     def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
