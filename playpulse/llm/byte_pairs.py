@@ -24,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.llm.batches import small_batches
+
 #: The pattern that the public rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A match never goes on from a visible character into white space.
@@ -33,21 +35,28 @@ _LONG_GAP = re.compile(r"\s{5000}")
 CHUNK = 1 << 16
 
 
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+
 @dataclass(frozen=True)
 class Codec:
-    """``split`` cuts a text by the pattern and encodes it; ``piece`` encodes one match of the pattern."""
+    """The encodings of a rank file's contents, built when first used and kept by the process."""
 
-    split: tiktoken.Encoding
-    piece: tiktoken.Encoding
+    ranks: bytes
 
+    @property
+    def split(self) -> tiktoken.Encoding:
+        """Cuts a text by the pattern and encodes it."""
+        return _encoding(self.ranks, SPLIT_PATTERN)
 
-@lru_cache(maxsize=2)
-def load_codec(ranks: bytes) -> Codec:
-    """The codec of a rank file's contents; kept for later batches of the same process."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    made = (tiktoken.Encoding("local", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (SPLIT_PATTERN, r"(?s).+"))
-    return Codec(*made)
+    @property
+    def piece(self) -> tiktoken.Encoding:
+        """Encodes one match of the pattern."""
+        return _encoding(self.ranks, r"(?s).+")
 
 
 def safe_chunks(text: str, limit: int = CHUNK) -> Iterator[str]:
@@ -79,7 +88,11 @@ def encode_text(codec: Codec, text: str | None, limit: int = CHUNK) -> np.ndarra
 
 
 def share_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
-    """Read a rank file (about 1 MB) on the driver and share it with all executors."""
+    """Read a rank file (about 1 MB) on the driver and share it with all executors.
+
+    Also lets the session hand texts to Python in small batches, see :func:`small_batches`.
+    """
+    small_batches(spark)
     with open(rank_file, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
@@ -89,7 +102,7 @@ def encode(text: Column, ranks: Broadcast) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = load_codec(ranks.value)
+        codec = Codec(ranks.value)
         for texts in batches:
             yield pd.Series([encode_text(codec, t) for t in texts], dtype=object)
 
@@ -101,7 +114,7 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
 
     @F.pandas_udf("binary")
     def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = load_codec(ranks.value)
+        codec = Codec(ranks.value)
         for lists in batches:
             yield pd.Series([b"" if x is None else codec.split.decode_bytes(x.tolist()) for x in lists], dtype=object)
 

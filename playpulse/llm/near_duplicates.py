@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from playpulse.llm.batches import small_batches
 from playpulse.llm.components import connected
 from playpulse.llm.words import mix, shingle_sets, text_batches
 from playpulse.sources.workspace import new_run_dir
@@ -192,6 +193,7 @@ def near_duplicates(
     smallest key reachable over links, and whether the document is that one.
     """
     spark = docs.sparkSession
+    small_batches(spark, 2000)
     folder = new_run_dir(spark, "near-duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:

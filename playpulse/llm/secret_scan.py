@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.llm.batches import small_batches
 from playpulse.llm.trees import Trees, read_trees
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.~-]{12,}")
@@ -197,5 +198,6 @@ def example_findings(spark: SparkSession, vocabulary: Vocabulary, count: int = 4
 
 def trained_scanner(docs: DataFrame, text: str = "text") -> Scanner:
     """A scanner with the vocabulary of ``docs``, trained on the example findings."""
+    small_batches(docs.sparkSession)
     vocabulary = learn_vocabulary(docs, text)
     return train_scanner(example_findings(docs.sparkSession, vocabulary), vocabulary)

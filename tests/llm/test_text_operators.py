@@ -16,7 +16,7 @@ def test_token_ids_equal_the_library_and_decode_to_the_same_bytes(spark, documen
     ranks = byte_pairs.share_ranks(spark, tokenizer_file(RANK_FILE))
     encoded = documents(ODD).withColumn("ids", byte_pairs.encode(F.col("text"), ranks))
     rows = encoded.withColumn("raw", byte_pairs.decode(F.col("ids"), ranks)).collect()
-    library = byte_pairs.load_codec(ranks.value).split
+    library = byte_pairs.Codec(ranks.value).split
     assert isinstance(library, tiktoken.Encoding)
     for row in rows:
         assert bytes(row.raw) == (row.text or "").encode()
@@ -24,7 +24,7 @@ def test_token_ids_equal_the_library_and_decode_to_the_same_bytes(spark, documen
 
 
 def test_cuts_do_not_change_token_ids(spark):
-    codec = byte_pairs.load_codec(byte_pairs.share_ranks(spark, tokenizer_file(RANK_FILE)).value)
+    codec = byte_pairs.Codec(byte_pairs.share_ranks(spark, tokenizer_file(RANK_FILE)).value)
     rng = random.Random(5)
     for _ in range(300):
         text = "".join(rng.choice(["ab", " ", "  ", "\n", "'s", "7", "!", "\x1c", " ", "é"]) for _ in range(60))
