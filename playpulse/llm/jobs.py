@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import balanced_shards as shards
@@ -42,6 +42,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "counts.*")
 
 
+def _page_uri(page_id: Column) -> Column:
+    return F.concat(F.lit("urn:page:"), page_id)
+
+
+def _page_of(uri: str) -> Column:
+    return F.substring_index(uri, ":", -1).cast("long")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Store every page in a WARC archive, equal payloads only once, and list what the archive holds.
 
@@ -54,10 +62,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = pages.withColumns({"payload_digest": F.sha1("payload"), "payload_length": F.octet_length("payload").cast("long")})
     large = pages.where("payload_length >= 1000")
     stored = large.groupBy("payload_digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).where("n > 1")
-    uri = lambda column: F.concat(F.lit("urn:page:"), column)
-    refers = F.when((F.col("payload_length") >= 1000) & (F.col("stored_id") != F.col("page_id")), uri(F.col("stored_id")))
+    refers = F.when((F.col("payload_length") >= 1000) & (F.col("stored_id") != F.col("page_id")), _page_uri(F.col("stored_id")))
     records = pages.join(stored, "payload_digest", "left").withColumn("refers_to", refers).select(
-        uri(F.col("page_id")).alias("record_id"),
+        _page_uri(F.col("page_id")).alias("record_id"),
         F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.col("url").alias("target_uri"),
@@ -69,13 +76,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_run_dir(spark, "page-archive")
     records.write.format("warc").mode("append").save(archive)
     found = spark.read.format("warc").load(archive).where(F.col("record_type").isin("response", "revisit"))
-    page_of = lambda column: F.substring_index(column, ":", -1).cast("long")
     return found.select(
-        page_of("record_id").alias("page_id"),
+        _page_of("record_id").alias("page_id"),
         F.coalesce(F.octet_length("payload").cast("long"), "payload_length").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
         "record_type",
-        page_of("refers_to").alias("refers_to"),
+        _page_of("refers_to").alias("refers_to"),
         F.col("target_uri").alias("url"),
     )
 

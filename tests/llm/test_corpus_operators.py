@@ -28,7 +28,10 @@ def test_benchmark_items_equal_a_full_search(spark, documents):
             at = rng.randint(0, len(words))
             words = [*words[:at], *item, *words[at:]]
         texts.append(" ".join(words))
-    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    def runs(words, n):
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
     expected = set()
     for doc, text in enumerate(texts, 1):
         for number, item in enumerate(items):

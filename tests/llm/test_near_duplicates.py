@@ -24,7 +24,10 @@ def expected(texts, percent=85):
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, documents):
     rng = random.Random(3)
-    word = lambda: "".join(rng.choice("abcdef") for _ in range(rng.randint(2, 7)))
+
+    def word():
+        return "".join(rng.choice("abcdef") for _ in range(rng.randint(2, 7)))
+
     texts = [None, "", "  \n", "one two", "One\ttwo", "one two three"]
     for size in (20, 60, 400):
         base = [word() for _ in range(size)]

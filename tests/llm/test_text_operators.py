@@ -43,7 +43,10 @@ def greedy(word, first, later):
 
 def test_piece_counts_equal_greedy_matching():
     rng = random.Random(1)
-    draw = lambda most: "".join(rng.choice("ab") for _ in range(rng.randint(1, most)))
+
+    def draw(most):
+        return "".join(rng.choice("ab") for _ in range(rng.randint(1, most)))
+
     for _ in range(200):
         first, later = ({draw(4) for _ in range(rng.randint(1, 6))} for _ in range(2))
         counter = token_counts.PieceCounter(first, later)
