@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.operators import cleaning, engagement, health, kpis, marts, messages, retention, revenue, users
+from playpulse.operators import audits, churn_risk, cleaning, engagement, health, journeys, kpis, marts, messages, retention, revenue, users
+from playpulse.plans import cursors
 from playpulse.sources import tables, topic
-from playpulse.sources.schemas import DEFAULT_LOOKBACK_MS, STAGING_ASSET
+from playpulse.sources.schemas import DEFAULT_LOOKBACK_MS, RAW_ASSET, STAGING_ASSET
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +279,44 @@ def publish_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows the next incremental staging run will read."""
-    from playpulse.plans import cursors
-
     bound = cursors.lower_bound(tables.load_state(spark, folder), STAGING_ASSET, DEFAULT_LOOKBACK_MS)
     return cursors.incremental_slice(tables.raw_events(spark, folder), bound)
+
+
+def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's players and revenue as first reported and as known now."""
+    return audits.kpi_restatement(tables.landing(spark, folder))
+
+
+def raw_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events that the raw table lacks or holds in an older version."""
+    bound = cursors.lower_bound(tables.load_state(spark, folder), RAW_ASSET, DEFAULT_LOOKBACK_MS)
+    return audits.raw_load_gaps(tables.landing(spark, folder), tables.raw_events(spark, folder), bound)
+
+
+def message_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every top-level field that clients send, with its JSON types."""
+    return audits.message_schema_profile(tables.landing(spark, folder))
+
+
+# Player journeys
+
+
+def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.player_sessions(staged(spark, folder))
+
+
+def reinstall_users(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.reinstall_users(staged(spark, folder))
+
+
+def weekly_player_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.weekly_player_growth(staged(spark, folder))
+
+
+def onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.onboarding_funnel(staged(spark, folder))
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_risk.churn_risk_scores(staged(spark, folder))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.operators import marts
+from playpulse.operators import health, marts
 from playpulse.plans import cursors, loads
 from playpulse.sources import sinks, tables
 from playpulse.sources.schemas import DEFAULT_LOOKBACK_MS
@@ -71,9 +71,29 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _exported(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Write a report as one CSV file and read it back with every column as text."""
+    run = new_run_dir(spark, f"export_{name}")
+    path = sinks.export_csv(spark, frame, f"{run}/{name}.csv", f"{run}/_scratch")
+    return sinks.read_csv_text(spark, path, frame.columns)
+
+
 def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily KPI mart written as one CSV file, read back with every column as text."""
-    run = new_run_dir(spark, "export_mart_csv")
-    kpis = marts.daily_kpis(tables.staged_events(spark, folder)).orderBy(F.col("event_date").asc_nulls_last())
-    path = sinks.export_csv(spark, kpis, f"{run}/daily_kpis.csv", f"{run}/_scratch")
-    return sinks.read_csv_text(spark, path, kpis.columns)
+    """The daily KPI mart as one CSV file, by date."""
+    mart = marts.daily_kpis(tables.staged_events(spark, folder))
+    return _exported(spark, mart.orderBy(F.col("event_date").asc_nulls_last()), "daily_kpis")
+
+
+def export_level_funnel_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The level funnel mart as one CSV file."""
+    return _exported(spark, marts.level_funnel_daily(tables.staged_events(spark, folder)), "level_funnel_daily")
+
+
+def export_churn_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn mart as one CSV file; cohorts that are too young have empty fields."""
+    return _exported(spark, marts.churn_daily(tables.staged_events(spark, folder)), "churn_daily")
+
+
+def export_latest_events_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recently updated staging rows as one CSV file, newest first."""
+    return _exported(spark, health.latest_events(tables.staged_events(spark, folder)), "latest_events")

@@ -148,7 +148,8 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, scratch_dir: str)
     """Write ``df`` as one CSV file at ``path`` with a header row and no index.
 
     Fields keep their edge spaces; fields with a comma, quote or line break are
-    quoted, inner quotes doubled; NULL is an empty field.  The frame is
+    quoted, inner quotes doubled; NULL and empty text are an empty field, and
+    times keep their microseconds.  The frame is
     gathered into one writer task, so use it for report-sized results.
     """
     parts = f"{scratch_dir.rstrip('/')}/csv-{uuid.uuid4().hex[:12]}"
@@ -161,6 +162,8 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, scratch_dir: str)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(parts)
     )
