@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import ratio_or_zero, to_double
-from playpulse.operators.marts import DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL
+from playpulse.operators.marts import DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL, level_funnel_daily
+from playpulse.operators.users import LEVEL_COMPLETE, LEVEL_START
 
 TREND_ZERO_FILLED = ("iap_revenue_usd", "ad_revenue_usd", "total_revenue_usd", "arpdau", "arppu")
 HEADLINE_METRICS = ("dau", "sessions", "total_revenue_usd", "arpdau", "new_users")
@@ -101,17 +102,18 @@ def level_rollup(funnel: DataFrame) -> DataFrame:
     ).orderBy(F.col("level").asc_nulls_last())
 
 
-def level_funnel_for_date(funnel: DataFrame, day: str | None = None) -> DataFrame:
-    """One day's funnel ordered by level; by default the newest dated day."""
+def level_funnel_for_date(ev: DataFrame, day: str | None = None) -> DataFrame:
+    """One day's funnel ordered by level; by default the newest day with level events.
+
+    Only that day's events are aggregated.
+    """
+    levels = ev.where(F.col("event_name").isin(LEVEL_START, LEVEL_COMPLETE) & F.col("level").isNotNull())
     if day is None:
-        chosen = funnel.agg(F.max("event_date").alias("_day"))
+        newest = levels.agg(F.max("event_date").alias("event_date"))
+        levels = levels.join(F.broadcast(newest), "event_date", "left_semi")
     else:
-        chosen = funnel.sparkSession.range(1).select(F.to_date(F.lit(day)).alias("_day"))
-    return (
-        funnel.join(F.broadcast(chosen), F.col("event_date") == F.col("_day"))
-        .drop("_day")
-        .orderBy(F.col("level").asc_nulls_last())
-    )
+        levels = levels.where(F.col("event_date") == F.to_date(F.lit(day)))
+    return level_funnel_daily(levels).orderBy(F.col("level").asc_nulls_last())
 
 
 def level_funnel_dates(funnel: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def level_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def level_funnel_for_date(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.level_funnel_for_date(level_funnel_daily(spark, folder))
+    return kpis.level_funnel_for_date(staged(spark, folder))
 
 
 def level_funnel_dates(spark: SparkSession, folder: str) -> DataFrame:
