@@ -41,13 +41,15 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_state(spark: SparkSession, path: str, cursors: dict[str, int]) -> None:
-    """Write the whole cursor table (one row per asset) as a new version.
-
-    The rows are built on the driver from a handful of values, so the write
-    never reads the path it overwrites.
-    """
+    """Replace the whole cursor table, one row and one stored partition per asset."""
     rows = [(k, int(v)) for k, v in sorted(cursors.items())]
-    spark.createDataFrame(rows, LOAD_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, LOAD_STATE_SCHEMA).coalesce(1).write.mode("overwrite").partitionBy("asset_key").parquet(path)
+
+
+def save_cursor(spark: SparkSession, path: str, asset_key: str, value: int) -> None:
+    """Store one asset's cursor and leave the others alone, so that loads of different assets can run at once."""
+    row = spark.createDataFrame([(asset_key, int(value))], LOAD_STATE_SCHEMA).coalesce(1)
+    row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("asset_key").parquet(path)
 
 
 def state_as_dict(state: DataFrame) -> dict[str, int]:
@@ -62,14 +64,10 @@ def advance_watermark(spark: SparkSession, path: str, asset_key: str, batch_max:
     """
     current = state_as_dict(read_state(spark, path))
     old = current.get(asset_key, 0)
-    if batch_max is None or batch_max <= old:
-        if asset_key not in current:
-            current[asset_key] = old
-            write_state(spark, path, current)
-        return old
-    current[asset_key] = int(batch_max)
-    write_state(spark, path, current)
-    return int(batch_max)
+    new = old if batch_max is None else max(old, int(batch_max))
+    if new > old or asset_key not in current:
+        save_cursor(spark, path, asset_key, new)
+    return new
 
 
 # Arrival cursors: how far into the append-only landing table a loader has

@@ -38,7 +38,7 @@ from playpulse.sources.schemas import (
     STAGING_ASSET,
     STAGING_SCHEMA,
 )
-from playpulse.sources.tables import conform, path_exists, read_or_empty, spread
+from playpulse.sources.tables import conform, read_or_empty, spread
 
 RAW_PARTITION = "updated_day"
 # Marts that a stream refreshes date by date; batch runs keep them in the same layout.
@@ -78,12 +78,18 @@ class Layout:
 # Reading stored tables
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, RAW_SCHEMA)
+def read_raw(spark: SparkSession, path: str, above_ms: int | None = None) -> DataFrame:
+    """The raw table, or only its rows with ``updated_at`` above a bound, which skips older partitions."""
+    raw = sinks.read_upserted(spark, path, RAW_SCHEMA, RAW_PARTITION)
+    if above_ms is not None:
+        # A table that is not partitioned by day has no day to go by.
+        day = F.col(RAW_PARTITION)
+        raw = cursors.incremental_slice(raw.where(day.isNull() | (day >= epoch_ms_to_date(F.lit(above_ms)))), above_ms)
+    return raw.drop(RAW_PARTITION)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, STAGING_SCHEMA)
+    return sinks.read_upserted(spark, path, STAGING_SCHEMA, STAGING_PARTITION)
 
 
 def with_raw_partition(raw: DataFrame) -> DataFrame:
@@ -106,31 +112,35 @@ def seed_staging(spark: SparkSession, staging: DataFrame, path: str) -> None:
 # Upserts
 
 
-def upsert_raw(spark: SparkSession, batch: DataFrame, path: str) -> list:
+def upsert_raw(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> list:
     """Merge parsed events into the raw table by event_id.
 
     Greatest updated_at wins; on equal updated_at a batch row beats a stored
-    row, and among batch rows the greatest arrival_seq wins.
+    row, and among batch rows the greatest arrival_seq wins.  ``base`` is an
+    existing raw table to start from where none is stored at ``path``.
     """
     if "arrival_seq" not in batch.columns:
         batch = batch.withColumn("arrival_seq", F.lit(None).cast("long"))
     newest = messages.newest_versions(batch.where(F.col("event_id").isNotNull()))
     order = [F.col("updated_at").desc_nulls_last(), F.col("_from_batch").desc()]
-    return sinks.upsert_partitions(
-        spark, with_raw_partition(newest.select(*EVENT_FIELDS)), path, RAW_SCHEMA, "event_id", order, RAW_PARTITION
-    )
+    base = None if base is None else with_raw_partition(conform(base, RAW_SCHEMA))
+    rows = with_raw_partition(newest.select(*EVENT_FIELDS))
+    return sinks.upsert_partitions(spark, rows, path, RAW_SCHEMA, "event_id", order, RAW_PARTITION, base=base)
 
 
-def upsert_staging(spark: SparkSession, cleaned: DataFrame, path: str, deletes: DataFrame | None = None) -> list:
+def upsert_staging(
+    spark: SparkSession, cleaned: DataFrame, path: str, deletes: DataFrame | None = None, base: DataFrame | None = None
+) -> list:
     """Merge cleaned events into staging by event_id; greater updated_at wins, batch wins ties.
 
     ``deletes`` lists event_ids to remove, for events whose newest version no
-    longer passes validation.
+    longer passes validation; ``base`` is an existing staging table to start from
+    where none is stored at ``path``.
     """
     order = [F.col("updated_at").desc_nulls_last(), F.col("_from_batch").desc()]
-    return sinks.upsert_partitions(
-        spark, conform(cleaned, STAGING_SCHEMA), path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, deletes
-    )
+    base = None if base is None else conform(base, STAGING_SCHEMA)
+    rows = conform(cleaned, STAGING_SCHEMA)
+    return sinks.upsert_partitions(spark, rows, path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, deletes, base)
 
 
 def _batch_max_ms(df: DataFrame, ms: F.Column) -> int | None:
@@ -146,6 +156,7 @@ def load_raw(
     landing_path: str,
     layout: Layout,
     lookback_ms: int = DEFAULT_LOOKBACK_MS,
+    base: DataFrame | None = None,
 ) -> dict:
     """One incremental landing -> raw run.
 
@@ -157,27 +168,25 @@ def load_raw(
     Messages read by earlier runs are skipped: they were merged then, or lie at or
     below the lowest bound applied so far.  A run with a lower bound than that (a
     longer lookback, or a cursor that was reset) reads the whole landing table.
+    The first run into a new layout starts from the raw table ``base``, if given.
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), RAW_ASSET, lookback_ms)
     arrivals = cursors.read_arrivals(spark, layout.arrivals)
     landing = read_or_empty(spark, landing_path, LANDING_SCHEMA)
     reread = bound < arrivals.lowest_bound
-    scanned = spread(landing if reread else cursors.after_arrivals(landing, arrivals.last))
-    # One parse of the new messages, materialised once for the quarantine,
-    # the merge and both cursors (payload text kept only for bad messages).
+    scanned = landing if reread else cursors.after_arrivals(landing, arrivals.last)
+    # One parse of the new messages; what the quarantine and the merge need is
+    # materialised once (payload text kept only for bad messages).
     bad = F.col("reason").isNotNull()
-    kept = (
-        messages.parse_with_reason(scanned)
-        .withColumn("payload", F.when(bad, F.col("payload")))
-        .checkpoint(eager=True)
-    )
+    loaded = F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound))
+    parsed = messages.parse_with_reason(spread(scanned)).withColumn("payload", F.when(bad, F.col("payload")))
+    kept = parsed.where(bad | loaded).checkpoint(eager=True)
     store_quarantine(cursors.after_arrivals(kept.where(bad), arrivals.last), layout.quarantine, f"load-{arrivals.runs}")
-    batch = kept.where(~bad & F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound)))
-    batch = batch.select("arrival_seq", *EVENT_FIELDS)
-    touched = upsert_raw(spark, batch, layout.raw)
+    batch = kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)
+    touched = upsert_raw(spark, batch, layout.raw, base)
     new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, _batch_max_ms(batch, F.col("updated_at")))
     lowest = min(bound, arrivals.lowest_bound) if arrivals.last else bound
-    last = cursors.merged_arrivals(arrivals.last, kept)
+    last = cursors.merged_arrivals(arrivals.last, scanned)
     cursors.write_arrivals(spark, layout.arrivals, cursors.Arrivals(last, arrivals.runs + 1, lowest))
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor}
 
@@ -202,21 +211,18 @@ def load_staging(
     spark: SparkSession,
     layout: Layout,
     lookback_ms: int = DEFAULT_LOOKBACK_MS,
+    base: DataFrame | None = None,
 ) -> dict:
     """One incremental raw -> staging run, followed by the staging checks.
 
     Raw rows with ``updated_at`` above max(0, cursor - lookback) are cleaned
     (newest version per event first, invalid rows dropped after) and upserted
     into staging; the cursor then moves to the greatest surviving updated_at.
+    The first run into a new layout starts from the staging table ``base``, if given.
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), STAGING_ASSET, lookback_ms)
-    raw = read_raw(spark, layout.raw)
-    if path_exists(spark, layout.raw):
-        # updated_at > bound implies updated_day >= day(bound): prunes partitions.
-        raw = spark.read.parquet(layout.raw).where(F.col(RAW_PARTITION) >= epoch_ms_to_date(F.lit(bound)))
-        raw = conform(raw, RAW_SCHEMA)
-    cleaned = cleaning.stage_events(cursors.incremental_slice(raw, bound)).checkpoint(eager=True)
-    touched = upsert_staging(spark, cleaned, layout.staging)
+    cleaned = cleaning.stage_events(read_raw(spark, layout.raw, above_ms=bound)).checkpoint(eager=True)
+    touched = upsert_staging(spark, cleaned, layout.staging, base=base)
     new_cursor = cursors.advance_watermark(
         spark, layout.state, STAGING_ASSET, _batch_max_ms(cleaned, ts_to_epoch_ms("updated_at"))
     )
@@ -238,14 +244,21 @@ def refresh_marts(spark: SparkSession, staging: DataFrame, marts_root: str) -> d
     return out
 
 
-def scheduled_cycle(spark: SparkSession, landing_path: str, layout: Layout, lookback_ms: int = DEFAULT_LOOKBACK_MS) -> dict:
+def scheduled_cycle(
+    spark: SparkSession,
+    landing_path: str,
+    layout: Layout,
+    lookback_ms: int = DEFAULT_LOOKBACK_MS,
+    raw_base: DataFrame | None = None,
+    staging_base: DataFrame | None = None,
+) -> dict:
     """One scheduled cycle: raw load, staging load with checks, marts rebuilt.
 
     Each step writes its table before its cursor, so a failure leaves earlier
     tables and cursors consistent and a rerun picks up where it stopped.
     """
-    raw_run = load_raw(spark, landing_path, layout, lookback_ms)
-    staging_run = load_staging(spark, layout, lookback_ms)
+    raw_run = load_raw(spark, landing_path, layout, lookback_ms, raw_base)
+    staging_run = load_staging(spark, layout, lookback_ms, staging_base)
     mart_paths = refresh_marts(spark, read_staging(spark, layout.staging), layout.marts)
     return {"raw": raw_run, "staging": staging_run, "marts": mart_paths}
 
@@ -267,12 +280,10 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     rebuilt = messages.newest_versions(valid).select(*EVENT_FIELDS)
     sinks.replace_table(with_raw_partition(rebuilt), layout.raw, [RAW_PARTITION])
     top = _batch_max_ms(read_raw(spark, layout.raw), F.col("updated_at"))
-    state = cursors.state_as_dict(cursors.read_state(spark, layout.state))
-    state[RAW_ASSET] = top if top is not None else 0
-    cursors.write_state(spark, layout.state, state)
+    cursors.save_cursor(spark, layout.state, RAW_ASSET, top or 0)
     last = cursors.merged_arrivals({}, kept)
     cursors.write_arrivals(spark, layout.arrivals, cursors.Arrivals(last, arrivals.runs + 1, 0))
-    return {"cursor": state[RAW_ASSET]}
+    return {"cursor": top or 0}
 
 
 # Expected-result SQL for DuckDB, over the tables registered as views under their names,

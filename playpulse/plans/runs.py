@@ -1,62 +1,69 @@
 """Writing jobs over a folder of tables, one per operation.
 
-Each job takes ``(spark, folder)``.  It copies the folder's raw, staging and
-cursor tables into a fresh run folder under the cluster's shared folder
-(``spark.checkpoint.dir``), performs the operation there - the input folder is
-never written - and returns the resulting table read back from storage.
+Each job takes ``(spark, folder)``.  The folder's tables are read in place and
+never written: the job writes its results to a fresh run folder under the
+cluster's shared folder (``spark.checkpoint.dir``) and returns the resulting
+table read back from storage.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.operators import health, marts
 from playpulse.plans import cursors, loads
-from playpulse.sources import sinks, tables
+from playpulse.sources import sinks, tables, topic
 from playpulse.sources.schemas import DEFAULT_LOOKBACK_MS
 from playpulse.sources.workspace import new_run_dir
 
 
-def _prepared(spark: SparkSession, folder: str, name: str, with_raw=True, with_staging=False) -> loads.Layout:
+def _new_layout(spark: SparkSession, folder: str, name: str) -> loads.Layout:
+    """A fresh layout that starts from the folder's load cursors."""
     layout = loads.Layout.under(new_run_dir(spark, name))
-    if with_raw:
-        loads.seed_raw(spark, tables.raw_events(spark, folder), layout.raw)
-    if with_staging:
-        loads.seed_staging(spark, tables.staged_events(spark, folder), layout.staging)
-    state = cursors.state_as_dict(tables.load_state(spark, folder))
-    cursors.write_state(spark, layout.state, state)
+    cursors.write_state(spark, layout.state, cursors.state_as_dict(tables.load_state(spark, folder)))
     return layout
 
 
 def load_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental landing -> raw run; returns the raw table afterwards."""
-    layout = _prepared(spark, folder, "load_raw_events")
-    loads.load_raw(spark, tables.table_path(folder, tables.LANDING), layout, DEFAULT_LOOKBACK_MS)
+    layout = _new_layout(spark, folder, "load_raw_events")
+    landing = tables.table_path(folder, tables.LANDING)
+    loads.load_raw(spark, landing, layout, DEFAULT_LOOKBACK_MS, tables.raw_events(spark, folder))
     return loads.read_raw(spark, layout.raw)
 
 
 def load_staging_events(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental raw -> staging run with checks; returns staging afterwards."""
-    layout = _prepared(spark, folder, "load_staging_events", with_staging=True)
-    loads.load_staging(spark, layout, DEFAULT_LOOKBACK_MS)
+    layout = replace(_new_layout(spark, folder, "load_staging_events"), raw=tables.table_path(folder, tables.RAW))
+    loads.load_staging(spark, layout, DEFAULT_LOOKBACK_MS, tables.staged_events(spark, folder))
     return loads.read_staging(spark, layout.staging)
 
 
 def scheduled_load_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Raw load, staging load with checks and mart rebuild; returns staging afterwards."""
-    layout = _prepared(spark, folder, "scheduled_load_cycle", with_staging=True)
-    loads.scheduled_cycle(spark, tables.table_path(folder, tables.LANDING), layout, DEFAULT_LOOKBACK_MS)
+    layout = _new_layout(spark, folder, "scheduled_load_cycle")
+    stored = tables.raw_events(spark, folder), tables.staged_events(spark, folder)
+    loads.scheduled_cycle(spark, tables.table_path(folder, tables.LANDING), layout, DEFAULT_LOOKBACK_MS, *stored)
     return loads.read_staging(spark, layout.staging)
 
 
 def backfill_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rebuilt from every landing message, cursor reset; returns raw afterwards."""
-    layout = _prepared(spark, folder, "backfill_raw_events", with_raw=False)
+    layout = _new_layout(spark, folder, "backfill_raw_events")
     loads.backfill_raw(spark, tables.table_path(folder, tables.LANDING), layout)
     return loads.read_raw(spark, layout.raw)
 
 
+def publish_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every raw event to a topic kept as files; returns its messages."""
+    messages = f"{new_run_dir(spark, 'publish_events')}/topic"
+    topic.publish_events(tables.raw_events(spark, folder), lambda encoded: encoded.write.parquet(messages))
+    return spark.read.parquet(messages)
+
+
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the three marts from staging; returns (mart, rows) read back from storage."""
     layout = loads.Layout.under(new_run_dir(spark, "refresh_marts"))

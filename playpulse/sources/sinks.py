@@ -3,10 +3,13 @@
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions a batch
 touches: the partitions its rows go to, plus the partitions where older
 versions of its keys live (a correction can move an event to another date).
-The new content of those partitions is swapped in with Spark's dynamic
-partition overwrite, which stages the output and replaces partitions only at
-job commit.  Untouched partitions are never read or written, so the cost
-follows the batch, not the table.
+Finding those reads the key and partition columns of the stored table; all
+other columns are read for touched partitions only.
+
+The new partitions are first saved whole in a folder beside the table, then
+noted there, and only then swapped in.  If a job is lost in between, readers
+take the noted partitions from the saved copy, and the next upsert finishes the
+swap, so no stored row is lost.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playpulse.sources.tables import path_exists
+from playpulse.sources.tables import path_exists, read_or_empty
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -60,6 +63,54 @@ def partition_filter(col: str, values: list) -> Column:
     return cond
 
 
+def _saved(path: str) -> str:
+    return f"{path.rstrip('/')}_saved"
+
+
+def _all_fields(schema: T.StructType, partition_col: str) -> T.StructType:
+    """The table's fields with its partition column, a date."""
+    return schema if partition_col in schema.names else T.StructType([*schema.fields, T.StructField(partition_col, T.DateType())])
+
+
+def _note_partitions(spark: SparkSession, path: str, values: list) -> None:
+    """Say which saved partitions are still to be swapped in."""
+    rows = spark.createDataFrame([(v,) for v in values], "partition date")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{_saved(path)}/partitions")
+
+
+def _noted_partitions(spark: SparkSession, path: str) -> list:
+    noted = read_or_empty(spark, f"{_saved(path)}/partitions", T.StructType([T.StructField("partition", T.DateType())]))
+    return [r["partition"] for r in noted.collect()]
+
+
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """A table kept by :func:`upsert_partitions`, with its partition column; empty if absent."""
+    fields = _all_fields(schema, partition_col)
+    stored = read_or_empty(spark, path, fields)
+    noted = _noted_partitions(spark, path)
+    if not noted:
+        return stored
+    others = stored.where(~F.coalesce(partition_filter(partition_col, noted), F.lit(False)))
+    return others.unionByName(read_or_empty(spark, f"{_saved(path)}/rows", fields))
+
+
+def swap_in_saved(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
+    """Replace the noted partitions by their saved copies.  Repeating it changes nothing."""
+    noted = _noted_partitions(spark, path)
+    if not noted:
+        return
+    rows = read_or_empty(spark, f"{_saved(path)}/rows", _all_fields(schema, partition_col))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    # Dynamic overwrite leaves a partition as it is when no row goes there.
+    filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
+    for value in noted:
+        if value not in filled:
+            part = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
+    _note_partitions(spark, path, [])
+
+
 def upsert_partitions(
     spark: SparkSession,
     batch: DataFrame,
@@ -69,6 +120,7 @@ def upsert_partitions(
     order: Sequence[Column],
     partition_col: str,
     deletes: DataFrame | None = None,
+    base: DataFrame | None = None,
 ) -> list:
     """Merge ``batch`` into the table at ``path``: one row per ``key``, best by ``order``.
 
@@ -76,71 +128,36 @@ def upsert_partitions(
     ``partition_col``; ``order`` ranks candidate rows (first is kept) and may
     use the column ``_from_batch`` (1 for batch rows, 0 for stored rows) to
     let the batch win ties.  Keys listed in ``deletes`` (a one-column frame)
-    are removed from the table.  Returns the partition values rewritten.
+    are removed from the table.  Where nothing is stored yet, the table starts
+    from the rows of ``base``.  Returns the partition values that were touched.
+
+    The batch is read more than once, so callers pass a materialised one.
     """
-    names = [f.name for f in schema.fields]
-    cols = names if partition_col in names else names + [partition_col]
-    table_exists = path_exists(spark, path)
-    if not table_exists:
-        # Nothing stored yet, so nothing to replace or delete: the batch is the table.
-        first = batch.select(*cols)
-        touched = [r[0] for r in first.select(partition_col).distinct().collect()]
-        if touched:
-            balanced(first, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    batch = batch.select(*_all_fields(schema, partition_col).names)
+
+    def merged_with(current: DataFrame) -> DataFrame:
+        candidates = current.select(*batch.columns).withColumn("_from_batch", F.lit(0)).unionByName(batch.withColumn("_from_batch", F.lit(1)))
+        ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+        merged = ranked.where(F.col("_rank") == 1).drop("_rank", "_from_batch")
+        return merged if deletes is None else merged.join(deletes.select(key).distinct(), key, "left_anti").select(*batch.columns)
+
+    if not path_exists(spark, path):
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if touched or base is not None:
+            replace_table(batch if base is None else merged_with(base), path, [partition_col])
         return touched
-    # The batch feeds both the partition lookup and the merge; callers pass
-    # a materialised (checkpointed or persisted) batch.
-    batch = batch.select(*cols)
-    batch_keys = batch.select(key)
-    if deletes is not None:
-        batch_keys = batch_keys.unionByName(deletes.select(key))
-    batch_keys = batch_keys.distinct()
-
-    new_parts = batch.select(partition_col, F.lit(True).alias("gets_rows"))
-    stored = spark.read.parquet(path).select(*cols)
-    old_parts = (
-        stored.select(key, partition_col).join(batch_keys, key, "left_semi").select(partition_col, F.lit(False).alias("gets_rows"))
-    )
-    touched_df = new_parts.unionByName(old_parts).groupBy(partition_col).agg(F.max("gets_rows").alias("gets_rows"))
+
+    swap_in_saved(spark, path, schema, partition_col)
+    stored = read_or_empty(spark, path, _all_fields(schema, partition_col))
+    keys = batch.select(key) if deletes is None else batch.select(key).unionByName(deletes.select(key))
+    old = stored.select(key, partition_col).join(keys.distinct(), key, "left_semi").select(partition_col)
     # One row per touched partition (a calendar day): small enough for the driver.
-    parts = touched_df.collect()
-    touched = [r[0] for r in parts]
-    if not touched:
-        return []
-
-    current = stored.where(partition_filter(partition_col, touched)).withColumn("_from_batch", F.lit(0))
-    candidates = current.unionByName(batch.withColumn("_from_batch", F.lit(1)))
-    w = Window.partitionBy(key).orderBy(*order)
-    merged = (
-        candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_from_batch")
-    )
-    if deletes is not None:
-        merged = merged.join(deletes.select(key).distinct(), key, "left_anti")
-
-    # Only a partition that receives no batch row can end up empty (all its
-    # rows moved away or deleted); dynamic overwrite would leave such a
-    # partition untouched, so find them now, before anything is replaced.
-    maybe_empty = [r[0] for r in parts if not r[1]]
-    emptied = []
-    if maybe_empty:
-        kept = {r[0] for r in merged.where(partition_filter(partition_col, maybe_empty)).select(partition_col).distinct().collect()}
-        emptied = [v for v in maybe_empty if v not in kept]
-
-    # Dynamic overwrite writes into a staging folder and swaps the touched
-    # partitions in at job commit, after every task (and any retry) has read
-    # its input, so the merge may read the partitions it replaces.
-    (
-        balanced(merged, [partition_col])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    if emptied:
-        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
-        for v in emptied:
-            part = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
+    touched = [r[0] for r in batch.select(partition_col).union(old).distinct().collect()]
+    if touched:
+        merged = merged_with(stored.where(partition_filter(partition_col, touched)))
+        replace_table(merged, f"{_saved(path)}/rows", [partition_col])
+        _note_partitions(spark, path, touched)
+        swap_in_saved(spark, path, schema, partition_col)
     return touched
 
 

@@ -6,6 +6,8 @@ fields, NULLs written out as JSON null so that consumers see every key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def encode_events(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("user_id").cast("string").alias("key"), value.alias("value"))
 
 
+def publish_events(raw: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Encode typed raw events and hand the messages to ``write``, for example :func:`write_topic` with its topic bound."""
+    write(encode_events(raw))
+
+
 def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish (key, value) messages to a Kafka topic.
 
@@ -35,7 +42,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -
     """The topic as a stream in the landing layout (needs spark-sql-kafka).
 
     ``offset`` is unique only within a partition, so the arrival sequence
-    combines partition and offset.
+    combines partition (below 2**20) and offset.
     """
     src = (
         spark.readStream.format("kafka")
@@ -45,7 +52,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -
         .load()
     )
     return src.select(
-        (F.col("offset") * F.lit(4096) + F.col("partition")).alias("arrival_seq"),
+        (F.col("offset") * F.lit(1 << 20) + F.col("partition")).alias("arrival_seq"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),

@@ -1,7 +1,6 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Comparison of a Spark result with a DuckDB result: types and decimals exactly, doubles closely."""
 
 import datetime as dt
-import decimal
 import math
 
 import pandas as pd
@@ -14,8 +13,6 @@ def _norm(v):
         return None
     if v is pd.NaT:
         return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -41,24 +38,19 @@ def rows_of_duck(con, sql):
 
 
 def _close(a, b):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-        except (TypeError, ValueError):
-            return False
+    if type(a) is not type(b):
+        return False
+    if isinstance(a, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 
-def assert_same(spark_df, con, sql, ordered=False):
+def assert_same(spark_df, con, sql):
     got = rows_of_spark(spark_df)
     want, want_cols = rows_of_duck(con, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in want_cols], (spark_df.columns, want_cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if not ordered:
-        got = sorted(got, key=_key)
-        want = sorted(want, key=_key)
+    got, want = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got, want):
         assert len(g) == len(w)
         assert all(_close(a, b) for a, b in zip(g, w)), f"\nspark : {g}\nduckdb: {w}"

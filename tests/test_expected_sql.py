@@ -57,3 +57,26 @@ def test_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     path = table_folder(folder)
     assert_same(job(spark, path), duck_for(path), sql)
+
+
+# Column that each of these reports is sorted by, and whether the greatest value comes first.
+SORTED = {
+    "kpi_trend": ("event_date", False),
+    "cumulative_revenue": ("event_date", False),
+    "level_rollup": ("level", False),
+    "level_funnel_for_date": ("level", False),
+    "cohort_sizes": ("cohort_date", False),
+    "retention_matrix": ("cohort_date", False),
+    "churn_segment_ranking": ("churn_pct", False),
+    "churn_by_segment": ("churn_pct", True),
+    "event_distribution": ("cnt", True),
+    "revenue_by_country": ("revenue", True),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SORTED))
+def test_rows_come_in_the_stated_order(spark, name):
+    column, descending = SORTED[name]
+    values = [r[column] for r in getattr(reports, name)(spark, table_folder("sf0.001")).collect()]
+    present = [v for v in values if v is not None]
+    assert present and present == sorted(present, reverse=descending)

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from playpulse.operators import messages
 from playpulse.plans import cursors, loads, reports, runs
-from playpulse.sources import tables
+from playpulse.sources import sinks, tables
 from playpulse.sources.schemas import LANDING_SCHEMA, RAW_ASSET, RAW_SCHEMA, STAGING_ASSET
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import duck_for, table_folder
@@ -212,3 +214,56 @@ def test_staging_batch_of_invalid_rows_is_a_no_op(spark, scratch):
     assert out["cursor"] == 5 and out["partitions"] == 0
     assert loads.read_staging(spark, layout.staging).count() == 0
     assert all(c["passed"] for c in out["checks"])
+
+
+@pytest.mark.parametrize("stop", ("before the swap", "within the swap"))
+def test_upsert_stopped_half_way_loses_no_row(spark, scratch, monkeypatch, stop):
+    folder = table_folder("sf0.001")
+    layout = _layout(spark, scratch, folder, staging=True)
+    staged = loads.read_staging(spark, layout.staging)
+    wanted = sorted(map(str, staged.collect()))
+    day = staged.agg(F.max("event_date")).first()[0]
+    batch = staged.where(F.col("event_date") == day).checkpoint()
+
+    def dies(*args, **kwargs):
+        if stop == "within the swap":
+            # The old partition is gone and the new one is not there yet.
+            shutil.rmtree(f"{layout.staging}/event_date={day}")
+        raise RuntimeError("driver lost")
+
+    swap = sinks.swap_in_saved
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "swap_in_saved", lambda *a: dies() if sinks._noted_partitions(*a[:2]) else swap(*a))
+        with pytest.raises(RuntimeError):
+            loads.upsert_staging(spark, batch, layout.staging)
+    assert sorted(map(str, loads.read_staging(spark, layout.staging).collect())) == wanted
+    loads.upsert_staging(spark, batch.limit(1), layout.staging)
+    assert sorted(map(str, loads.read_staging(spark, layout.staging).collect())) == wanted
+
+
+def test_assets_advance_their_cursors_independently(spark, scratch, monkeypatch):
+    """A load that read the cursors before another one saved its own does not undo it."""
+    path = os.path.join(scratch, "state")
+    cursors.write_state(spark, path, {RAW_ASSET: 5, STAGING_ASSET: 5})
+    save = cursors.save_cursor
+
+    def after_the_other_load(*args):
+        save(spark, path, STAGING_ASSET, 70)
+        save(*args)
+
+    with monkeypatch.context() as m:
+        m.setattr(cursors, "save_cursor", after_the_other_load)
+        cursors.advance_watermark(spark, path, RAW_ASSET, 60)
+    assert cursors.state_as_dict(cursors.read_state(spark, path)) == {RAW_ASSET: 60, STAGING_ASSET: 70}
+
+
+def test_published_events_parse_back_to_the_same_rows(spark):
+    folder = table_folder("odd")
+    sent = runs.publish_events(spark, folder)
+    assert sent.columns == ["key", "value"]
+    landed = sent.select(
+        F.monotonically_increasing_id().alias("arrival_seq"), F.lit(0).alias("topic_partition"), F.col("key").alias("msg_key"),
+        F.col("value").alias("payload"), F.current_timestamp().alias("published_at"),
+    )
+    parsed = messages.parse_with_reason(landed).select(*[f.name for f in RAW_SCHEMA.fields])
+    assert sorted(map(str, parsed.collect())) == sorted(map(str, tables.raw_events(spark, folder).collect()))
