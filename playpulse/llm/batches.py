@@ -1,14 +1,22 @@
-"""How many texts Spark hands to a Python process at once."""
+"""How much text Spark hands to a Python process at once."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
-_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
+def small_batches(spark: SparkSession, rows: int = 500, size: int = 4 << 20) -> None:
+    """Lower the session's batches to ``rows`` and about ``size`` bytes.
 
-def small_batches(spark: SparkSession, rows: int = 500) -> None:
-    """Lower the session's batch size to ``rows``: Spark's default of 10,000 suits numbers, not whole texts."""
-    current = int(spark.conf.get(_SETTING))
-    if current <= 0 or current > rows:
-        spark.conf.set(_SETTING, str(rows))
+    Spark's default of 10,000 rows suits numbers, not whole texts, of which a
+    few can be very long.
+    """
+    for setting, wanted in ((_ROWS, rows), (_BYTES, size)):
+        current = int(re.match(r"-?\d+", spark.conf.get(setting))[0])
+        if current <= 0 or current > wanted:
+            spark.conf.set(setting, str(wanted))

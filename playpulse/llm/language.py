@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.batches import small_batches
 from playpulse.llm.words import sorted_counts
 
 DIMENSIONS = 1024
@@ -26,6 +27,8 @@ _LETTER_VECTORS = 4093
 _CODE_POINTS = 0x110000
 _TEXTS_AT_ONCE = 64
 _LETTERS_AT_ONCE = 1 << 20
+#: Trigrams whose vectors are in memory at once, 4 KB each.
+_GRAMS_AT_ONCE = 4096
 
 
 @lru_cache(maxsize=1)
@@ -60,16 +63,25 @@ def trigram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def text_vectors(texts: list[str | None]) -> np.ndarray:
     """Sum of the trigram vectors of each text, one row each; all zeros without letters."""
     counted = [trigram_counts(t) for t in texts]
-    grams = sorted_counts(np.concatenate([g for g, _ in counted]))[0]
-    where = np.searchsorted(grams, np.concatenate([g for g, _ in counted]))
-    counts = np.zeros((len(texts), len(grams)), np.float32)
-    counts[np.repeat(np.arange(len(texts)), [len(g) for g, _ in counted]), where] = np.concatenate([n for _, n in counted])
+    owner = np.repeat(np.arange(len(texts)), [len(g) for g, _ in counted])
+    found = np.concatenate([g for g, _ in counted])
+    order = np.argsort(found, kind="stable")
+    owner, count = owner[order], np.concatenate([n for _, n in counted])[order]
+    grams = sorted_counts(found)[0]
+    where = np.searchsorted(grams, found[order])
     places = [(grams >> np.uint64(shift)) & np.uint64(0x1FFFFF) for shift in (42, 21, 0)]
     rows = [np.where(p > 0, p % np.uint64(_LETTER_VECTORS) + np.uint64(1), 0).astype(np.int64) for p in places]
-    bound = _vectors()[0][rows[0]]
-    for vectors, row in zip(_vectors()[1:], rows[1:], strict=True):
-        bound *= vectors[row]
-    return counts @ bound.astype(np.float32)
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(grams), _GRAMS_AT_ONCE):
+        part = slice(start, start + _GRAMS_AT_ONCE)
+        first, last = np.searchsorted(where, [part.start, part.stop])
+        bound = _vectors()[0][rows[0][part]]
+        for vectors, row in zip(_vectors()[1:], rows[1:], strict=True):
+            bound *= vectors[row[part]]
+        counts = np.zeros((len(texts), len(bound)), np.float32)
+        counts[owner[first:last], where[first:last] - start] = count[first:last]
+        total += counts @ bound.astype(np.float32)
+    return total
 
 
 @dataclass(frozen=True)
@@ -102,6 +114,7 @@ def learn_profiles(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     theirs.  Rows without a text or language are left out.  If no row is left,
     no language is known.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     # One row for each language, as in the profiles themselves; a shuffle by language would gather most texts in one task.
     totals = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("total")))

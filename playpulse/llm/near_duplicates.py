@@ -42,6 +42,8 @@ BLOCK = 512
 #: Base of the register scale: the smaller, the closer equal registers follow the similarity.
 BASE = 1.05
 RATE = 20.0
+#: Text that is sketched at once; the working arrays take about 20 times as much.
+_BATCH_BYTES = 1 << 20
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -91,7 +93,7 @@ def _sketched(docs: DataFrame, size: int, with_sets: bool = False) -> DataFrame:
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             done = 0
-            for texts in text_batches(frame["text"]):
+            for texts in text_batches(frame["text"], _BATCH_BYTES):
                 sets = shingle_sets(texts, size)
                 out = {
                     "id": frame["id"].iloc[done : done + len(sets)].to_numpy(),
@@ -125,7 +127,6 @@ def joining_links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """
     ids = frame["id"].tolist()
     shingles = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
-    sets: dict[int, frozenset] = {}
     size = np.array([len(s) for s in shingles], float)
     registers = np.stack([np.frombuffer(r, np.int16) for r in frame["registers"]])
     block = frame["block"].to_numpy()
@@ -150,17 +151,17 @@ def joining_links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
             parent[i] = i = parent[parent[i]]
         return i
 
-    def whole(i: int) -> frozenset:
-        if i not in sets:
-            sets[i] = frozenset(shingles[i].tolist())
-        return sets[i]
+    def shared(a: np.ndarray, b: np.ndarray) -> int:
+        """Size of the intersection of two sorted sets."""
+        few, many = sorted((a, b), key=len)
+        return int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
 
     links = []
     for _, i, j in sorted(found, reverse=True):
         a, b = root(i), root(j)
         if a != b:
-            shared = len(whole(i) & whole(j))
-            if 100 * shared >= percent * (size[i] + size[j] - shared):
+            both = shared(shingles[i], shingles[j])
+            if 100 * both >= percent * (size[i] + size[j] - both):
                 parent[a] = b
                 links.append((ids[i], ids[j]))
     return links
@@ -193,7 +194,7 @@ def near_duplicates(
     smallest key reachable over links, and whether the document is that one.
     """
     spark = docs.sparkSession
-    small_batches(spark, 2000)
+    small_batches(spark)
     folder = new_run_dir(spark, "near-duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
