@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the near-duplicates' smallest ``doc_id`` and one row for each id; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs)
+    groups = near_duplicates.near_duplicates(docs, percent=80)
     dropped = groups.where(~F.col("kept")).select("doc_id")
     kept = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))

@@ -25,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -34,9 +34,9 @@ from playpulse.llm.components import connected
 from playpulse.llm.words import mix, shingle_sets, text_batches
 from playpulse.sources.workspace import new_run_dir
 
-#: 42 bands of 6: a pair of similarity 0.85 shares none with a chance of 2 in a billion.
 REGISTERS = 256
-BAND_ROWS = 6
+#: Greatest chance that a pair of just the wanted similarity shares no band.
+MISSED = 1e-8
 #: Documents of one group that a task compares with as many others.
 BLOCK = 512
 #: Base of the register scale: the smaller, the closer equal registers follow the similarity.
@@ -107,15 +107,24 @@ def _sketched(docs: DataFrame, size: int, with_sets: bool = False) -> DataFrame:
     return docs.mapInPandas(describe, "id long, n long, digest binary, registers binary" + ", shingles binary" * with_sets)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _band_keys(registers: pd.Series) -> pd.Series:
-    rows = np.stack([np.frombuffer(r, np.int16) for r in registers]).astype(np.uint64)
-    bands = REGISTERS // BAND_ROWS
-    rows = rows[:, : bands * BAND_ROWS].reshape(len(rows), bands, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
-    for i in range(BAND_ROWS):
-        keys = mix(keys + rows[:, :, i])
-    return pd.Series(list(keys.view(np.int64)))
+def band_rows(percent: int) -> int:
+    """Registers in a band: as many as find all pairs of the wanted similarity, 6 for 85 and 5 for 80."""
+    return next((n for n in range(REGISTERS, 1, -1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED), 1)
+
+
+def _band_keys(registers: str, size: int) -> Column:
+    bands = REGISTERS // size
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def keys_of(registers: pd.Series) -> pd.Series:
+        rows = np.stack([np.frombuffer(r, np.int16) for r in registers]).astype(np.uint64)
+        rows = rows[:, : bands * size].reshape(len(rows), bands, size)
+        keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
+        for i in range(size):
+            keys = mix(keys + rows[:, :, i])
+        return pd.Series(list(keys.view(np.int64)))
+
+    return keys_of(registers)
 
 
 def joining_links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
@@ -167,9 +176,9 @@ def joining_links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _grouped(distinct: DataFrame) -> DataFrame:
+def _grouped(distinct: DataFrame, percent: int) -> DataFrame:
     """``(id, group)`` of all documents that share a band with another one."""
-    bands = distinct.select("id", F.explode(_band_keys("registers")).alias("band"))
+    bands = distinct.select("id", F.explode(_band_keys("registers", band_rows(percent))).alias("band"))
     first = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     pairs = bands.join(first, "band").where("id != first").select("id", "first")
     return connected(pairs).toDF("id", "group")
@@ -205,7 +214,7 @@ def near_duplicates(
     described = stored(_sketched(source, shingle_words), "described")
     distinct = described.where("digest is not null").groupBy("digest")
     distinct = stored(distinct.agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct")
-    groups = stored(_grouped(distinct), "groups")
+    groups = stored(_grouped(distinct, percent), "groups")
 
     similar = source.join(groups.select("id"), "id", "left_semi")
     dealt = _dealt(_sketched(similar, shingle_words, with_sets=True), groups)
