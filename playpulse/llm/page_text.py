@@ -35,6 +35,8 @@ INLINE = frozenset(
 HIDDEN = frozenset("button canvas datalist head iframe math noscript object option script select style svg template textarea title".split())
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: What can stand in a head; anything else ends it, as a page may leave out its closing tag.
+_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _SCOPES = frozenset("article aside body div dl footer form header html main nav ol section table ul".split())
 MAIN_TOKENS = frozenset("article articlebody body-text content entry main post story".split())
 OTHER_TOKENS = frozenset(
@@ -80,6 +82,8 @@ class _Builder(HTMLParser):
             self.open = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open.tag == "head" and tag not in _HEAD:
+            self.open = self.open.parent
         if tag in ("html", "body") and self.open is self.root:
             return
         if tag not in INLINE:
@@ -101,6 +105,8 @@ class _Builder(HTMLParser):
             self._close({tag}, frozenset() if tag in _SCOPES else _SCOPES)
 
     def handle_data(self, data: str) -> None:
+        if self.open.tag == "head" and data.strip():
+            self.open = self.open.parent
         self.open.parts.append(data)
 
 

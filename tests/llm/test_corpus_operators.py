@@ -103,6 +103,15 @@ def test_main_text_of_pages_in_several_layouts(trees):
     assert [page_text.main_text(p, trees) for p in pages] == [text] * 3
 
 
+def test_main_text_of_pages_that_leave_out_the_end_of_the_head(trees):
+    head = "<html><head><meta charset='utf-8'><title>T</title><style>p {}</style>"
+    story = "<article><h1>A title</h1><p>A paragraph with some words, and a few more of them.</p></article>"
+    text = "A title\n\nA paragraph with some words, and a few more of them."
+    for start in (f"{head}</head><body>", f"{head}<body>", f"{head}\n<body class='x'>", head):
+        assert page_text.main_text(f"{start}{story}", trees) == text
+    assert [n.parts for n in page_text.parse("<head><title>T</title>Words without any tag")] == [["Words without any tag"]]
+
+
 def test_main_text_of_odd_pages(trees):
     assert page_text.main_text(None, trees) == page_text.main_text("", trees) == ""
     assert page_text.main_text("<nav><a href='#'>Home</a></nav>", trees) == ""
