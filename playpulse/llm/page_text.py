@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -139,10 +140,11 @@ def describe(nodes: list[Node]) -> np.ndarray:
     """Features of every node, in the order of ``nodes``."""
     rows: dict[int, list[float]] = {}
     page = max(1, nodes[0].size)
+    siblings = Counter(id(n.parent) for n in nodes)
+    alike = Counter((id(n.parent), n.tag) for n in nodes)
     for node in nodes:
         up = node.parent
         above = rows[id(up)] if up else [0.0] * FEATURES
-        siblings = up.children() if up and len(up.parts) < 1000 else [node]
         main, other = len(node.tokens & MAIN_TOKENS), len(node.tokens & OTHER_TOKENS)
         rows[id(node)] = [
             float(main > 0),
@@ -157,7 +159,7 @@ def describe(nodes: list[Node]) -> np.ndarray:
             above[9] + 1,
             float(node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre")),
             node.size / max(1, up.size if up else node.size),
-            sum(s.tag == node.tag for s in siblings) / len(siblings),
+            alike[id(up), node.tag] / siblings[id(up)],
             (up.linked / max(1, up.size)) if up else 0.0,
         ]
     return np.array([rows[id(n)] for n in nodes])

@@ -112,6 +112,13 @@ def test_main_text_of_pages_that_leave_out_the_end_of_the_head(trees):
     assert [n.parts for n in page_text.parse("<head><title>T</title>Words without any tag")] == [["Words without any tag"]]
 
 
+def test_elements_are_compared_with_all_their_siblings():
+    for count in (60, 6000):
+        nodes = page_text.parse("<article>" + "<p>Some words.</p>\n" * (count - 1) + "<div>Buy this</div></article>")
+        shares = {n.tag: row[12] for n, row in zip(nodes, page_text.describe(nodes), strict=True)}
+        assert shares["div"] == 1 / count and shares["p"] == (count - 1) / count
+
+
 def test_main_text_of_odd_pages(trees):
     assert page_text.main_text(None, trees) == page_text.main_text("", trees) == ""
     assert page_text.main_text("<nav><a href='#'>Home</a></nav>", trees) == ""
