@@ -108,3 +108,24 @@ def test_secrets_are_told_from_harmless_values(spark, documents):
     rows = docs.select("text", secret_scan.find_secrets(F.col("text"), scanner).alias("f"), secret_scan.redact(F.col("text"), scanner).alias("clean")).collect()
     assert [len(r.f) for r in rows] == [1, 1] + [0] * len(plain)
     assert [r.clean for r in rows] == ['the token = "<secret>" here', "api_key: <secret>", *plain]
+
+
+def test_passwords_and_keys_of_any_length_and_characters_are_found(spark, documents):
+    # Every value is made up for the test.
+    secrets = {
+        "password: {} and more": "hunter2",
+        'db_password = "{}"': "Tr!ck&y#9",
+        '{{"password": "{}", "user": "x"}}': "Blue$Horse!7",
+        "export PGPASSWORD={}": "Xk9!pq",
+        "see https://a.example/?token={}&user=me": "a8Fk2Lq9",
+        "api_key: {}": "ZxkQpLmNvBtYwRsDfGhJkQwXz",
+        'the token = "{}"': "qjxkzvbwpqhgtrdmfzxw",
+        'passphrase: "{}"': "green lamp seven river stone",
+    }
+    plain = ["password: required", "the key: be patient", "monkey: bananas", 'secret = os.environ["SECRET"]', "password: <your_password>", "=" * 40, "well-known-side-effects"]
+    words = "green lamp seven river stone your password required patient bananas well known side effects secret monkey"
+    scanner = secret_scan.trained_scanner(documents([words] * 5))
+    for text, value in secrets.items():
+        whole = text.format(value)
+        assert [whole[a:b] for a, b, _ in scanner.find(whole)] == [value]
+    assert [scanner.find(text) for text in plain] == [[]] * len(plain)
