@@ -14,29 +14,33 @@ from playpulse.llm.jobs import RANK_FILE, tokenizer_file
 from playpulse.sources.workspace import new_run_dir
 
 
+#: A unique key of every row, as ``doc_id`` can be null or repeated; stored from the first stage until the last that needs it.
+ROW_KEY = "row_key"
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a text or any letter.
 
     Languages are learned from the documents' own labels; without any label all documents stay.
     """
     profiles = language.learn_profiles(docs)
-    if not profiles.languages:
-        return docs
-    return docs.where(language.identify(F.col("text"), profiles)["lang"] != language.UNKNOWN)
+    if profiles.languages:
+        docs = docs.where(language.identify(F.col("text"), profiles)["lang"] != language.UNKNOWN)
+    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the near-duplicates' smallest ``doc_id`` and one row for each id; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    dropped = groups.where(~F.col("kept")).select("doc_id")
-    kept = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep the row with the smallest ``doc_id`` of all near-duplicates; rows without an id come last."""
+    groups = near_duplicates.near_duplicates(docs, key=ROW_KEY, percent=80).select(ROW_KEY, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY))
+    return docs.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; rows without an id stay."""
-    found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item."""
+    found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), key=ROW_KEY)
+    return docs.join(found.select(ROW_KEY).distinct(), ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
