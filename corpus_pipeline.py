@@ -21,12 +21,11 @@ ROW_KEY = "row_key"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a text or any letter.
 
-    Languages are learned from the documents' own labels; without any label all documents stay.
+    Languages are learned from the documents' own labels; without any label all texts with a letter stay.
     """
     profiles = language.learn_profiles(docs)
-    if profiles.languages:
-        docs = docs.where(language.identify(F.col("text"), profiles)["lang"] != language.UNKNOWN)
-    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    known = language.identify(F.col("text"), profiles)["lang"] != language.UNKNOWN if profiles.languages else language.has_letter(F.col("text"))
+    return docs.where(known).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
