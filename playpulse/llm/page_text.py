@@ -29,11 +29,16 @@ from pyspark.sql import functions as F
 from playpulse.llm.trees import Trees, read_trees
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+#: Parts of a formula, which belongs to the sentence around it.
+_FORMULA = frozenset(
+    "annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+INLINE = _FORMULA | frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements whose contents are never shown as text.
-HIDDEN = frozenset("button canvas datalist head iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("annotation annotation-xml button canvas datalist head iframe noscript object option script select style svg template textarea title".split())
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: What can stand in a head; anything else ends it, as a page may leave out its closing tag.
@@ -93,13 +98,15 @@ class _Builder(HTMLParser):
             self._close(ENDS[tag], _SCOPES)
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop", "aria-label"))
         tokens = frozenset(_TOKEN.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower())) | {tag}
-        node = Node(tag, tokens | ({"articlebody"} if "articleBody" in named else set()), self.open)
+        node = Node(tag, tokens | ({"articlebody"} if "articleBody" in named else set()), self.open, tags=int(tag not in _FORMULA))
         self.open.parts.append(node)
         if tag not in VOID:
             self.open = node
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in _FORMULA:
+            self.open = self.open.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -153,7 +160,7 @@ def describe(nodes: list[Node]) -> np.ndarray:
             max(above[3], float(other > 0)),
             math.log1p(node.size),
             node.linked / max(1, node.size),
-            node.size / node.tags,
+            node.size / max(1, node.tags),
             node.marks / max(1, node.size),
             node.size / page,
             above[9] + 1,

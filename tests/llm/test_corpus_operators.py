@@ -119,6 +119,13 @@ def test_elements_are_compared_with_all_their_siblings():
         assert shares["div"] == 1 / count and shares["p"] == (count - 1) / count
 
 
+def test_formulas_stay_in_their_sentences(trees):
+    sides = "<mrow><msup><mi>a</mi><mn>2</mn></msup><mo>+</mo><mspace width='1em'/><mi>b</mi><mo>=</mo><mi>c</mi></mrow>"
+    formula = f"<math><semantics>{sides}<annotation encoding='application/x-tex'>a^2+b=c</annotation></semantics></math>"
+    page = f"<body><article><h1>A title</h1><p>For all such numbers {formula} holds, as was shown before.</p></article></body>"
+    assert page_text.main_text(page, trees) == "A title\n\nFor all such numbers a2+b=c holds, as was shown before."
+
+
 def test_main_text_of_odd_pages(trees):
     assert page_text.main_text(None, trees) == page_text.main_text("", trees) == ""
     assert page_text.main_text("<nav><a href='#'>Home</a></nav>", trees) == ""
