@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import balanced_shards as shards
-from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, page_text, secret_scan, token_counts, web_archive
+from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, page_text, resampling, secret_scan, token_counts, web_archive
 from playpulse.sources.workspace import new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -133,3 +133,8 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight every document by its likeness to the benchmark texts and draw one in twenty."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
