@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import balanced_shards as shards
-from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, page_text, resampling, secret_scan, token_counts, web_archive
+from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, page_text, resampling, secret_scan, similarity_join, token_counts, web_archive
 from playpulse.sources.workspace import new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -116,6 +116,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word shingles in common."""
+    return similarity_join.similar_documents(_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes, equal texts together."""
     placed = shards.balanced_shards(_table(spark, folder, "documents"), shards=8)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from playpulse.llm.batches import small_batches
+from playpulse.llm.blocks import dealt_blocks, sharing_links
 from playpulse.llm.components import connected
 from playpulse.llm.words import mix, shingle_sets, text_batches
 from playpulse.sources.workspace import new_run_dir
@@ -176,24 +177,6 @@ def joining_links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _grouped(distinct: DataFrame, percent: int) -> DataFrame:
-    """``(id, group)`` of all documents that share a band with another one."""
-    bands = distinct.select("id", F.explode(_band_keys("registers", band_rows(percent))).alias("band"))
-    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = bands.join(first, "band").where("id != first").select("id", "first")
-    return connected(pairs).toDF("id", "group")
-
-
-def _dealt(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Send every set of a group to one task for each two blocks that its own block is part of."""
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = groups.join(blocks, "group").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    with_other = sets.join(placed, "id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    return with_other.select(
-        "id", "registers", "shingles", "block", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-
-
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85, shingle_words: int = 5
 ) -> DataFrame:
@@ -214,10 +197,11 @@ def near_duplicates(
     described = stored(_sketched(source, shingle_words), "described")
     distinct = described.where("digest is not null").groupBy("digest")
     distinct = stored(distinct.agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct")
-    groups = stored(_grouped(distinct, percent), "groups")
+    keyed = distinct.select("id", _band_keys("registers", band_rows(percent)).alias("keys"))
+    groups = stored(connected(sharing_links(keyed)).toDF("id", "group"), "groups")
 
     similar = source.join(groups.select("id"), "id", "left_semi")
-    dealt = _dealt(_sketched(similar, shingle_words, with_sets=True), groups)
+    dealt = dealt_blocks(_sketched(similar, shingle_words, with_sets=True), groups, BLOCK)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(joining_links(frame, percent), columns=["a", "b"], dtype="int64")
