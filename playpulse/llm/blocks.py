@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playpulse.llm.words import mix
 
 #: Keys that are gathered at once inside a task before they are shuffled.
-_CHUNK_KEYS = 1 << 20
+_CHUNK_KEYS = 1 << 18
 
 
 def _represented(ids: np.ndarray, keys: np.ndarray) -> pd.DataFrame:

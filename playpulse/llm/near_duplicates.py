@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from playpulse.llm.batches import small_batches
+from playpulse.llm.batches import small_batches, stored_ids
 from playpulse.llm.blocks import dealt_blocks, sharing_links
 from playpulse.llm.components import connected
 from playpulse.llm.words import mix, shingle_sets, text_batches
@@ -200,7 +200,7 @@ def near_duplicates(
     keyed = distinct.select("id", _band_keys("registers", band_rows(percent)).alias("keys"))
     groups = stored(connected(sharing_links(keyed)).toDF("id", "group"), "groups")
 
-    similar = source.join(groups.select("id"), "id", "left_semi")
+    similar = source.join(stored_ids(groups.select("id"), f"{folder}/grouped"), "id", "left_semi")
     dealt = dealt_blocks(_sketched(similar, shingle_words, with_sets=True), groups, BLOCK)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:

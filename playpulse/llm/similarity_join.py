@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.llm.batches import small_batches
+from playpulse.llm.batches import small_batches, stored_ids
 from playpulse.llm.blocks import dealt_blocks, sharing_links
 from playpulse.llm.components import connected, stars
 from playpulse.llm.words import mix, shingle_sets, text_batches
@@ -184,12 +184,12 @@ def similar_documents(
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     all_sets = stored(described(source, "n long, digest binary", digests), "sets")
     distinct = stored(all_sets.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id")), "distinct")
+    # Copies have the keys of their first document, and are soon represented by it.
+    keyed = described(source, "keys array<long>", lambda sets: {"keys": [class_keys(s, percent) if len(s) else [] for s in sets]})
+    groups = connected(sharing_links(keyed)).toDF("id", "group")
+    groups = stored(groups.join(distinct.select("id"), "id", "left_semi"), "groups")
 
-    one_of_each = source.join(distinct.select("id"), "id", "left_semi")
-    keyed = described(one_of_each, "keys array<long>", lambda sets: {"keys": [class_keys(s, percent) for s in sets]})
-    groups = stored(connected(sharing_links(keyed)).toDF("id", "group"), "groups")
-
-    gathered = source.join(groups.select("id"), "id", "left_semi")
+    gathered = source.join(stored_ids(groups.select("id"), f"{folder}/grouped"), "id", "left_semi")
     tokens = described(gathered, "tokens binary", lambda sets: {"tokens": [s.tobytes() for s in sets]})
     dealt = dealt_blocks(tokens, groups, BLOCK)
 
