@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, secret_scan
+from playpulse.llm.batches import stored_ids
 from playpulse.llm.jobs import RANK_FILE, tokenizer_file
 from playpulse.sources.workspace import new_run_dir
 
@@ -32,14 +33,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the row with the smallest ``doc_id`` of all near-duplicates; rows without an id come last."""
     groups = near_duplicates.near_duplicates(docs, key=ROW_KEY, percent=80).select(ROW_KEY, "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-    kept = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY))
-    return docs.join(kept, ROW_KEY, "left_semi").select(docs.columns)
+    best = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min_by(ROW_KEY, order).alias("best"), F.count("*").alias("n"))
+    copies = groups.join(best.where("n > 1"), "component_id").where(F.col(ROW_KEY) != F.col("best")).select(ROW_KEY)
+    return docs.join(stored_ids(copies, new_run_dir(spark, "dropped-copies")), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), key=ROW_KEY)
-    return docs.join(found.select(ROW_KEY).distinct(), ROW_KEY, "left_anti").drop(ROW_KEY)
+    holding = stored_ids(found.select(ROW_KEY).distinct(), new_run_dir(spark, "dropped-items"))
+    return docs.join(holding, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
