@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.time import epoch_ms_to_date, ts_to_epoch_ms
@@ -101,12 +101,12 @@ def with_raw_partition(raw: DataFrame) -> DataFrame:
 
 def seed_raw(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Store an existing raw table in the partitioned raw layout."""
-    sinks.replace_table(with_raw_partition(conform(raw, RAW_SCHEMA)), path, [RAW_PARTITION])
+    sinks.replace_table(with_raw_partition(conform(raw, RAW_SCHEMA)), path, [RAW_PARTITION], "event_id")
 
 
 def seed_staging(spark: SparkSession, staging: DataFrame, path: str) -> None:
     """Store an existing staging table in the partitioned staging layout."""
-    sinks.replace_table(conform(staging, STAGING_SCHEMA), path, [STAGING_PARTITION])
+    sinks.replace_table(conform(staging, STAGING_SCHEMA), path, [STAGING_PARTITION], "event_id")
 
 
 # Upserts
@@ -143,9 +143,11 @@ def upsert_staging(
     return sinks.upsert_partitions(spark, rows, path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, deletes, base)
 
 
-def _batch_max_ms(df: DataFrame, ms: F.Column) -> int | None:
-    row = df.agg(F.max(ms).alias("m")).first()
-    return None if row["m"] is None else int(row["m"])
+def _stored_with_newest(df: DataFrame, version_ms: Column) -> tuple[DataFrame, int | None]:
+    """Checkpoint the rows and take their greatest version in the same pass."""
+    newest = Observation("newest version")
+    stored = df.observe(newest, F.max(version_ms).alias("newest")).checkpoint(eager=True)
+    return stored, newest.get["newest"]
 
 
 # Incremental runs
@@ -180,11 +182,11 @@ def load_raw(
     bad = F.col("reason").isNotNull()
     loaded = F.col("event_id").isNotNull() & (F.col("updated_at") > F.lit(bound))
     parsed = messages.parse_with_reason(spread(scanned)).withColumn("payload", F.when(bad, F.col("payload")))
-    kept = parsed.where(bad | loaded).checkpoint(eager=True)
+    kept, newest = _stored_with_newest(parsed.where(bad | loaded), F.when(~bad, F.col("updated_at")))
     store_quarantine(cursors.after_arrivals(kept.where(bad), arrivals.last), layout.quarantine, f"load-{arrivals.runs}")
     batch = kept.where(~bad).select("arrival_seq", *EVENT_FIELDS)
     touched = upsert_raw(spark, batch, layout.raw, base)
-    new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, _batch_max_ms(batch, F.col("updated_at")))
+    new_cursor = cursors.advance_watermark(spark, layout.state, RAW_ASSET, newest)
     lowest = min(bound, arrivals.lowest_bound) if arrivals.last else bound
     last = cursors.merged_arrivals(arrivals.last, scanned)
     cursors.write_arrivals(spark, layout.arrivals, cursors.Arrivals(last, arrivals.runs + 1, lowest))
@@ -221,26 +223,23 @@ def load_staging(
     The first run into a new layout starts from the staging table ``base``, if given.
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), STAGING_ASSET, lookback_ms)
-    cleaned = cleaning.stage_events(read_raw(spark, layout.raw, above_ms=bound)).checkpoint(eager=True)
+    cleaned, newest = _stored_with_newest(cleaning.stage_events(read_raw(spark, layout.raw, above_ms=bound)), ts_to_epoch_ms("updated_at"))
     touched = upsert_staging(spark, cleaned, layout.staging, base=base)
-    new_cursor = cursors.advance_watermark(
-        spark, layout.state, STAGING_ASSET, _batch_max_ms(cleaned, ts_to_epoch_ms("updated_at"))
-    )
+    new_cursor = cursors.advance_watermark(spark, layout.state, STAGING_ASSET, newest)
     checks = [r.asDict() for r in health.staging_checks(read_staging(spark, layout.staging)).collect()]
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor, "checks": checks}
 
 
 def refresh_marts(spark: SparkSession, staging: DataFrame, marts_root: str) -> dict[str, str]:
-    """Rebuild the three marts from staging, replacing each in full."""
+    """Rebuild the three marts from staging, replacing each in full; returns the folders of their rows."""
     out = {}
     for name, build in (
         ("daily_kpis", marts.daily_kpis),
         ("level_funnel_daily", marts.level_funnel_daily),
         ("churn_daily", marts.churn_daily),
     ):
-        path = f"{marts_root.rstrip('/')}/{name}"
-        sinks.replace_table(build(staging), path, DAILY_MART_PARTITION if name in DAILY_MARTS else ())
-        out[name] = path
+        partition_by = DAILY_MART_PARTITION if name in DAILY_MARTS else ()
+        out[name] = sinks.replace_table(build(staging), f"{marts_root.rstrip('/')}/{name}", partition_by)
     return out
 
 
@@ -272,18 +271,18 @@ def backfill_raw(spark: SparkSession, landing_path: str, layout: Layout) -> dict
     """
     landing = spread(read_or_empty(spark, landing_path, LANDING_SCHEMA))
     bad = F.col("reason").isNotNull()
-    kept = messages.parse_with_reason(landing).withColumn("payload", F.when(bad, F.col("payload")))
-    kept = kept.checkpoint(eager=True)
+    loaded = ~bad & F.col("event_id").isNotNull()
+    parsed = messages.parse_with_reason(landing).withColumn("payload", F.when(bad, F.col("payload")))
+    kept, newest = _stored_with_newest(parsed, F.when(loaded, F.col("updated_at")))
     arrivals = cursors.read_arrivals(spark, layout.arrivals)
     store_quarantine(cursors.after_arrivals(kept.where(bad), arrivals.last), layout.quarantine, f"load-{arrivals.runs}")
-    valid = kept.where(~bad & F.col("event_id").isNotNull()).select("arrival_seq", *EVENT_FIELDS)
+    valid = kept.where(loaded).select("arrival_seq", *EVENT_FIELDS)
     rebuilt = messages.newest_versions(valid).select(*EVENT_FIELDS)
-    sinks.replace_table(with_raw_partition(rebuilt), layout.raw, [RAW_PARTITION])
-    top = _batch_max_ms(read_raw(spark, layout.raw), F.col("updated_at"))
-    cursors.save_cursor(spark, layout.state, RAW_ASSET, top or 0)
+    sinks.replace_table(with_raw_partition(rebuilt), layout.raw, [RAW_PARTITION], "event_id")
+    cursors.save_cursor(spark, layout.state, RAW_ASSET, newest or 0)
     last = cursors.merged_arrivals({}, kept)
     cursors.write_arrivals(spark, layout.arrivals, cursors.Arrivals(last, arrivals.runs + 1, 0))
-    return {"cursor": top or 0}
+    return {"cursor": newest or 0}
 
 
 # Expected-result SQL for DuckDB, over the tables registered as views under their names,

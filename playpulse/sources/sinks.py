@@ -1,13 +1,19 @@
 """Writing tables: full replacement, touched-partition upsert and CSV export.
 
+A replaced table keeps two copies in its folder.  A rebuild writes the one that
+is not in use and marks it as the newest version when it is complete, so readers
+have the old table until then, also after a failed rebuild.  The next rebuild
+overwrites the older copy.
+
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions a batch
 touches: the partitions its rows go to, plus the partitions where older
 versions of its keys live (a correction can move an event to another date).
-Finding those reads the key and partition columns of the stored table; all
-other columns are read for touched partitions only.
+Finding those reads the key and partition columns of the stored table, and for
+a small batch only of files whose bloom filter has one of its keys; all other
+columns are read for touched partitions only.
 
-The new partitions are first saved whole in a folder beside the table, then
-noted there, and only then swapped in.  If a job is lost in between, readers
+The new partitions are first saved whole in a folder beside the copy in use,
+then noted there, and only then swapped in.  If a job is lost in between, readers
 take the noted partitions from the saved copy, and the next upsert finishes the
 swap, so no stored row is lost.  A table has one writer at a time.
 """
@@ -17,13 +23,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.sources.tables import path_exists, read_or_empty
 
 
+#: An upsert of at most so many keys looks them up by value, which skips files whose bloom filter has none of them.
+LOOKED_UP_KEYS = 1000
+
+
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by their table partition before a write, at a sensible size.
 
@@ -34,12 +44,12 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Rebuild a table in full.  ``df`` must not read from ``path`` itself."""
+def _partitioned(df: DataFrame, partition_by: Sequence[str], key: str | None) -> DataFrameWriter:
+    """An overwriting writer that groups rows by partition and stores a bloom filter of ``key`` with every row group."""
     writer = balanced(df, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if key:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,6 +58,50 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _copies(spark: SparkSession, path: str) -> dict[str, int]:
+    """The complete copies of a replaced table and their version numbers."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/copy_*/_version_*")
+    found = [str(status.getPath()).rsplit("/", 2) for status in fs.globStatus(hpath) or []]
+    return {f"{path.rstrip('/')}/{copy}": int(mark.rsplit("_", 1)[1]) for _, copy, mark in found}
+
+
+def in_use(spark: SparkSession, path: str) -> str:
+    """Where the rows of the table at ``path`` lie: its newest complete copy, or ``path`` itself for plain Parquet."""
+    copies = _copies(spark, path)
+    if copies:
+        return max(copies, key=copies.get)
+    fs, started = _fs(spark, f"{path.rstrip('/')}/copy_*")
+    # A first copy that was never completed holds no row yet.
+    return f"{path.rstrip('/')}/no_copy" if fs.globStatus(started) else path
+
+
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file, which readers of the table pass over, into its folder."""
+    fs, hpath = _fs(spark, f"{folder}/_{name}")
+    fs.create(hpath, True).close()
+
+
+def has_mark(spark: SparkSession, folder: str, name: str) -> bool:
+    return path_exists(spark, f"{folder}/_{name}")
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), key: str | None = None) -> str:
+    """Rebuild a table in full and switch to it once it is complete; returns the folder of its rows.
+
+    ``df`` may read from the table itself.  Upserts find rows faster by a column that is named as ``key``.
+    """
+    spark = df.sparkSession
+    versions = _copies(spark, path)
+    newest = max(versions.values(), default=0)
+    copy = f"{path.rstrip('/')}/copy_{'ab'[(newest + 1) % 2]}"
+    if _noted_partitions(spark, copy):
+        # Left by a merge into this copy that was stopped before it was last replaced.
+        _note_partitions(spark, copy, [])
+    _partitioned(df, partition_by, key).parquet(copy)
+    mark(spark, copy, f"version_{newest + 1}")
+    return copy
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this library created earlier in the same run."""
     fs, hpath = _fs(spark, path)
@@ -86,6 +140,7 @@ def _noted_partitions(spark: SparkSession, path: str) -> list:
 def read_upserted(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
     """A table kept by :func:`upsert_partitions`, with its partition column; empty if absent."""
     fields = _all_fields(schema, partition_col)
+    path = in_use(spark, path)
     stored = read_or_empty(spark, path, fields)
     noted = _noted_partitions(spark, path)
     if not noted:
@@ -94,21 +149,36 @@ def read_upserted(spark: SparkSession, path: str, schema: T.StructType, partitio
     return others.unionByName(read_or_empty(spark, f"{_saved(path)}/rows", fields))
 
 
-def swap_in_saved(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
+def swap_in_saved(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, key: str | None = None) -> None:
     """Replace the noted partitions by their saved copies.  Repeating it changes nothing."""
     noted = _noted_partitions(spark, path)
     if not noted:
         return
-    rows = read_or_empty(spark, f"{_saved(path)}/rows", _all_fields(schema, partition_col))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    overwrite_partitions(read_or_empty(spark, f"{_saved(path)}/rows", _all_fields(schema, partition_col)), path, partition_col, noted, key)
+    _note_partitions(spark, path, [])
+
+
+def overwrite_partitions(rows: DataFrame, folder: str, partition_col: str, values: list, key: str | None = None) -> None:
+    """Replace the partitions ``values`` in a folder by ``rows``; those that get no row become empty."""
+    _partitioned(rows, [partition_col], key).option("partitionOverwriteMode", "dynamic").parquet(folder)
     # Dynamic overwrite leaves a partition as it is when no row goes there.
     filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
-    for value in noted:
+    empty = rows.sparkSession.createDataFrame([], rows.drop(partition_col).schema)
+    for value in values:
         if value not in filled:
             part = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
-    _note_partitions(spark, path, [])
+            empty.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{partition_col}={part}")
+
+
+def rows_of_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Stored rows with one of the distinct ``keys``; few keys are looked up by value, many are joined."""
+    few = [r[0] for r in keys.limit(LOOKED_UP_KEYS + 1).collect()]
+    return stored.where(F.col(key).isin(few)) if len(few) <= LOOKED_UP_KEYS else stored.join(keys, key, "left_semi")
+
+
+def partitions_of_keys(stored: DataFrame, keys: DataFrame, key: str, partition_col: str) -> list:
+    """Partitions that hold a row with one of the keys."""
+    return [r[0] for r in rows_of_keys(stored.select(key, partition_col), keys, key).select(partition_col).distinct().collect()]
 
 
 def upsert_partitions(
@@ -141,23 +211,24 @@ def upsert_partitions(
         merged = ranked.where(F.col("_rank") == 1).drop("_rank", "_from_batch")
         return merged if deletes is None else merged.join(deletes.select(key).distinct(), key, "left_anti").select(*batch.columns)
 
-    if not path_exists(spark, path):
+    current = in_use(spark, path)
+    if not path_exists(spark, current):
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if touched or base is not None:
-            replace_table(batch if base is None else merged_with(base), path, [partition_col])
+            replace_table(batch if base is None else merged_with(base), path, [partition_col], key)
         return touched
 
-    swap_in_saved(spark, path, schema, partition_col)
-    stored = read_or_empty(spark, path, _all_fields(schema, partition_col))
-    keys = batch.select(key) if deletes is None else batch.select(key).unionByName(deletes.select(key))
-    old = stored.select(key, partition_col).join(keys.distinct(), key, "left_semi").select(partition_col)
+    swap_in_saved(spark, current, schema, partition_col, key)
+    stored = read_or_empty(spark, current, _all_fields(schema, partition_col))
     # One row per touched partition (a calendar day): small enough for the driver.
-    touched = [r[0] for r in batch.select(partition_col).union(old).distinct().collect()]
+    keys = batch.select(key) if deletes is None else batch.select(key).unionByName(deletes.select(key))
+    touched = {r[0] for r in batch.select(partition_col).distinct().collect()}
+    touched = list(touched.union(partitions_of_keys(stored, keys.distinct(), key, partition_col)))
     if touched:
         merged = merged_with(stored.where(partition_filter(partition_col, touched)))
-        replace_table(merged, f"{_saved(path)}/rows", [partition_col])
-        _note_partitions(spark, path, touched)
-        swap_in_saved(spark, path, schema, partition_col)
+        _partitioned(merged, [partition_col], None).parquet(f"{_saved(current)}/rows")
+        _note_partitions(spark, current, touched)
+        swap_in_saved(spark, current, schema, partition_col, key)
     return touched
 
 

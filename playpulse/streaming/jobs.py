@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from playpulse.operators import cleaning, marts, messages
 from playpulse.plans import loads
+from playpulse.sources import sinks
 from playpulse.sources.schemas import LANDING_SCHEMA, STAGING_SCHEMA
 from playpulse.sources.tables import LANDING, is_folder, read_or_empty, table_path
 from playpulse.sources.workspace import new_run_dir
@@ -66,7 +67,7 @@ def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     layout = loads.Layout.under(new_run_dir(spark, "stream_daily_kpis"))
     pipeline.stream_staging(_topic(spark, folder), layout, f"{layout.root}/_checkpoint").awaitTermination()
     schema = marts.daily_kpis(spark.createDataFrame([], STAGING_SCHEMA)).schema
-    return read_or_empty(spark, f"{layout.marts}/daily_kpis", schema)
+    return read_or_empty(spark, sinks.in_use(spark, f"{layout.marts}/daily_kpis"), schema)
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:

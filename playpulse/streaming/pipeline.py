@@ -104,29 +104,21 @@ def _refresh_daily_marts(spark: SparkSession, layout: loads.Layout, dates: list)
     picked = staging.where(sinks.partition_filter("event_date", dates)).persist()
     for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily)):
         path = f"{layout.marts}/{name}"
+        current = sinks.in_use(spark, path)
         # Rows for a handful of dates; kept in memory for the write and the
         # list of dates that still have rows.
         fresh = build(picked).persist()
-        (
-            sinks.balanced(fresh, ["event_date"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(path)
-        )
-        left = {r[0] for r in fresh.select("event_date").distinct().collect()}
-        empty_schema = fresh.drop("event_date").schema
-        for d in dates:
-            if d not in left and path_exists(spark, path):
-                part = "__HIVE_DEFAULT_PARTITION__" if d is None else str(d)
-                spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/event_date={part}")
+        if path_exists(spark, current):
+            sinks.overwrite_partitions(fresh, current, "event_date", dates)
+        else:
+            sinks.replace_table(fresh, path, ["event_date"])
         fresh.unpersist()
     picked.unpersist()
 
 
 def read_daily_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a mart kept by date partitions, columns in their declared order."""
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(sinks.in_use(spark, path)).select(*columns)
 
 
 def stage_batch(
@@ -153,7 +145,7 @@ def stage_batch(
             return {"dates": []}
         # The current raw version of every batch key sits in a partition the
         # merge just rewrote, so only those partitions are read.
-        raw_now = spark.read.parquet(layout.raw).where(sinks.partition_filter(loads.RAW_PARTITION, raw_parts))
+        raw_now = spark.read.parquet(sinks.in_use(spark, layout.raw)).where(sinks.partition_filter(loads.RAW_PARTITION, raw_parts))
         current = raw_now.join(keys, "event_id", "left_semi")
         cleaned = cleaning.stage_events(conform(current, RAW_SCHEMA)).persist()
         gone = keys.join(cleaned.select("event_id"), "event_id", "left_anti")

@@ -228,7 +228,7 @@ def test_upsert_stopped_half_way_loses_no_row(spark, scratch, monkeypatch, stop)
     def dies(*args, **kwargs):
         if stop == "within the swap":
             # The old partition is gone and the new one is not there yet.
-            shutil.rmtree(f"{layout.staging}/event_date={day}")
+            shutil.rmtree(f"{sinks.in_use(spark, layout.staging)}/event_date={day}")
         raise RuntimeError("driver lost")
 
     swap = sinks.swap_in_saved
@@ -267,3 +267,79 @@ def test_published_events_parse_back_to_the_same_rows(spark):
     )
     parsed = messages.parse_with_reason(landed).select(*[f.name for f in RAW_SCHEMA.fields])
     assert sorted(map(str, parsed.collect())) == sorted(map(str, tables.raw_events(spark, folder).collect()))
+
+
+def _landing_rows(spark, landing, rows):
+    # Made-up messages for the test.
+    messages_ = [_message(spark, seq, event_id, 1767225600000 + version) for seq, event_id, version in rows]
+    spark.createDataFrame(messages_, LANDING_SCHEMA).write.mode("append").parquet(landing)
+
+
+def test_backfill_after_a_stopped_merge_keeps_every_message(spark, scratch, monkeypatch):
+    landing, layout = os.path.join(scratch, "landing"), loads.Layout.under(os.path.join(scratch, "tables"))
+    _landing_rows(spark, landing, [(1, "a", 1), (2, "b", 1)])
+    loads.load_raw(spark, landing, layout)
+    _landing_rows(spark, landing, [(3, "a", 2)])
+    swap = sinks.swap_in_saved
+
+    def dies(*args):
+        if sinks._noted_partitions(*args[:2]):
+            raise RuntimeError("driver lost")
+        swap(*args)
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "swap_in_saved", dies)
+        with pytest.raises(RuntimeError):
+            loads.load_raw(spark, landing, layout)
+    _landing_rows(spark, landing, [(4, "b", 3), (5, "c", 1)])
+
+    def versions():
+        return {r.event_id: r.updated_at - 1767225600000 for r in loads.read_raw(spark, layout.raw).collect()}
+
+    wanted = {"a": 2, "b": 3, "c": 1}
+    # Each backfill takes the copy that the one before it left, and with it what was noted there.
+    for _ in range(2):
+        loads.backfill_raw(spark, landing, layout)
+        assert versions() == wanted
+    _landing_rows(spark, landing, [(6, "d", 4)])
+    loads.load_raw(spark, landing, layout)
+    assert versions() == wanted | {"d": 4}
+
+
+def test_a_failed_rebuild_keeps_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    broken = spark.range(3).select(F.expr("if(id = 2, raise_error('lost'), id)").cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        sinks.replace_table(broken, path)
+    assert tables.read_or_empty(spark, sinks.in_use(spark, path), spark.range(0).schema).count() == 0
+    for n in (3, 4, 5):
+        sinks.replace_table(spark.range(n), path)
+        with pytest.raises(Exception, match="lost"):
+            sinks.replace_table(broken, path)
+        assert spark.read.parquet(sinks.in_use(spark, path)).count() == n
+    # A table can be rebuilt from its own rows.
+    sinks.replace_table(spark.read.parquet(sinks.in_use(spark, path)).where("id > 0"), path)
+    assert spark.read.parquet(sinks.in_use(spark, path)).count() == 4
+
+
+def _rows_scanned(frame):
+    """Rows that the file scans of an executed query gave."""
+    total, plans = 0, [frame._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName().startswith("Scan parquet"):
+            total += plan.metrics().get("numOutputRows").get().value()
+        inner = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan.plan() if "QueryStage" in plan.nodeName() else None
+        children = plan.children()
+        plans += [inner] if inner else [children.apply(i) for i in range(children.size())]
+    return total
+
+
+def test_a_small_batch_finds_its_old_rows_without_reading_all_keys(spark, scratch):
+    days = spark.range(20_000).select(F.sha1(F.col("id").cast("string")).alias("event_id"), F.expr("date_add(date'2026-01-01', cast(id % 40 as int))").alias("day"))
+    folder = sinks.replace_table(days, os.path.join(scratch, "events"), ["day"], "event_id")
+    stored = spark.read.parquet(folder)
+    keys = days.where("day = date'2026-01-05'").select("event_id").limit(20)
+    found = sinks.rows_of_keys(stored, keys, "event_id")
+    assert {str(r.day) for r in found.collect()} == {"2026-01-05"}
+    assert _rows_scanned(found) < 20_000 / 4

@@ -7,6 +7,7 @@ import pytest
 
 from playpulse.operators import marts
 from playpulse.plans import loads
+from playpulse.sources import sinks
 from playpulse.sources.schemas import LANDING_SCHEMA
 from playpulse.sources.tables import read_or_empty
 from playpulse.streaming import jobs, pipeline
@@ -82,7 +83,7 @@ def test_staging_stream_equals_batch_after_restarts(spark, scratch):
     funnel = marts.level_funnel_daily(staging)
     stored_funnel = pipeline.read_daily_mart(spark, f"{layout.marts}/level_funnel_daily", funnel.columns)
     assert sorted(rows_of_spark(stored_funnel), key=str) == sorted(rows_of_spark(funnel), key=str)
-    churn = spark.read.parquet(f"{layout.marts}/churn_daily")
+    churn = spark.read.parquet(sinks.in_use(spark, f"{layout.marts}/churn_daily"))
     assert sorted(rows_of_spark(churn), key=str) == sorted(rows_of_spark(marts.churn_daily(staging)), key=str)
 
 
