@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.operators.users import LEVEL_START, PURCHASE, SESSION_START, with_latest
+from playpulse.operators.users import LEVEL_START, PURCHASE, SESSION_START, last_days, with_latest
 from playpulse.sources.workspace import shared_dir
 
 HISTORY_DAYS = 28
@@ -21,7 +21,7 @@ def player_weeks(ev: DataFrame, weeks: int) -> DataFrame:
     ``week`` 0 ends seven days before the latest date, week 1 seven days earlier, and so on.
     """
     name = F.col("event_name")
-    days = ev.where(F.col("event_date").isNotNull()).groupBy("user_id", "event_date").agg(
+    days = last_days(ev, 7 * (weeks + 1) + HISTORY_DAYS).groupBy("user_id", "event_date").agg(
         F.count_if(name == SESSION_START).alias("sessions"),
         F.count_if(name == LEVEL_START).alias("levels"),
         F.count_if(name == PURCHASE).alias("purchases"),

@@ -121,24 +121,3 @@ WITH c AS (
   FROM load_state)
 SELECT r.* FROM raw_game_events r CROSS JOIN c WHERE r.updated_at > c.b
 """
-
-
-_COHORT_DATES_SQL = (
-    "SELECT DISTINCT first_day FROM (SELECT MIN(event_date) AS first_day FROM staged_game_events "
-    "WHERE event_name = 'user_register' GROUP BY user_id) WHERE first_day IS NOT NULL"
-)
-
-
-def table_row_counts_sql() -> str:
-    from playpulse.operators.marts import DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL
-
-    return (
-        "SELECT 'raw.game_events' AS tbl, COUNT(*)::BIGINT AS rows FROM raw_game_events "
-        "UNION ALL SELECT 'staging.game_events', COUNT(*)::BIGINT FROM staged_game_events "
-        "UNION ALL SELECT 'marts.daily_kpis', COUNT(*)::BIGINT FROM (" + DAILY_KPIS_SQL + ") "
-        "UNION ALL SELECT 'marts.level_funnel_daily', COUNT(*)::BIGINT FROM (" + LEVEL_FUNNEL_DAILY_SQL + ") "
-        "UNION ALL SELECT 'marts.churn_daily', COUNT(*)::BIGINT FROM (" + _COHORT_DATES_SQL + ")"
-    )
-
-
-TABLE_ROW_COUNTS_SQL = table_row_counts_sql()

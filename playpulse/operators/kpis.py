@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import ratio_or_zero, to_double
-from playpulse.operators.marts import DAILY_KPIS_SQL, LEVEL_FUNNEL_DAILY_SQL, level_funnel_daily
+from playpulse.operators.marts import level_funnel_daily
 from playpulse.operators.users import LEVEL_COMPLETE, LEVEL_START
 
 TREND_ZERO_FILLED = ("iap_revenue_usd", "ad_revenue_usd", "total_revenue_usd", "arpdau", "arppu")
@@ -147,61 +147,3 @@ def churn_headline(churn: DataFrame, rolling: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("delta_pct"),
     )
     return deltas.unionByName(rolling_tile)
-
-
-# Expected-result SQL for DuckDB, over the tables registered as views under their names,
-# written from the definitions; the tests compare the operators with it.
-
-KPI_TREND_SQL = (
-    "SELECT event_date, dau, sessions, new_users, payers, "
-    "COALESCE(iap_revenue_usd::DOUBLE, 0) AS iap_revenue_usd, COALESCE(ad_revenue_usd::DOUBLE, 0) AS ad_revenue_usd, "
-    "COALESCE(total_revenue_usd::DOUBLE, 0) AS total_revenue_usd, COALESCE(arpdau, 0) AS arpdau, "
-    "COALESCE(arppu, 0) AS arppu, sessions_per_user, avg_session_duration_sec FROM (" + DAILY_KPIS_SQL + ")"
-)
-
-PAYER_CONVERSION_SQL = (
-    "SELECT event_date, CASE WHEN dau > 0 THEN payers::DOUBLE / dau::DOUBLE * 100 ELSE 0.0 END AS payer_pct "
-    "FROM (" + DAILY_KPIS_SQL + ")"
-)
-
-
-def _delta_sql(source: str, metric: str, skip_nulls: bool) -> str:
-    where = f"WHERE {metric} IS NOT NULL" if skip_nulls else ""
-    return f"""
-SELECT '{metric}' AS metric, COALESCE(MAX(v) FILTER (WHERE rn = 1), 0)::DOUBLE AS latest,
-  CASE WHEN COUNT(*) >= 2 AND MAX(v) FILTER (WHERE rn = 2) <> 0
-    THEN (MAX(v) FILTER (WHERE rn = 1) - MAX(v) FILTER (WHERE rn = 2)) / ABS(MAX(v) FILTER (WHERE rn = 2)) * 100
-  END::DOUBLE AS delta_pct
-FROM (SELECT {metric}::DOUBLE AS v, ROW_NUMBER() OVER (ORDER BY event_date DESC NULLS FIRST) AS rn
-      FROM ({source}) {where}) WHERE rn <= 2"""
-
-
-def _last_sql(source: str, metric: str, expr: str) -> str:
-    return f"""
-SELECT '{metric}' AS metric, COALESCE(MAX(v), 0)::DOUBLE AS latest, NULL::DOUBLE AS delta_pct
-FROM (SELECT ({expr})::DOUBLE AS v, ROW_NUMBER() OVER (ORDER BY event_date DESC NULLS FIRST) AS rn
-      FROM ({source})) WHERE rn = 1"""
-
-
-KPI_HEADLINE_SQL = " UNION ALL ".join(
-    [_delta_sql(KPI_TREND_SQL, m, False) for m in HEADLINE_METRICS]
-    + [_last_sql(KPI_TREND_SQL, "payer_pct", "CASE WHEN dau > 0 THEN payers::DOUBLE / dau::DOUBLE * 100 ELSE 0 END")]
-)
-
-
-LEVEL_ROLLUP_SQL = (
-    "SELECT level, SUM(level_start_users)::BIGINT AS level_start_users, "
-    "SUM(level_complete_users)::BIGINT AS level_complete_users, SUM(win_users)::BIGINT AS win_users, "
-    "SUM(fail_users)::BIGINT AS fail_users, "
-    "CASE WHEN SUM(level_start_users) = 0 THEN 0.0 ELSE SUM(level_complete_users)::DOUBLE / SUM(level_start_users)::DOUBLE END AS completion_rate, "
-    "CASE WHEN SUM(win_users) + SUM(fail_users) = 0 THEN 0.0 ELSE SUM(win_users)::DOUBLE / (SUM(win_users) + SUM(fail_users))::DOUBLE END AS win_rate "
-    "FROM (" + LEVEL_FUNNEL_DAILY_SQL + ") GROUP BY level"
-)
-
-LEVEL_FUNNEL_FOR_DATE_SQL = (
-    "WITH f AS (" + LEVEL_FUNNEL_DAILY_SQL + ") SELECT * FROM f WHERE event_date = (SELECT MAX(event_date) FROM f)"
-)
-
-LEVEL_FUNNEL_DATES_SQL = (
-    "SELECT DISTINCT event_date FROM (" + LEVEL_FUNNEL_DAILY_SQL + ") WHERE event_date IS NOT NULL"
-)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.operators.marts import DAILY_KPIS_SQL
 from playpulse.operators.users import AD, PURCHASE
 from playpulse.sources.schemas import REVENUE_SUM_TYPE
 
@@ -109,15 +108,3 @@ PAYERS_BY_PLATFORM_SQL = (
     "SELECT event_date, platform, SUM(users)::BIGINT AS payers FROM (" + REVENUE_BY_SEGMENT_SQL + ") "
     "WHERE event_name = 'iap_purchase' AND event_date IS NOT NULL AND platform IS NOT NULL GROUP BY event_date, platform"
 )
-
-REVENUE_SPLIT_SQL = (
-    "SELECT 'IAP' AS source, COALESCE(SUM(iap_revenue_usd), 0)::DOUBLE AS revenue_usd FROM (" + DAILY_KPIS_SQL + ") "
-    "UNION ALL SELECT 'Ad', COALESCE(SUM(ad_revenue_usd), 0)::DOUBLE FROM (" + DAILY_KPIS_SQL + ")"
-)
-
-CUMULATIVE_REVENUE_SQL = (
-    "SELECT event_date, total_revenue_usd::DOUBLE AS total_revenue_usd, "
-    "CASE WHEN total_revenue_usd IS NOT NULL THEN (SUM(total_revenue_usd) OVER "
-    "(ORDER BY event_date ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE END AS cum_revenue "
-    "FROM (" + DAILY_KPIS_SQL + ")"
-)

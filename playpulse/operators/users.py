@@ -94,6 +94,11 @@ def with_latest(df: DataFrame, ev: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(latest_date(ev)))
 
 
+def last_days(ev: DataFrame, days: int) -> DataFrame:
+    """Events of the ``days`` last dates; Spark finds the latest date first and then reads no older partition."""
+    return ev.where(F.col("event_date") > F.date_sub(latest_date(ev).scalar(), days))
+
+
 def is_churned(last_active: str = "last_active_date", latest: str = "latest") -> F.Column:
     """Never active, or last active on or before latest - 7 days."""
     return F.col(last_active).isNull() | (F.col(last_active) <= F.date_sub(F.col(latest), CHURN_INACTIVE_DAYS))

@@ -230,9 +230,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         {
             "raw.game_events": tables.raw_events(spark, folder),
             "staging.game_events": ev,
-            "marts.daily_kpis": marts.daily_kpis(ev),
-            "marts.level_funnel_daily": marts.level_funnel_daily(ev),
-            "marts.churn_daily": marts.churn_daily(ev),
+            **marts.mart_keys(ev),
         }
     )
 

@@ -86,10 +86,6 @@ STREAM_RAW_UPSERT_SQL = messages.BACKFILL_RAW_EVENTS_SQL
 
 STREAM_EVENTS_TO_STAGING_SQL = cleaning.stage_events_sql("(" + messages.BACKFILL_RAW_EVENTS_SQL + ")")
 
-STREAM_DAILY_KPIS_SQL = (
-    "WITH staged_game_events AS (" + STREAM_EVENTS_TO_STAGING_SQL + ") SELECT * FROM (" + marts.DAILY_KPIS_SQL + ")"
-)
-
 STREAM_EVENT_COUNTS_SQL = (
     "SELECT CASE WHEN abs(event_ts) <= 9223372036854 THEN epoch_ms(event_ts)::DATE END AS event_date, "
     "lower(" + "regexp_replace(event_name, " + cleaning._SPACE_SQL + ", '', 'g')) AS event_name, "

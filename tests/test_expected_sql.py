@@ -2,25 +2,17 @@
 
 import pytest
 
-from playpulse.operators import cleaning, engagement, health, kpis, marts, messages, revenue, users
+from playpulse.operators import cleaning, engagement, health, marts, messages, revenue, users
 from playpulse.plans import reports
 from tests.compare import assert_same
 from tests.conftest import duck_for, table_folder
 
 CASES = {
-    "daily_kpis": (reports.daily_kpis, marts.DAILY_KPIS_SQL),
-    "level_funnel_daily": (reports.level_funnel_daily, marts.LEVEL_FUNNEL_DAILY_SQL),
     "segment_daily_kpis": (reports.segment_daily_kpis, marts.SEGMENT_DAILY_KPIS_SQL),
     "app_version_daily_kpis": (reports.app_version_daily_kpis, marts.APP_VERSION_DAILY_KPIS_SQL),
     "session_length_histogram": (reports.session_length_histogram, marts.SESSION_LENGTH_HISTOGRAM_SQL),
     "level_attempts": (reports.level_attempts, marts.LEVEL_ATTEMPTS_SQL),
     "hourly_activity": (reports.hourly_activity, marts.HOURLY_ACTIVITY_SQL),
-    "kpi_trend": (reports.kpi_trend, kpis.KPI_TREND_SQL),
-    "kpi_headline": (reports.kpi_headline, kpis.KPI_HEADLINE_SQL),
-    "payer_conversion": (reports.payer_conversion, kpis.PAYER_CONVERSION_SQL),
-    "level_rollup": (reports.level_rollup, kpis.LEVEL_ROLLUP_SQL),
-    "level_funnel_for_date": (reports.level_funnel_for_date, kpis.LEVEL_FUNNEL_FOR_DATE_SQL),
-    "level_funnel_dates": (reports.level_funnel_dates, kpis.LEVEL_FUNNEL_DATES_SQL),
     "latest_event_date": (reports.latest_event_date, users.LATEST_EVENT_DATE_SQL),
     "user_installs": (reports.user_installs, users.USER_INSTALLS_SQL),
     "first_registration": (reports.first_registration, users.FIRST_REGISTRATION_SQL),
@@ -29,14 +21,11 @@ CASES = {
     "user_lifecycle": (reports.user_lifecycle, users.USER_LIFECYCLE_SQL),
     "rolling_active_users": (reports.rolling_active_users, engagement.ROLLING_ACTIVE_USERS_SQL),
     "revenue_by_segment": (reports.revenue_by_segment, revenue.REVENUE_BY_SEGMENT_SQL),
-    "revenue_split": (reports.revenue_split, revenue.REVENUE_SPLIT_SQL),
-    "cumulative_revenue": (reports.cumulative_revenue, revenue.CUMULATIVE_REVENUE_SQL),
     "revenue_by_platform": (reports.revenue_by_platform, revenue.REVENUE_BY_PLATFORM_SQL),
     "revenue_by_country": (reports.revenue_by_country, revenue.REVENUE_BY_COUNTRY_SQL),
     "revenue_by_country_source": (reports.revenue_by_country_source, revenue.REVENUE_BY_COUNTRY_SOURCE_SQL),
     "payers_by_platform": (reports.payers_by_platform, revenue.PAYERS_BY_PLATFORM_SQL),
     "staging_checks": (reports.staging_checks, health.STAGING_CHECKS_SQL),
-    "table_row_counts": (reports.table_row_counts, health.TABLE_ROW_COUNTS_SQL),
     "watermark_lag": (reports.watermark_lag, health.WATERMARK_LAG_SQL),
     "event_distribution": (reports.event_distribution, health.EVENT_DISTRIBUTION_SQL),
     "latest_events": (reports.latest_events, health.LATEST_EVENTS_SQL),

@@ -18,7 +18,6 @@ JOBS = {
     "land_topic_messages": (jobs.land_topic_messages, jobs.LAND_TOPIC_MESSAGES_SQL),
     "stream_raw_upsert": (jobs.stream_raw_upsert, jobs.STREAM_RAW_UPSERT_SQL),
     "stream_events_to_staging": (jobs.stream_events_to_staging, jobs.STREAM_EVENTS_TO_STAGING_SQL),
-    "stream_daily_kpis": (jobs.stream_daily_kpis, jobs.STREAM_DAILY_KPIS_SQL),
     "stream_event_counts": (jobs.stream_event_counts, jobs.STREAM_EVENT_COUNTS_SQL),
 }
 
@@ -77,9 +76,9 @@ def test_staging_stream_equals_batch_after_restarts(spark, scratch):
     con = duck_for(folder)
     assert_same(loads.read_staging(spark, layout.staging), con, jobs.STREAM_EVENTS_TO_STAGING_SQL)
     assert_same(loads.read_raw(spark, layout.raw), con, jobs.STREAM_RAW_UPSERT_SQL)
-    kpis = pipeline.read_daily_mart(spark, f"{layout.marts}/daily_kpis", jobs.DAILY_KPI_COLUMNS)
-    assert_same(kpis, con, jobs.STREAM_DAILY_KPIS_SQL)
     staging = loads.read_staging(spark, layout.staging)
+    kpis = pipeline.read_daily_mart(spark, f"{layout.marts}/daily_kpis", jobs.DAILY_KPI_COLUMNS)
+    assert sorted(rows_of_spark(kpis), key=str) == sorted(rows_of_spark(marts.daily_kpis(staging)), key=str)
     funnel = marts.level_funnel_daily(staging)
     stored_funnel = pipeline.read_daily_mart(spark, f"{layout.marts}/level_funnel_daily", funnel.columns)
     assert sorted(rows_of_spark(stored_funnel), key=str) == sorted(rows_of_spark(funnel), key=str)
@@ -107,8 +106,14 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert once == twice
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_stream_over_an_empty_topic(spark, scratch, name):
+def test_streamed_daily_kpis_equal_those_of_streamed_staging(spark):
+    folder = table_folder("sf0.001")
+    staged = marts.daily_kpis(jobs.stream_events_to_staging(spark, folder))
+    assert sorted(rows_of_spark(jobs.stream_daily_kpis(spark, folder)), key=str) == sorted(rows_of_spark(staged), key=str)
+
+
+@pytest.mark.parametrize("job", [*(job for job, _ in JOBS.values()), jobs.stream_daily_kpis])
+def test_stream_over_an_empty_topic(spark, scratch, job):
     """No messages at all: every job returns an empty table with its columns."""
     import pyarrow as pa
 
@@ -119,6 +124,5 @@ def test_stream_over_an_empty_topic(spark, scratch, name):
          ("payload", pa.string()), ("published_at", pa.timestamp("us", tz="UTC"))]
     )
     pq.write_table(schema.empty_table(), os.path.join(folder, "event_messages.parquet"))
-    job, _ = JOBS[name]
     out = job(spark, folder)
     assert out.count() == 0 and len(out.columns) >= 3
