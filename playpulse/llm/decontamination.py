@@ -172,11 +172,14 @@ def find_benchmark_items(
             for frame in frames:
                 done, rows = 0, []
                 for texts in text_batches(frame["text"], _BATCH_BYTES):
-                    rows += [(frame["id"].iloc[done + n], *rest) for n, *rest in index.search(texts)]
+                    rows += [(done + n, *rest) for n, *rest in index.search(texts)]
                     done += len(texts)
-                names = ["id", "item_id", "score", "question_overlap", "answer_overlap"]
+                names = ["row", "item_id", "score", "question_overlap", "answer_overlap"]
                 best = pd.DataFrame(rows, columns=names).sort_values("score", ascending=False)
-                yield best.drop_duplicates(["id", "item_id"]).astype({"answer_overlap": float})
+                # An item in several passages of a row counts once, and rows that share a key count each.
+                best = best.drop_duplicates(["row", "item_id"]).astype({"answer_overlap": float})
+                best.insert(0, "id", frame["id"].iloc[best["row"].to_numpy(dtype=int)].to_numpy())
+                yield best.drop(columns="row")
 
         found = found.union(source.mapInPandas(search, schema))
     return found.withColumnRenamed("id", key)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import balanced_shards as shards
-from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, page_text, resampling, secret_scan, similarity_join, token_counts, web_archive
+from playpulse.llm import byte_pairs, decontamination, language, near_duplicates, page_text, resampling, secret_scan
+from playpulse.llm import similarity_join, token_counts, web_archive
 from playpulse.sources.workspace import new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"

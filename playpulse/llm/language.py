@@ -154,9 +154,4 @@ def identify(text: Column, profiles: Profiles) -> Column:
 
 def has_letter(text: Column) -> Column:
     """Whether each text has a letter of any script; false for null."""
-
-    @F.pandas_udf("boolean")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
-
-    return found(text)
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.llm.trees import Trees, read_trees
+from playpulse.sources.workspace import shared_dir
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Parts of a formula, which belongs to the sentence around it.
@@ -35,10 +36,17 @@ _FORMULA = frozenset(
     "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 INLINE = _FORMULA | frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym audio b bdi bdo big br button canvas cite code data del dfn em embed font i iframe img input ins kbd label map mark math meter noscript object "
+    "output picture progress q rp rt ruby s samp script select slot small source span strike strong style sub sup svg template textarea time track tt u "
+    "var video wbr".split()
 )
 #: Elements whose contents are never shown as text.
 HIDDEN = frozenset("annotation annotation-xml button canvas datalist head iframe noscript object option script select style svg template textarea title".split())
+#: Elements that cannot stand in a paragraph and therefore end it.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li "
+    "listing main menu nav ol p plaintext pre search section summary table ul xmp".split()
+)
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: What can stand in a head; anything else ends it, as a page may leave out its closing tag.
@@ -92,7 +100,7 @@ class _Builder(HTMLParser):
             self.open = self.open.parent
         if tag in ("html", "body") and self.open is self.root:
             return
-        if tag not in INLINE:
+        if tag in ENDS_PARAGRAPH:
             self._close({"p"}, _SCOPES)
         if tag in ENDS:
             self._close(ENDS[tag], _SCOPES)
@@ -282,7 +290,9 @@ def train_extractor(pages: DataFrame, key: str = "page_id", html: str = "html",
             yield pd.DataFrame([r for page in frame["html"] for r in labelled_rows(page)], columns=["values", "label"])
 
     labelled = chosen.union(examples).mapInPandas(rows, "values array<double>, label double")
-    rows_in_memory = labelled.select(array_to_vector("values").alias("features"), "label").coalesce(4)
+    shared_dir(pages.sparkSession)
+    # All tasks read pages; the few rows that come of it are fitted in a few.
+    rows_in_memory = labelled.checkpoint().select(array_to_vector("values").alias("features"), "label").coalesce(4)
     return read_trees(GBTClassifier(maxIter=rounds, maxDepth=4, stepSize=0.3, seed=3).fit(rows_in_memory))
 
 

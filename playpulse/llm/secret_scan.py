@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from playpulse.llm.batches import small_batches
 from playpulse.llm.trees import Trees, read_trees
+from playpulse.sources.workspace import shared_dir
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.~-]{12,}")
 _SIGN = re.compile("[=:]")
@@ -70,7 +71,12 @@ class Vocabulary:
 def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = 20_000) -> Vocabulary:
     """The ``size`` most frequent words of 2 to 12 letters, counted over all texts."""
     words = docs.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word")).where("length(word) between 2 and 12")
-    common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()
+    shared_dir(docs.sparkSession)
+    counted = words.groupBy("word").count().checkpoint()
+    # A count that somewhat more words reach keeps what tasks send to the driver as small for any number of tasks.
+    share = max(0.0, 1 - 3 * size / max(1, counted.count()))
+    least = counted.agg(F.percentile_approx("count", share, 100_000)).first()[0] or 0
+    common = counted.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).collect()
     pairs = np.ones((26, 26))
     for row in common:
         codes = np.frombuffer(row["word"].encode(), np.uint8) - 97

@@ -191,7 +191,12 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def read_records(file: pa.NativeFile, wanted: dict[str, set], with_payload: bool = True) -> Iterator[dict]:
-    """Records whose header columns have one of the ``wanted`` values."""
+    """Records whose header columns have one of the ``wanted`` values.
+
+    A record cut off within its header is passed over: an unpacked file ends
+    there, and a packed one goes on with its next member.  One cut off later
+    comes with the part of its payload that is there.
+    """
     at, size = 0, file.size()
     while at < size:
         record = _Unpacked(file, at)
@@ -199,17 +204,21 @@ def read_records(file: pa.NativeFile, wanted: dict[str, set], with_payload: bool
             pass
         head, found, _ = record.data.partition(_END)
         if not found:
-            break
+            at = record.end(size - at)
+            continue
         fields = _fields(head)
         block, whole = len(head) + 4, len(head) + 8 + int(fields.get("content-length", 0))
         row = {column: fields.get(name.lower()) for column, name in _HEADERS.items()}
         row = {c: v.strip("<>") if v and c in ("record_id", "refers_to") else v for c, v in row.items()}
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
         if all(row[column] in values for column, values in wanted.items()):
-            while record.data.find(_END, block) < 0 and len(record.data) < whole and record.more():
-                pass
-            http = record.data[block:whole].partition(_END)[0]
-            is_http = http.startswith(b"HTTP/")
+            is_http = record.upto(min(block + 5, whole))[block:] == b"HTTP/"
+            searched = block
+            while is_http and record.data.find(_END, searched) < 0 and len(record.data) < whole:
+                searched = max(block, len(record.data) - len(_END))
+                if not record.more():
+                    break
+            http = record.data[block:whole].partition(_END)[0] if is_http else b""
             length = _fields(http).get("content-length") if is_http else None
             body = block + (len(http) + 4 if is_http else 0)
             row["payload_length"] = int(length) if length else max(0, whole - 4 - body)

@@ -1,8 +1,10 @@
 """Operators over whole tables; all texts and pages are made up."""
 
+import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def test_answers_must_occur_as_well(spark, documents):
     assert [r.doc_id for r in find_benchmark_items(docs, item, question="q", answer="a").collect()] == [2]
 
 
+def test_rows_that_share_a_key_match_each_by_itself(spark):
+    item = "which of these small towns lies highest above the sea"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [(None, item), (None, f"so {item} then"), (4, item), (4, item), (5, f"{item} {item}"), (6, "none")]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(parts)
+        found = [r.doc_id for r in find_benchmark_items(docs, items).collect()]
+        assert sorted(found, key=str) == [4, 4, 5, None, None]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, documents):
     rng = random.Random(6)
     texts = ["x" * rng.randint(0, 500) + str(n) for n in range(2000)] + ["copy " * 20] * 300 + [None] * 5 + [""] * 5
@@ -86,6 +98,31 @@ def test_archives_are_read_back_as_written(spark, scratch):
     assert sum(r.payload_length for r in headers.collect()) == sum(map(len, payloads)) + len(payloads[3])
 
 
+def _record(payload, http=True):
+    # Made-up record as other tools write it, with lower-case names and an extra field.
+    block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + payload if http else payload
+    head = f"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:y:{len(payload)}>\r\nX-Extra: 1\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_tools_whole_and_cut_off(packed):
+    records = [_record(b"a" * 10), _record(b"b" * 300_000, http=False), _record(b"c" * 20)]
+    parts = [gzip.compress(r) if packed else r for r in records]
+
+    def read(data, **options):
+        return [(r["payload_length"], r["payload"]) for r in web_archive.read_records(pa.BufferReader(data), {}, **options)]
+
+    whole = [(10, b"a" * 10), (300_000, b"b" * 300_000), (20, b"c" * 20)]
+    assert read(b"".join(parts)) == whole
+    assert read(b"".join(parts), with_payload=False) == [(n, None) for n, _ in whole]
+    # The last header is incomplete.
+    cut = gzip.compress(records[2][:40]) if packed else records[2][:40]
+    assert read(b"".join(parts[:2]) + cut) == whole[:2]
+    if packed:
+        assert read(parts[0] + cut + parts[2]) == [whole[0], whole[2]]
+
+
 @pytest.fixture(scope="module")
 def trees(spark):
     return page_text.train_extractor(spark.createDataFrame([], "page_id long, html string"))
@@ -126,6 +163,13 @@ def test_formulas_stay_in_their_sentences(trees):
     assert page_text.main_text(page, trees) == "A title\n\nFor all such numbers a2+b=c holds, as was shown before."
 
 
+@pytest.mark.parametrize("tag", "svg script picture button input noscript video iframe".split())
+def test_elements_inside_a_sentence_keep_its_paragraph_whole(trees, tag):
+    inner = f"<{tag}>" if tag == "input" else f"<{tag}></{tag}>"
+    page = f"<body><article><h1>A title</h1><p>See {inner} the picture of it, which was taken long ago.</p></article></body>"
+    assert page_text.main_text(page, trees) == "A title\n\nSee the picture of it, which was taken long ago."
+
+
 def test_main_text_of_odd_pages(trees):
     assert page_text.main_text(None, trees) == page_text.main_text("", trees) == ""
     assert page_text.main_text("<nav><a href='#'>Home</a></nav>", trees) == ""
