@@ -16,7 +16,7 @@ from playpulse.sources.workspace import new_run_dir
 
 
 #: A unique key of every row, as ``doc_id`` can be null or repeated; stored from the first stage until the last that needs it.
-ROW_KEY = "row_key"
+ROW_KEY = "row key of the corpus pipeline"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
