@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.components import contracted
 from playpulse.llm.words import mix
 
 #: Keys that are gathered at once inside a task before they are shuffled.
@@ -27,21 +28,21 @@ def _represented(ids: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"key": np.concatenate([keys[starts], own]), "id": np.concatenate([ids[starts], pairs[:, 1]])})
 
 
-def sharing_links(keyed: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that join all documents with a common key, at most one for a document and key.
+def sharing_links(docs: DataFrame, keys_of: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, list[np.ndarray]]]]) -> DataFrame:
+    """Links ``(a, b)`` that join all documents with a common key.
 
-    ``keyed`` is ``(id, keys)`` with an array of 64-bit keys.  What a task holds
+    ``keys_of`` gives ids and the 64-bit keys of each from rows of ``docs``, part by
+    part.  It runs inside the gathering step, so that a task needs one Python process.  What a task holds
     of a key is reduced to one document before the shuffle, so that a key of very
     many documents is spread over the tasks that read them.
     """
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, keys, size = [], [], 0
-        for frame in frames:
-            counts = frame["keys"].map(len).to_numpy()
-            ids.append(np.repeat(frame["id"].to_numpy(), counts))
-            keys.append(np.concatenate([*frame["keys"], np.empty(0, np.int64)]).astype(np.int64))
-            size += int(counts.sum())
+        for own, own_keys in (part for frame in frames for part in keys_of(frame)):
+            ids.append(np.repeat(own, [len(k) for k in own_keys]))
+            keys.append(np.concatenate([*own_keys, np.empty(0, np.int64)]))
+            size += len(keys[-1])
             if size > _CHUNK_KEYS:
                 yield _represented(np.concatenate(ids), np.concatenate(keys))
                 ids, keys, size = [], [], 0
@@ -59,8 +60,8 @@ def sharing_links(keyed: DataFrame) -> DataFrame:
                 last_key, last_first = key[-1], first[-1]
                 yield pd.DataFrame({"a": ids, "b": first})[ids != first].drop_duplicates()
 
-    rows = keyed.mapInPandas(gather, "key long, id long").repartition("key").sortWithinPartitions("key", "id")
-    return rows.mapInPandas(link, "a long, b long")
+    rows = docs.mapInPandas(gather, "key long, id long").repartition("key").sortWithinPartitions("key", "id")
+    return rows.mapInPandas(lambda frames: contracted(link(frames)), "a long, b long")
 
 
 def dealt_blocks(sets: DataFrame, groups: DataFrame, size: int) -> DataFrame:

@@ -25,9 +25,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from playpulse.llm.batches import small_batches, stored_ids
 from playpulse.llm.blocks import dealt_blocks, sharing_links
@@ -113,19 +112,15 @@ def band_rows(percent: int) -> int:
     return next((n for n in range(REGISTERS, 1, -1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED), 1)
 
 
-def _band_keys(registers: str, size: int) -> Column:
+def band_keys(registers: pd.Series, size: int) -> list[np.ndarray]:
+    """One key for each band of ``size`` registers of every sketch."""
     bands = REGISTERS // size
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def keys_of(registers: pd.Series) -> pd.Series:
-        rows = np.stack([np.frombuffer(r, np.int16) for r in registers]).astype(np.uint64)
-        rows = rows[:, : bands * size].reshape(len(rows), bands, size)
-        keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
-        for i in range(size):
-            keys = mix(keys + rows[:, :, i])
-        return pd.Series(list(keys.view(np.int64)))
-
-    return keys_of(registers)
+    rows = np.stack([np.frombuffer(r, np.int16) for r in registers]).astype(np.uint64)
+    rows = rows[:, : bands * size].reshape(len(rows), bands, size)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
+    for i in range(size):
+        keys = mix(keys + rows[:, :, i])
+    return list(keys.view(np.int64))
 
 
 def joining_links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
@@ -197,8 +192,13 @@ def near_duplicates(
     described = stored(_sketched(source, shingle_words), "described")
     distinct = described.where("digest is not null").groupBy("digest")
     distinct = stored(distinct.agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct")
-    keyed = distinct.select("id", _band_keys("registers", band_rows(percent)).alias("keys"))
-    groups = stored(connected(sharing_links(keyed)).toDF("id", "group"), "groups")
+    size = band_rows(percent)
+
+    def keys_of(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        if len(frame):
+            yield frame["id"].to_numpy(), band_keys(frame["registers"], size)
+
+    groups = stored(connected(sharing_links(distinct.select("id", "registers"), keys_of)).toDF("id", "group"), "groups")
 
     similar = source.join(stored_ids(groups.select("id"), f"{folder}/grouped"), "id", "left_semi")
     dealt = dealt_blocks(_sketched(similar, shingle_words, with_sets=True), groups, BLOCK)

@@ -31,6 +31,7 @@ from playpulse.sources.workspace import new_run_dir
 #: Documents that a task compares with as many others, and those of one group in its matrix.
 BLOCK, GROUP = 512, 16
 _BATCH_BYTES = 1 << 20
+_NO_KEYS = np.empty(0, np.int64)
 #: Tokens of documents that are looked up in the matrix at once.
 _LOOKUPS = 1 << 19
 
@@ -184,9 +185,16 @@ def similar_documents(
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     all_sets = stored(described(source, "n long, digest binary", digests), "sets")
     distinct = stored(all_sets.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id")), "distinct")
+
+    def keys_of(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        done = 0
+        for texts in text_batches(frame["text"], _BATCH_BYTES):
+            sets = shingle_sets(texts, ngram_words)
+            yield frame["id"].iloc[done : done + len(sets)].to_numpy(), [class_keys(s, percent) if len(s) else _NO_KEYS for s in sets]
+            done += len(sets)
+
     # Copies have the keys of their first document, and are soon represented by it.
-    keyed = described(source, "keys array<long>", lambda sets: {"keys": [class_keys(s, percent) if len(s) else [] for s in sets]})
-    groups = connected(sharing_links(keyed)).toDF("id", "group")
+    groups = connected(sharing_links(source, keys_of)).toDF("id", "group")
     groups = stored(groups.join(distinct.select("id"), "id", "left_semi"), "groups")
 
     gathered = source.join(stored_ids(groups.select("id"), f"{folder}/grouped"), "id", "left_semi")
