@@ -18,7 +18,7 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 2**64)
 #: Bytes hashed at a time; the working arrays take about 40 times as much.
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
