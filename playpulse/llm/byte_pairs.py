@@ -119,3 +119,16 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
             yield pd.Series([b"" if x is None else codec.split.decode_bytes(x.tolist()) for x in lists], dtype=object)
 
     return raw(ids)
+
+
+def encode_and_decode(text: Column, ranks: Broadcast) -> Column:
+    """``struct<ids array<int>, bytes binary>``: token ids of each text and what they decode to, by one Python process a task."""
+
+    @F.pandas_udf("ids array<int>, bytes binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = Codec(ranks.value)
+        for texts in batches:
+            ids = [encode_text(codec, t) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series([codec.split.decode_bytes(x.tolist()) for x in ids], dtype=object)})
+
+    return both(text)
