@@ -17,6 +17,7 @@ from playpulse.sources.workspace import new_run_dir
 
 #: A unique key of every row, as ``doc_id`` can be null or repeated; stored from the first stage until the last that needs it.
 ROW_KEY = "row key of the corpus pipeline"
+CODED = "token ids and bytes of the corpus pipeline"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +55,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's token ids, their number, and whether they decode to the very same bytes."""
     ranks = byte_pairs.share_ranks(spark, tokenizer_file(RANK_FILE))
-    encoded = docs.withColumn("token_ids", byte_pairs.encode(F.col("text"), ranks))
-    same = byte_pairs.decode(F.col("token_ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.withColumn("n_tokens", F.size("token_ids")).withColumn("decodes_exactly", same)
+    encoded = docs.withColumn(CODED, byte_pairs.encode_and_decode(F.col("text"), ranks))
+    ids, raw = F.col(CODED)["ids"], F.col(CODED)["bytes"]
+    same = raw == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return encoded.withColumns({"token_ids": ids, "n_tokens": F.size(ids), "decodes_exactly": same}).drop(CODED)
 
 
 STAGES = [
