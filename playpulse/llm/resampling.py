@@ -196,7 +196,8 @@ def resample(
 
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     weighed = source.mapInPandas(weigh, f"id {docs.schema[key].dataType.simpleString()}, n_features long, weight long, enough boolean")
-    weighed = weighed.withColumn("score", F.col("weight") + _noise(F.col("id"), seed))
-    placed = with_positions(weighed, f"{folder}/scores", [F.col("score").desc(), F.col("id")], "enough")
+    # Stored first, as finding the ranges of scores takes a pass of its own.
+    weighed.withColumn("score", F.col("weight") + _noise(F.col("id"), seed)).write.parquet(f"{folder}/weighed")
+    placed = with_positions(spark.read.parquet(f"{folder}/weighed"), f"{folder}/scores", [F.col("score").desc(), F.col("id")], "enough")
     drawn = F.col("enough") & (F.col("position") < F.floor(F.col("total") * percent / 100))
     return placed.select(F.col("id").alias(key), "n_features", "weight", "score", F.when(drawn, F.col("position") + 1).alias("rank"))
