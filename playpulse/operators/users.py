@@ -71,6 +71,17 @@ def dated_active_days(ev: DataFrame) -> DataFrame:
     return user_active_days(ev).where(F.col("active_date").isNotNull())
 
 
+def player_days(ev: DataFrame) -> DataFrame:
+    """Distinct (user_id, event_name, event_date) of registrations and session starts.
+
+    Other events leave one row a date, without player and name.  Installs, active
+    days, the latest date, and the cohort and churn reports made of them, are the
+    same over these few rows as over all events.
+    """
+    kept = F.col("event_name").isin(REGISTER, SESSION_START)
+    return ev.select(*[F.when(kept, F.col(c)).alias(c) for c in ("user_id", "event_name")], "event_date").distinct()
+
+
 def user_last_seen(ev: DataFrame) -> DataFrame:
     """(user_id, last_active_date) for every player with a session start."""
     return (

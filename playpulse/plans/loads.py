@@ -25,13 +25,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.time import epoch_ms_to_date, ts_to_epoch_ms
-from playpulse.operators import cleaning, health, marts, messages
+from playpulse.operators import cleaning, health, marts, messages, users
 from playpulse.plans import cursors
 from playpulse.sources import sinks
 from playpulse.sources.schemas import (
     DEFAULT_LOOKBACK_MS,
     EVENT_FIELDS,
     LANDING_SCHEMA,
+    PLAYER_DAYS_SCHEMA,
     QUARANTINE_SCHEMA,
     RAW_ASSET,
     RAW_SCHEMA,
@@ -43,6 +44,9 @@ from playpulse.sources.tables import conform, read_or_empty, spread
 RAW_PARTITION = "updated_day"
 # Marts that a stream refreshes date by date; batch runs keep them in the same layout.
 DAILY_MARTS = ("daily_kpis", "level_funnel_daily")
+# What churn needs to know of each date, kept beside the marts; and the dates that changed since the marts were renewed.
+PLAYER_DAYS = "player_days"
+CHANGED_DATES = "changed_dates"
 DAILY_MART_PARTITION = ["event_date"]
 STAGING_PARTITION = "event_date"
 
@@ -92,6 +96,11 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_upserted(spark, path, STAGING_SCHEMA, STAGING_PARTITION)
 
 
+def read_player_days(spark: SparkSession, marts_root: str) -> DataFrame:
+    """Registrations and active days of all players, see :func:`playpulse.operators.users.player_days`."""
+    return read_or_empty(spark, sinks.in_use(spark, f"{marts_root}/{PLAYER_DAYS}"), PLAYER_DAYS_SCHEMA)
+
+
 def with_raw_partition(raw: DataFrame) -> DataFrame:
     return raw.withColumn(RAW_PARTITION, epoch_ms_to_date("updated_at"))
 
@@ -105,7 +114,10 @@ def seed_raw(spark: SparkSession, raw: DataFrame, path: str) -> None:
 
 
 def seed_staging(spark: SparkSession, staging: DataFrame, path: str) -> None:
-    """Store an existing staging table in the partitioned staging layout."""
+    """Store an existing staging table in the partitioned staging layout.
+
+    Where marts of an older staging table exist, rebuild them with :func:`refresh_marts`.
+    """
     sinks.replace_table(conform(staging, STAGING_SCHEMA), path, [STAGING_PARTITION], "event_id")
 
 
@@ -129,18 +141,23 @@ def upsert_raw(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame
 
 
 def upsert_staging(
-    spark: SparkSession, cleaned: DataFrame, path: str, deletes: DataFrame | None = None, base: DataFrame | None = None
+    spark: SparkSession,
+    cleaned: DataFrame,
+    path: str,
+    deletes: DataFrame | None = None,
+    base: DataFrame | None = None,
+    changed: str | None = None,
 ) -> list:
     """Merge cleaned events into staging by event_id; greater updated_at wins, batch wins ties.
 
     ``deletes`` lists event_ids to remove, for events whose newest version no
     longer passes validation; ``base`` is an existing staging table to start from
-    where none is stored at ``path``.
+    where none is stored at ``path``.  The dates that change are noted in ``changed``.
     """
     order = [F.col("updated_at").desc_nulls_last(), F.col("_from_batch").desc()]
     base = None if base is None else conform(base, STAGING_SCHEMA)
     rows = conform(cleaned, STAGING_SCHEMA)
-    return sinks.upsert_partitions(spark, rows, path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, deletes, base)
+    return sinks.upsert_partitions(spark, rows, path, STAGING_SCHEMA, "event_id", order, STAGING_PARTITION, deletes, base, changed)
 
 
 def _stored_with_newest(df: DataFrame, version_ms: Column) -> tuple[DataFrame, int | None]:
@@ -224,25 +241,32 @@ def load_staging(
     """
     bound = cursors.lower_bound(cursors.read_state(spark, layout.state), STAGING_ASSET, lookback_ms)
     cleaned, newest = _stored_with_newest(cleaning.stage_events(read_raw(spark, layout.raw, above_ms=bound)), ts_to_epoch_ms("updated_at"))
-    touched = upsert_staging(spark, cleaned, layout.staging, base=base)
+    touched = upsert_staging(spark, cleaned, layout.staging, base=base, changed=f"{layout.marts}/{CHANGED_DATES}")
     new_cursor = cursors.advance_watermark(spark, layout.state, STAGING_ASSET, newest)
     checks = [r.asDict() for r in health.staging_checks(read_staging(spark, layout.staging)).collect()]
     return {"bound": bound, "partitions": len(touched), "cursor": new_cursor, "checks": checks}
 
 
 def refresh_marts(spark: SparkSession, staging: DataFrame, marts_root: str) -> dict[str, str]:
-    """Rebuild the three marts from staging, replacing each in full; returns the folders of their rows."""
+    """Rebuild the three marts from staging, replacing each in full; returns the folders of their rows.
+
+    Churn is built from the player days, which are kept for later refreshes.
+    """
+    root = marts_root.rstrip("/")
     out = {}
-    for name, build in (
-        ("daily_kpis", marts.daily_kpis),
-        ("level_funnel_daily", marts.level_funnel_daily),
-        ("churn_daily", marts.churn_daily),
-    ):
-        partition_by = DAILY_MART_PARTITION if name in DAILY_MARTS else ()
-        out[name] = sinks.replace_table(build(staging), f"{marts_root.rstrip('/')}/{name}", partition_by)
+    for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily)):
+        out[name] = sinks.replace_table(build(staging), f"{root}/{name}", DAILY_MART_PARTITION)
+    sinks.replace_table(users.player_days(staging), f"{root}/{PLAYER_DAYS}", DAILY_MART_PARTITION)
+    out["churn_daily"] = refresh_churn(staging.sparkSession, root)
+    sinks.clear_changed(staging.sparkSession, f"{root}/{CHANGED_DATES}")
     return out
 
 
+def refresh_churn(spark: SparkSession, marts_root: str) -> str:
+    """Rebuild the churn mart from the player days; returns the folder of its rows."""
+    return sinks.replace_table(marts.churn_daily(read_player_days(spark, marts_root)), f"{marts_root}/churn_daily")
+
+
 def scheduled_cycle(
     spark: SparkSession,
     landing_path: str,

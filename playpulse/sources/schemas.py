@@ -77,6 +77,8 @@ STAGING_SCHEMA = T.StructType(
         T.StructField("updated_at", T.TimestampNTZType()),
     ]
 )
+# Columns of the player days that the churn mart is built from.
+PLAYER_DAYS_SCHEMA = T.StructType([STAGING_SCHEMA[c] for c in ("user_id", "event_name", "event_date")])
 
 # Saved load cursor per asset, epoch milliseconds; 0 means never run.
 LOAD_STATE_SCHEMA = T.StructType(

@@ -32,6 +32,7 @@ from playpulse.sources.tables import path_exists, read_or_empty
 
 #: An upsert of at most so many keys looks them up by value, which skips files whose bloom filter has none of them.
 LOOKED_UP_KEYS = 1000
+_PARTITIONS = T.StructType([T.StructField("partition", T.DateType())])
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -128,15 +129,25 @@ def _all_fields(schema: T.StructType, partition_col: str) -> T.StructType:
 
 def _note_partitions(spark: SparkSession, path: str, values: list) -> None:
     """Say which saved partitions are still to be swapped in."""
-    rows = spark.createDataFrame([(v,) for v in values], "partition date")
+    rows = spark.createDataFrame([(v,) for v in values], _PARTITIONS)
     rows.coalesce(1).write.mode("overwrite").parquet(f"{_saved(path)}/partitions")
 
 
 def _noted_partitions(spark: SparkSession, path: str) -> list:
-    noted = read_or_empty(spark, f"{_saved(path)}/partitions", T.StructType([T.StructField("partition", T.DateType())]))
+    noted = read_or_empty(spark, f"{_saved(path)}/partitions", _PARTITIONS)
     return [r["partition"] for r in noted.collect()]
 
 
+def changed_partitions(spark: SparkSession, folder: str) -> list:
+    """Partitions noted in ``folder`` by upserts since :func:`clear_changed`."""
+    return [r["partition"] for r in read_or_empty(spark, folder, _PARTITIONS).distinct().collect()]
+
+
+def clear_changed(spark: SparkSession, folder: str) -> None:
+    """Empty the list of changed partitions, once all that derives from them is renewed."""
+    spark.createDataFrame([], _PARTITIONS).write.mode("overwrite").parquet(folder)
+
+
 def read_upserted(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
     """A table kept by :func:`upsert_partitions`, with its partition column; empty if absent."""
     fields = _all_fields(schema, partition_col)
@@ -191,6 +202,7 @@ def upsert_partitions(
     partition_col: str,
     deletes: DataFrame | None = None,
     base: DataFrame | None = None,
+    changed: str | None = None,
 ) -> list:
     """Merge ``batch`` into the table at ``path``: one row per ``key``, best by ``order``.
 
@@ -199,7 +211,9 @@ def upsert_partitions(
     use the column ``_from_batch`` (1 for batch rows, 0 for stored rows) to
     let the batch win ties.  Keys listed in ``deletes`` (a one-column frame)
     are removed from the table.  Where nothing is stored yet, the table starts
-    from the rows of ``base``.  Returns the partition values that were touched.
+    from the rows of ``base``.  Returns the partition values that were touched,
+    which are added to the list in the folder ``changed`` before the table changes,
+    so that tables derived from it can be renewed also if this job is lost.
 
     The batch is read more than once, so callers pass a materialised one.
     """
@@ -211,9 +225,14 @@ def upsert_partitions(
         merged = ranked.where(F.col("_rank") == 1).drop("_rank", "_from_batch")
         return merged if deletes is None else merged.join(deletes.select(key).distinct(), key, "left_anti").select(*batch.columns)
 
+    def note_changed(values: list) -> None:
+        if changed and values:
+            spark.createDataFrame([(v,) for v in values], _PARTITIONS).coalesce(1).write.mode("append").parquet(changed)
+
     current = in_use(spark, path)
     if not path_exists(spark, current):
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        note_changed(touched)
         if touched or base is not None:
             replace_table(batch if base is None else merged_with(base), path, [partition_col], key)
         return touched
@@ -224,6 +243,7 @@ def upsert_partitions(
     keys = batch.select(key) if deletes is None else batch.select(key).unionByName(deletes.select(key))
     touched = {r[0] for r in batch.select(partition_col).distinct().collect()}
     touched = list(touched.union(partitions_of_keys(stored, keys.distinct(), key, partition_col)))
+    note_changed(touched)
     if touched:
         merged = merged_with(stored.where(partition_filter(partition_col, touched)))
         _partitioned(merged, [partition_col], None).parquet(f"{_saved(current)}/rows")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playpulse.functions.time import epoch_ms_to_date
 from playpulse.functions.text import strip_space
-from playpulse.operators import cleaning, health, marts, messages
+from playpulse.operators import cleaning, health, marts, messages, users
 from playpulse.plans import loads
 from playpulse.sources import sinks
 from playpulse.sources.schemas import EVENT_FIELDS, LANDING_SCHEMA, RAW_SCHEMA
@@ -98,20 +98,24 @@ def stream_raw(stream: DataFrame, layout: loads.Layout, checkpoint: str, trigger
 
 
 def _refresh_daily_marts(spark: SparkSession, layout: loads.Layout, dates: list) -> None:
-    """Recompute daily_kpis and level_funnel_daily for the touched dates only."""
+    """Recompute daily_kpis, level_funnel_daily and the player days for the changed dates only.
+
+    One that does not exist yet is built from all of staging.
+    """
     staging = loads.read_staging(spark, layout.staging)
-    # Both marts read the same few date partitions: scan them once.
+    # All of them read the same few date partitions: scan them once.
     picked = staging.where(sinks.partition_filter("event_date", dates)).persist()
-    for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily)):
+    builds = (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily), (loads.PLAYER_DAYS, users.player_days))
+    for name, build in builds:
         path = f"{layout.marts}/{name}"
         current = sinks.in_use(spark, path)
+        if not path_exists(spark, current):
+            sinks.replace_table(build(staging), path, ["event_date"])
+            continue
         # Rows for a handful of dates; kept in memory for the write and the
         # list of dates that still have rows.
         fresh = build(picked).persist()
-        if path_exists(spark, current):
-            sinks.overwrite_partitions(fresh, current, "event_date", dates)
-        else:
-            sinks.replace_table(fresh, path, ["event_date"])
+        sinks.overwrite_partitions(fresh, current, "event_date", dates)
         fresh.unpersist()
     picked.unpersist()
 
@@ -134,7 +138,11 @@ def stage_batch(
 
     ``churn_every`` rebuilds churn_daily on every n-th batch only: unlike the
     daily marts it cannot be refreshed date by date (the latest date and late
-    registrations change old cohorts), so each rebuild reads all of staging.
+    registrations change old cohorts).  A rebuild reads the player days, which
+    are refreshed date by date, and not the events.
+
+    The marts are renewed for all dates noted as changed, so also for those of a
+    batch that was lost between the merge and the marts, and of batch loads.
     """
     parsed = messages.parse_with_reason(spread(batch)).persist()
     try:
@@ -149,13 +157,14 @@ def stage_batch(
         current = raw_now.join(keys, "event_id", "left_semi")
         cleaned = cleaning.stage_events(conform(current, RAW_SCHEMA)).persist()
         gone = keys.join(cleaned.select("event_id"), "event_id", "left_anti")
-        dates = loads.upsert_staging(spark, cleaned, layout.staging, deletes=gone)
+        changed = f"{layout.marts}/{loads.CHANGED_DATES}" if with_marts else None
+        dates = loads.upsert_staging(spark, cleaned, layout.staging, deletes=gone, changed=changed)
         cleaned.unpersist()
-        if with_marts and dates:
-            _refresh_daily_marts(spark, layout, dates)
+        if with_marts and (pending := sinks.changed_partitions(spark, changed)):
+            _refresh_daily_marts(spark, layout, pending)
             if batch_id % max(1, churn_every) == 0:
-                churn = marts.churn_daily(loads.read_staging(spark, layout.staging))
-                sinks.replace_table(churn, f"{layout.marts}/churn_daily")
+                loads.refresh_churn(spark, layout.marts)
+            sinks.clear_changed(spark, changed)
         if dates:
             # Over all of staging: a repeated event_id can lie in a date that no batch touches.
             staged = loads.read_staging(spark, layout.staging)

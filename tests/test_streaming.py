@@ -1,11 +1,12 @@
 """Streaming jobs: results equal the batch definitions across batches and restarts."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
-from playpulse.operators import marts
+from playpulse.operators import marts, users
 from playpulse.plans import loads
 from playpulse.sources import sinks
 from playpulse.sources.schemas import LANDING_SCHEMA
@@ -106,6 +107,70 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert once == twice
 
 
+DAY_MS = 86_400_000
+
+
+def _batch(spark, *events):
+    """Made-up messages for ``(event_id, user_id, event_name, day, version)``."""
+    payloads = [
+        {"event_id": e, "user_id": u, "event_name": name, "event_ts": (20_000 + day) * DAY_MS, "updated_at": (20_000 + day) * DAY_MS + version}
+        for e, u, name, day, version in events
+    ]
+    return spark.createDataFrame([(n, 0, "k", json.dumps(p), None) for n, p in enumerate(payloads)], LANDING_SCHEMA)
+
+
+def _assert_marts_equal_full_builds(spark, layout):
+    staging = loads.read_staging(spark, layout.staging)
+    for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily), ("churn_daily", marts.churn_daily)):
+        full = build(staging)
+        stored = pipeline.read_daily_mart(spark, f"{layout.marts}/{name}", full.columns) if full.count() else full
+        assert sorted(rows_of_spark(stored), key=str) == sorted(rows_of_spark(full), key=str), name
+
+
+FIRST_EVENTS = [("r1", "u1", "user_register", 0, 1), ("s1", "u1", "session_start", 1, 1), ("r2", "u2", "user_register", 0, 1), ("x", "u3", "ad_impression", 9, 1)]
+
+
+def test_marts_follow_a_batch_that_was_lost_after_its_merge(spark, scratch, monkeypatch):
+    """A correction moves the only session of day 1; its marts are renewed though the retry finds it in day 3 alone."""
+    layout = loads.Layout.under(os.path.join(scratch, "tables"))
+    pipeline.stage_batch(spark, _batch(spark, *FIRST_EVENTS), 0, layout)
+    correction = _batch(spark, ("s1", "u1", "session_start", 3, 2))
+
+    def dies(*args):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline, "_refresh_daily_marts", dies)
+        with pytest.raises(RuntimeError, match="lost"):
+            pipeline.stage_batch(spark, correction, 1, layout)
+    pipeline.stage_batch(spark, correction, 1, layout)
+    _assert_marts_equal_full_builds(spark, layout)
+    assert sinks.changed_partitions(spark, f"{layout.marts}/{loads.CHANGED_DATES}") == []
+
+
+def test_churn_is_refreshed_without_reading_the_events(spark, scratch, monkeypatch):
+    """After a batch load that no mart has seen yet, too."""
+    layout = loads.Layout.under(os.path.join(scratch, "tables"))
+    pipeline.stage_batch(spark, _batch(spark, *FIRST_EVENTS), 0, layout)
+    landing = os.path.join(scratch, "landing")
+    _batch(spark, ("r3", "u3", "user_register", 2, 1), ("s3", "u3", "session_start", 9, 1)).write.parquet(landing)
+    loads.load_raw(spark, landing, layout)
+    loads.load_staging(spark, layout)
+    read, build = [], marts.churn_daily
+    monkeypatch.setattr(marts, "churn_daily", lambda ev: read.extend(ev.inputFiles()) or build(ev))
+    pipeline.stage_batch(spark, _batch(spark, ("s2", "u2", "session_start", 7, 1)), 1, layout)
+    assert read and all(f"/{loads.PLAYER_DAYS}/" in file for file in read)
+    monkeypatch.undo()
+    _assert_marts_equal_full_builds(spark, layout)
+
+
+@pytest.mark.parametrize("folder", ("sf0.001", "odd"))
+def test_player_days_tell_as_much_of_churn_as_all_events(spark, folder):
+    staging = spark.read.parquet(os.path.join(table_folder(folder), "staged_game_events.parquet"))
+    days = users.player_days(staging)
+    assert sorted(rows_of_spark(marts.churn_daily(days)), key=str) == sorted(rows_of_spark(marts.churn_daily(staging)), key=str)
+
+
 def test_streamed_daily_kpis_equal_those_of_streamed_staging(spark):
     folder = table_folder("sf0.001")
     staged = marts.daily_kpis(jobs.stream_events_to_staging(spark, folder))
