@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.operators.users import LEVEL_START, PURCHASE, SESSION_START, last_days, with_latest
-from playpulse.sources.workspace import shared_dir
+from playpulse.sources.workspace import new_run_dir, shared_dir
 
 HISTORY_DAYS = 28
 FEATURES = ["idle_days", "days_7", "days_28", "log_sessions", "log_levels", "has_paid"]
@@ -58,6 +58,10 @@ def churn_risk_scores(ev: DataFrame, weeks: int = 4) -> DataFrame:
     past, latest = rows.where("week > 0"), rows.where("week = 0")
     seen = past.agg(F.count("*").alias("players"), F.count_if("churned").alias("churned")).first()
     if 0 < seen["churned"] < seen["players"]:
-        model = LogisticRegression(labelCol="label", regParam=0.01).fit(past.withColumn("label", F.col("churned").cast("double")))
+        fitted = LogisticRegression(labelCol="label", regParam=0.01).fit(past.withColumn("label", F.col("churned").cast("double")))
+        # A fitted model holds its session, which cannot be sent to tasks once it has observed a query; a stored one does not.
+        path = f"{new_run_dir(ev.sparkSession, 'churn-risk')}/model"
+        fitted.save(path)
+        model = LogisticRegressionModel.load(path)
         return model.transform(latest).select("user_id", "churned", vector_to_array("probability")[1].alias("churn_probability"))
     return latest.select("user_id", "churned", F.lit((seen["churned"] + 1) / (seen["players"] + 2)).alias("churn_probability"))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playpulse.operators import audits, churn_risk, cleaning, journeys, marts, messages
@@ -112,6 +113,18 @@ def test_churn_risk_does_not_know_the_last_week(spark):
     assert churn_risk.churn_risk_scores(ev.limit(0)).count() == 0
 
 
+def test_churn_risk_after_an_observed_query(spark):
+    start = dt.date(2024, 1, 1)
+    # Ten players a week for eight weeks, every other one of whom comes back in the next.
+    days = [(f"{week}-{i}", start + dt.timedelta(7 * w)) for week in range(8) for i in range(10) for w in (week, week + i % 2)]
+    ev = spark.createDataFrame([(u, d, "session_start") for u, d in days], "user_id string, event_date date, event_name string")
+    seen = Observation()
+    ev.observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": len(days)}
+    scores = churn_risk.churn_risk_scores(ev).collect()
+    assert {r.churned for r in scores} == {True, False} and all(0 < r.churn_probability < 1 for r in scores)
+
+
 def test_kpi_restatement_equals_reports_of_each_midnight(spark):
     landing = tables.landing(spark, table_folder("sf0.001")).checkpoint()
 
