@@ -60,6 +60,14 @@ def land_messages(stream: DataFrame, landing_path: str, checkpoint: str, trigger
     return _start(writer, trigger)
 
 
+def parsed_batch(batch: DataFrame) -> DataFrame:
+    """Typed fields and ``reason`` of a batch's messages, to be kept while it is merged.
+
+    The payload, by far the widest column, stays for unparseable messages only.
+    """
+    return messages.parse_with_reason(spread(batch)).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def _write_quarantine(parsed: DataFrame, path: str, batch_id: int, stream_name: str) -> None:
     """Store the batch's unparseable messages; a replayed batch overwrites its own part."""
     loads.store_quarantine(parsed.where(F.col("reason").isNotNull()), path, f"{stream_name}-{batch_id}")
@@ -79,7 +87,7 @@ def _upsert_batch_into_raw(spark: SparkSession, parsed: DataFrame, layout: loads
 
 def upsert_raw_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: loads.Layout, stream_name: str = "stream") -> list:
     """foreachBatch body: quarantine bad messages, merge the rest into raw."""
-    parsed = messages.parse_with_reason(spread(batch)).persist()
+    parsed = parsed_batch(batch).persist()
     try:
         _write_quarantine(parsed, layout.quarantine, batch_id, stream_name)
         return _upsert_batch_into_raw(spark, parsed, layout)

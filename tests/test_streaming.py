@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playpulse.operators import marts, users
 from playpulse.plans import loads
@@ -119,6 +120,13 @@ def _batch(spark, *events):
     return spark.createDataFrame([(n, 0, "k", json.dumps(p), None) for n, p in enumerate(payloads)], LANDING_SCHEMA)
 
 
+def test_kept_batch_holds_payloads_of_unparseable_messages_only(spark):
+    batch = _batch(spark, ("a", "u", "session_start", 0, 1))
+    broken = batch.withColumns({"arrival_seq": F.lit(99).cast("long"), "payload": F.lit("{made up for this test")})
+    kept = {r.event_id: r.payload for r in pipeline.parsed_batch(batch.union(broken)).collect()}
+    assert kept == {"a": None, None: "{made up for this test"}
+
+
 def _assert_marts_equal_full_builds(spark, layout):
     staging = loads.read_staging(spark, layout.staging)
     for name, build in (("daily_kpis", marts.daily_kpis), ("level_funnel_daily", marts.level_funnel_daily), ("churn_daily", marts.churn_daily)):
