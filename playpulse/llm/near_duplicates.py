@@ -7,10 +7,13 @@ registers tell of similar sets.  Runs of registers are the band keys that bring
 candidates together.
 
 Every bucket links its members to its first one, which groups all documents
-that could be similar without listing their pairs.  Each group is then compared
-inside tasks: sketches give the most likely similarity of two sets, and what is
-not clearly too low is confirmed on the full sets.  Large groups are dealt out
-in blocks, every two blocks to a task of their own, and a task returns only the
+that could be similar without listing their pairs.  In a large table chance
+matches chain many documents with little in common, such as one line, to a
+group that outgrows the table.  Very large groups are therefore parted by the
+longer bands of longer sketches, which only similar sets share.  Each group is
+then compared inside tasks: sketches give the most likely similarity of two
+sets, and what is not clearly too low is confirmed on the full sets.
+Large groups are dealt out in blocks, every two blocks to a task of their own, and a task returns only the
 links that join its members, never all similar pairs.
 
 Texts that are null or hold no word have an empty set and are linked with
@@ -35,19 +38,25 @@ from playpulse.llm.words import mix, shingle_sets, text_batches
 from playpulse.sources.workspace import new_run_dir
 
 REGISTERS = 256
+#: Registers of the sketches that part large groups.
+LONG_REGISTERS = 2048
 #: Greatest chance that a pair of just the wanted similarity shares no band.
 MISSED = 1e-8
 #: Documents of one group that a task compares with as many others.
 BLOCK = 512
+#: Members of a group from which it is parted first; those of smaller groups go to 8 tasks at most.
+LARGE_GROUP = 8 * BLOCK
 #: Base of the register scale: the smaller, the closer equal registers follow the similarity.
 BASE = 1.05
 RATE = 20.0
 #: Text that is sketched at once; the working arrays take about 20 times as much.
 _BATCH_BYTES = 1 << 20
+#: Long sketches that are made at once; the working arrays take about 5 MB.
+_LONG_SKETCHES = 64
 
 
-def sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """SetSketch registers of several sets, one row each.
+def sketches(sets: list[np.ndarray], count: int = REGISTERS) -> np.ndarray:
+    """``count`` SetSketch registers, a power of two, of several sets, one row each.
 
     An element visits the registers in an order of its own, with the rising
     values of an exponential process, until they can no longer lower any
@@ -57,18 +66,18 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     element = np.concatenate([*sets, np.empty(0, np.uint64)])
     start, stride = mix(element + np.uint64(1)), mix(element + np.uint64(2)) | np.uint64(1)
     value = np.zeros(len(element))
-    lowest = np.full(len(sets) * REGISTERS, np.inf)
-    for step in range(REGISTERS):
+    lowest = np.full(len(sets) * count, np.inf)
+    for step in range(count):
         draw = (mix(element + np.uint64(step + 3)) >> np.uint64(11)).astype(np.float64) * 2.0**-53
-        value = value - np.log1p(-draw) / (RATE * (REGISTERS - step))
-        register = ((start + np.uint64(step) * stride) % np.uint64(REGISTERS)).astype(np.int64)
-        np.minimum.at(lowest, owner * REGISTERS + register, value)
-        useful = value < lowest.reshape(-1, REGISTERS).max(axis=1, initial=0.0)[owner]
+        value = value - np.log1p(-draw) / (RATE * (count - step))
+        register = ((start + np.uint64(step) * stride) % np.uint64(count)).astype(np.int64)
+        np.minimum.at(lowest, owner * count + register, value)
+        useful = value < lowest.reshape(-1, count).max(axis=1, initial=0.0)[owner]
         if not useful.any():
             break
         owner, element, value, start, stride = (x[useful] for x in (owner, element, value, start, stride))
     scaled = np.floor(1 - np.log(np.maximum(lowest, 1e-300)) / np.log(BASE))
-    return np.clip(scaled, 0, np.iinfo(np.int16).max).astype(np.int16).reshape(-1, REGISTERS)
+    return np.clip(scaled, 0, np.iinfo(np.int16).max).astype(np.int16).reshape(-1, count)
 
 
 def joint_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
@@ -107,16 +116,15 @@ def _sketched(docs: DataFrame, size: int, with_sets: bool = False) -> DataFrame:
     return docs.mapInPandas(describe, "id long, n long, digest binary, registers binary" + ", shingles binary" * with_sets)
 
 
-def band_rows(percent: int) -> int:
-    """Registers in a band: as many as find all pairs of the wanted similarity, 6 for 85 and 5 for 80."""
-    return next((n for n in range(REGISTERS, 1, -1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED), 1)
+def band_rows(percent: int, count: int = REGISTERS) -> int:
+    """Registers in a band: as many as find all pairs of the wanted similarity, 6 for 85 and 5 for 80 with 256 registers."""
+    return next((n for n in range(count, 1, -1) if (1 - (percent / 100) ** n) ** (count // n) <= MISSED), 1)
 
 
-def band_keys(registers: pd.Series, size: int) -> list[np.ndarray]:
+def band_keys(registers: np.ndarray, size: int) -> list[np.ndarray]:
     """One key for each band of ``size`` registers of every sketch."""
-    bands = REGISTERS // size
-    rows = np.stack([np.frombuffer(r, np.int16) for r in registers]).astype(np.uint64)
-    rows = rows[:, : bands * size].reshape(len(rows), bands, size)
+    bands = registers.shape[1] // size
+    rows = registers[:, : bands * size].astype(np.uint64).reshape(len(registers), bands, size)
     keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
     for i in range(size):
         keys = mix(keys + rows[:, :, i])
@@ -190,18 +198,41 @@ def near_duplicates(
 
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     described = stored(_sketched(source, shingle_words), "described")
-    distinct = described.where("digest is not null").groupBy("digest")
-    distinct = stored(distinct.agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct")
-    size = band_rows(percent)
+    with_words = described.where("digest is not null")
+    distinct = stored(with_words.groupBy("digest").agg(F.min("id").alias("id")), "distinct")
+    rows, long_rows = band_rows(percent), band_rows(percent, LONG_REGISTERS)
 
     def keys_of(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         if len(frame):
-            yield frame["id"].to_numpy(), band_keys(frame["registers"], size)
-
-    groups = stored(connected(sharing_links(distinct.select("id", "registers"), keys_of)).toDF("id", "group"), "groups")
-
-    similar = source.join(stored_ids(groups.select("id"), f"{folder}/grouped"), "id", "left_semi")
-    dealt = dealt_blocks(_sketched(similar, shingle_words, with_sets=True), groups, BLOCK)
+            yield frame["id"].to_numpy(), band_keys(np.stack([np.frombuffer(r, np.int16) for r in frame["registers"]]), rows)
+
+    def long_keys_of(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        done = 0
+        for texts in text_batches(frame["text"], _BATCH_BYTES):
+            sets = shingle_sets(texts, shingle_words)
+            for first in range(0, len(sets), _LONG_SKETCHES):
+                part = sets[first : first + _LONG_SKETCHES]
+                yield frame["id"].iloc[done : done + len(part)].to_numpy(), band_keys(sketches(part, LONG_REGISTERS), long_rows)
+                done += len(part)
+
+    def grouped(links: DataFrame, name: str) -> DataFrame:
+        """Groups of different texts, of which each copy has the keys of the first, and the number of their members."""
+        found = connected(links).toDF("id", "group").join(distinct.select("id").distinct(), "id", "left_semi")
+        found = stored(found, name)
+        return found.join(found.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "group")
+
+    def texts_of(ids: DataFrame, name: str) -> DataFrame:
+        return source.join(stored_ids(ids.select("id"), f"{folder}/{name}"), "id", "left_semi")
+
+    groups = grouped(sharing_links(with_words.select("id", "registers"), keys_of), "groups")
+    large = groups.where(F.col("members") > LARGE_GROUP)
+    if not large.isEmpty():
+        parted = grouped(sharing_links(texts_of(large, "in-large-groups"), long_keys_of), "parted-groups")
+        groups = groups.where(F.col("members") <= LARGE_GROUP).union(parted)
+    groups = groups.select("id", "group")
+
+    sets = _sketched(texts_of(groups, "grouped"), shingle_words, with_sets=True).where("n > 0")
+    dealt = dealt_blocks(sets.select("id", "registers", "shingles"), groups, BLOCK)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(joining_links(frame, percent), columns=["a", "b"], dtype="int64")

@@ -2,6 +2,7 @@
 
 import random
 
+from playpulse.llm import near_duplicates as module
 from playpulse.llm.near_duplicates import near_duplicates
 
 
@@ -51,6 +52,22 @@ def test_a_group_larger_than_a_block_is_joined_whole(spark, documents):
     assert {r.component_id for r in rows} == {1} and len(rows) == 1200
 
 
+def test_texts_that_share_a_line_are_not_compared_as_one_group(spark, documents, monkeypatch):
+    compared = []
+
+    def dealt_blocks(sets, groups, size):
+        compared.extend(r["count"] for r in groups.groupBy("group").count().collect())
+        return plain(sets, groups, size)
+
+    plain = module.dealt_blocks
+    monkeypatch.setattr(module, "dealt_blocks", dealt_blocks)
+    line = " ".join(f"w{i}" for i in range(11))
+    texts = [f"{line} " + " ".join(f"own{n}x{i}" for i in range(12)) for n in range(6000)]
+    rows = near_duplicates(documents([*texts, f"{texts[700]} end"])).collect()
+    assert {r.doc_id: r.component_id for r in rows if not r.kept} == {6001: 701}
+    assert max(compared) < module.BLOCK
+
+
 def test_empty_table_and_null_keys(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     rows = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b")], "doc_id long, text string")
