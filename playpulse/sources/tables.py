@@ -88,6 +88,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Deal the rows evenly, over partitions whose number grows with the input.
+
+    For rows that are kept and read several times.  A Parquet row group is read by
+    one task however many splits its file has, so some splits may hold most rows.
+    Stored text unpacks to several times its size, hence four partitions a split.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, 4 * df.rdd.getNumPartitions()))
+
+
 def landing(spark: SparkSession, folder: str) -> DataFrame:
     """The landing messages, spread for parsing."""
     return spread(read_table(spark, table_path(folder, LANDING), schemas.LANDING_SCHEMA))

@@ -24,7 +24,7 @@ from playpulse.operators import cleaning, health, marts, messages, users
 from playpulse.plans import loads
 from playpulse.sources import sinks
 from playpulse.sources.schemas import EVENT_FIELDS, LANDING_SCHEMA, RAW_SCHEMA
-from playpulse.sources.tables import conform, path_exists, spread
+from playpulse.sources.tables import conform, path_exists, spread_evenly
 
 
 def message_stream(
@@ -65,7 +65,7 @@ def parsed_batch(batch: DataFrame) -> DataFrame:
 
     The payload, by far the widest column, stays for unparseable messages only.
     """
-    return messages.parse_with_reason(spread(batch)).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return messages.parse_with_reason(spread_evenly(batch)).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def _write_quarantine(parsed: DataFrame, path: str, batch_id: int, stream_name: str) -> None:

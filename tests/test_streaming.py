@@ -138,6 +138,26 @@ def _assert_marts_equal_full_builds(spark, layout):
 FIRST_EVENTS = [("r1", "u1", "user_register", 0, 1), ("s1", "u1", "session_start", 1, 1), ("r2", "u2", "user_register", 0, 1), ("x", "u3", "ad_impression", 9, 1)]
 
 
+def test_kept_batch_is_dealt_evenly(spark, scratch):
+    # Messages made up for the test, in a file of one row group, which Spark cuts into many splits but reads in one task.
+    path = os.path.join(scratch, "messages.parquet")
+    made = spark.range(2000).select(
+        F.col("id").alias("arrival_seq"), F.lit(0).alias("topic_partition"), F.lit("k").alias("msg_key"),
+        F.format_string('{"event_id": "e%d", "updated_at": 1}', "id").alias("payload"), F.current_timestamp().alias("published_at"),
+    )
+    pq.write_table(made.toArrow(), path)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(os.path.getsize(path) // 8))
+    try:
+        batch = spark.read.schema(LANDING_SCHEMA).parquet(path)
+        assert batch.rdd.getNumPartitions() >= 8
+        kept = pipeline.parsed_batch(batch).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in kept) == 2000 and max(r["count"] for r in kept) <= 2000 / 8
+
+
 def test_marts_follow_a_batch_that_was_lost_after_its_merge(spark, scratch, monkeypatch):
     """A correction moves the only session of day 1; its marts are renewed though the retry finds it in day 3 alone."""
     layout = loads.Layout.under(os.path.join(scratch, "tables"))
